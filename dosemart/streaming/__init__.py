@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming jobs: weekly booking totals and arrival ingest."""

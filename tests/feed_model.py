@@ -7,8 +7,11 @@ applies the same rules as the Spark jobs, one file at a time.
 from __future__ import annotations
 
 import csv
+import datetime as _dt
+import decimal as _dec
 import hashlib
 import io
+import re as _re
 
 NULL_TOKENS = {"", "NA", "N/A", "null", "NaN"}
 
@@ -97,3 +100,90 @@ def kept_rows(text: str):
         fields = fields + [None] * (width - len(fields))
         kept.append((no, fields[1:] if has_index else fields))
     return (header[1:] if has_index else header), kept
+
+
+# --- typed loads -----------------------------------------------------------
+
+_WS = "[ \t\n\x0b\f\r]*"
+_INT = _re.compile(f"{_WS}[+-]?[0-9]+{_WS}")
+_DECIMAL = _re.compile(f"{_WS}[+-]?([0-9]+(\\.[0-9]{{0,18}})?|\\.[0-9]{{1,18}}){_WS}")
+_DOUBLE = _re.compile(f"{_WS}[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?{_WS}")
+_DATE = _re.compile("[0-9]{4}-[0-9]{2}-[0-9]{2}")
+_TS = _re.compile("[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}")
+
+
+def read_value(v, kind):
+    """(ok, value) for one non-NULL field."""
+    if kind == "string":
+        return True, v
+    if kind == "text255":
+        return len(v) <= 255, v
+    if kind == "int":
+        if _INT.fullmatch(v):
+            n = int(v.strip(" \t\n\x0b\f\r"))
+            if -(2 ** 31) <= n < 2 ** 31:
+                return True, n
+        return False, None
+    if kind == "decimal":
+        if _DECIMAL.fullmatch(v):
+            d = _dec.Decimal(v.strip(" \t\n\x0b\f\r"))
+            if abs(d) < _dec.Decimal(10) ** 20:
+                return True, d.quantize(_dec.Decimal(1).scaleb(-18))
+        return False, None
+    if kind == "double":
+        return (True, float(v.strip(" \t\n\x0b\f\r"))) if _DOUBLE.fullmatch(v) else (False, None)
+    if kind == "date":
+        if _DATE.fullmatch(v):
+            try:
+                return True, _dt.date.fromisoformat(v)
+            except ValueError:
+                pass
+        return False, None
+    if kind == "timestamp":
+        if _TS.fullmatch(v):
+            try:
+                return True, _dt.datetime.strptime(v, "%Y-%m-%d %H:%M:%S")
+            except ValueError:
+                pass
+        return False, None
+    if kind == "boolean":
+        low = v.lower()
+        if low in ("t", "true", "y", "yes", "1"):
+            return True, True
+        if low in ("f", "false", "n", "no", "0"):
+            return True, False
+        return False, None
+    raise ValueError(kind)
+
+
+def first_bad_column(fields, columns):
+    for i, (name, kind) in enumerate(columns):
+        if fields[i] is not None and not read_value(fields[i], kind)[0]:
+            return name
+    return None
+
+
+def file_loads(text, columns):
+    header, kept = kept_rows(text)
+    if len(header) != len(columns) or not kept:
+        return False
+    return all(first_bad_column(f, columns) is None for _, f in kept)
+
+
+def utc_date(ts):
+    return ts.astimezone(_dt.timezone.utc).date()
+
+
+def load_feed(files, feed_name, columns):
+    """Typed rows of the last file of the feed (landing order) that loads."""
+    rows = None
+    for f in sorted((f for f in files if f["feed"] == feed_name),
+                    key=lambda f: (f["landed_at"], f["file_id"])):
+        text = decode(f["content"])
+        if text is None or not file_loads(text, columns):
+            continue
+        _, kept = kept_rows(text)
+        rows = [(i + 1, *[None if v is None else read_value(v, k)[1]
+                          for v, (_, k) in zip(fields, columns)], utc_date(f["landed_at"]))
+                for i, (_, fields) in enumerate(kept)]
+    return rows or []
