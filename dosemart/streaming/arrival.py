@@ -106,6 +106,7 @@ def ingest_on_arrival(spark: SparkSession, landing_dir: str, work_dir: str,
     ingest = ArrivalIngest(spark, work_dir)
     landed = (spark.readStream.schema(FEED_FILES_SCHEMA)
               .option("pathGlobFilter", glob)
+              .option("recursiveFileLookup", True)
               .option("maxFilesPerTrigger", files_per_batch)
               .parquet(landing_dir))
     query = (landed.writeStream

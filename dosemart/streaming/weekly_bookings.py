@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dosemart.schemas import APPOINTMENTS
 from dosemart.session import fresh_work_dir
 from dosemart.sinks import Warehouse
 
@@ -37,9 +38,9 @@ def run_weekly_totals(spark: SparkSession, source_dir: str, work_dir: str,
     """Process every booking load available under ``source_dir`` and return
     the current totals. Rerunning with the same ``work_dir`` resumes from
     its checkpoint and only reads loads that arrived since."""
-    schema = spark.read.option("pathGlobFilter", glob).parquet(source_dir).schema
-    loads = (spark.readStream.schema(schema)
+    loads = (spark.readStream.schema(APPOINTMENTS.load_schema())
              .option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", True)
              .option("maxFilesPerTrigger", files_per_batch)
              .parquet(source_dir))
     warehouse = Warehouse(spark, f"{work_dir}/tables")
