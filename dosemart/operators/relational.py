@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 from dosemart.functions import as_decimal_text, left_prefix
 
 
-def distinct_bookings(appointments: DataFrame) -> DataFrame:
-    """One row per booking id.
-
-    A batch loaded twice leaves exact copies that share their ``id``. The
-    rows are hash-partitioned on ``id`` alone, which spreads evenly however
-    skewed the centres or weeks are; Catalyst prunes the exchange to the
-    columns the caller goes on to use.
+def distinct_bookings(appointments: DataFrame, *cols: str) -> DataFrame:
+    """One row per booking id, projected to ``id`` and ``cols``.
+
+    A batch loaded twice leaves copies that share their ``id`` and are
+    equal in every column, so a distinct over ``id`` plus the columns the
+    caller needs removes exactly those copies. It plans as a hash
+    aggregate (local copies collapse before the exchange) whose exchange
+    carries only the named columns and is keyed by a unique-per-row id, so
+    it spreads evenly however skewed centres or weeks are.
+    ``dropDuplicates(["id"])`` would instead sort the whole table twice to
+    keep the first value of each text column.
     """
-    return appointments.dropDuplicates(["id"])
+    return appointments.select("id", *cols).distinct()
 
 
 def join_calendar(df: DataFrame, calendar: DataFrame, date_col: str,

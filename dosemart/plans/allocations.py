@@ -59,7 +59,8 @@ def allocations_without_bookings(allocations: DataFrame, appointments: DataFrame
 
 
 def _booked_centre_weeks(appointments: DataFrame) -> DataFrame:
-    return (distinct_bookings(appointments)
+    return (distinct_bookings(appointments, "id_centre", "departement",
+                              "date_debut_semaine", "nb")
             .groupBy("id_centre", "departement", "date_debut_semaine")
             .agg(F.sum("nb").alias("bookings")))
 
@@ -84,7 +85,7 @@ def overbooked_centre_weeks(appointments: DataFrame, allocations: DataFrame) ->
 def doses_vs_bookings_by_department_month(appointments: DataFrame,
                                           allocations: DataFrame) -> DataFrame:
     """Monthly bookings beside allocated doses and planned appointments per department."""
-    booked = (distinct_bookings(appointments)
+    booked = (distinct_bookings(appointments, "departement", "date_debut_semaine", "nb")
               .where(F.col("departement").isNotNull()
                      & F.col("date_debut_semaine").isNotNull())
               .groupBy("departement", month_label(F.col("date_debut_semaine")).alias("month"))

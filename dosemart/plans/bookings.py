@@ -25,7 +25,8 @@ def _centre_key():
 
 def bookings_by_department_week(appointments: DataFrame) -> DataFrame:
     """Bookings, booster bookings, rows and distinct centres per department and week."""
-    return (distinct_bookings(appointments)
+    return (distinct_bookings(appointments, "departement", "date_debut_semaine", "nb",
+                              "nb_rdv_rappel", "id_centre")
             .groupBy("departement", "date_debut_semaine")
             .agg(F.sum("nb").alias("bookings"),
                  F.sum("nb_rdv_rappel").alias("booster"),
@@ -35,14 +36,15 @@ def bookings_by_department_week(appointments: DataFrame) -> DataFrame:
 
 def bookings_by_region_month(appointments: DataFrame) -> DataFrame:
     """Bookings and rows per region and month of the week start."""
-    return (distinct_bookings(appointments)
+    return (distinct_bookings(appointments, "code_region", "date_debut_semaine", "nb")
             .groupBy("code_region", month_label(F.col("date_debut_semaine")).alias("month"))
             .agg(F.sum("nb").alias("bookings"), F.count(F.lit(1)).alias("rows")))
 
 
 def bookings_by_dose_rank_week(appointments: DataFrame) -> DataFrame:
     """Bookings, health-insurance and booster bookings per dose rank and week."""
-    return (distinct_bookings(appointments)
+    return (distinct_bookings(appointments, "rang_vaccinal", "date_debut_semaine", "nb",
+                              "nb_rdv_cnam", "nb_rdv_rappel")
             .groupBy("rang_vaccinal", "date_debut_semaine")
             .agg(F.sum("nb").alias("bookings"), F.sum("nb_rdv_cnam").alias("cnam"),
                  F.sum("nb_rdv_rappel").alias("booster")))
@@ -55,7 +57,7 @@ def top_centres_by_bookings(appointments: DataFrame, k: int = 10) -> DataFrame:
     smaller id. The top-k is taken per partition and merged, so only ``k``
     rows per partition ever meet in one task.
     """
-    totals = (distinct_bookings(appointments)
+    totals = (distinct_bookings(appointments, "id_centre", "nb")
               .where(F.col("id_centre").isNotNull())
               .groupBy(_centre_key().alias("id_centre"))
               .agg(F.sum("nb").alias("bookings"))
@@ -67,7 +69,7 @@ def top_centres_by_bookings(appointments: DataFrame, k: int = 10) -> DataFrame:
 
 def centre_booking_span(appointments: DataFrame) -> DataFrame:
     """First and last booked week, number of weeks and bookings per centre."""
-    return (distinct_bookings(appointments)
+    return (distinct_bookings(appointments, "id_centre", "date_debut_semaine", "nb")
             .where(F.col("id_centre").isNotNull())
             .groupBy(_centre_key().alias("id_centre"))
             .agg(F.min("date_debut_semaine").alias("first_week"),
@@ -82,7 +84,7 @@ def cumulative_bookings_by_centre(appointments: DataFrame) -> DataFrame:
     The window runs over the weekly totals (one row per centre-week), not
     over booking rows, so even the mass centre's partition stays small.
     """
-    weekly = (distinct_bookings(appointments)
+    weekly = (distinct_bookings(appointments, "id_centre", "date_debut_semaine", "nb")
               .where(F.col("id_centre").isNotNull() & F.col("date_debut_semaine").isNotNull())
               .groupBy(_centre_key().alias("id_centre"), "date_debut_semaine")
               .agg(F.sum(F.coalesce(F.col("nb"), F.lit(0))).alias("weekly")))
@@ -94,7 +96,7 @@ def cumulative_bookings_by_centre(appointments: DataFrame) -> DataFrame:
 
 def booking_week_over_week_change(appointments: DataFrame) -> DataFrame:
     """Bookings per department and week beside those exactly seven days earlier."""
-    weekly = (distinct_bookings(appointments)
+    weekly = (distinct_bookings(appointments, "departement", "date_debut_semaine", "nb")
               .where(F.col("date_debut_semaine").isNotNull())
               .groupBy("departement", "date_debut_semaine")
               .agg(F.sum(F.coalesce(F.col("nb"), F.lit(0))).alias("bookings")))
@@ -108,7 +110,8 @@ def booking_week_over_week_change(appointments: DataFrame) -> DataFrame:
 
 def booster_share_by_region_month(appointments: DataFrame) -> DataFrame:
     """Booster bookings as a share of bookings per region and month."""
-    counted = (distinct_bookings(appointments)
+    counted = (distinct_bookings(appointments, "code_region", "date_debut_semaine", "nb",
+                                 "nb_rdv_rappel")
                .where(F.col("nb").isNotNull() & F.col("nb_rdv_rappel").isNotNull()))
     return (counted
             .groupBy("code_region", month_label(F.col("date_debut_semaine")).alias("month"))
@@ -137,7 +140,7 @@ def approx_booking_quantiles_by_department(appointments: DataFrame,
     booking counts.
     """
     q = F.percentile_approx(F.col("nb"), [0.5, 0.9, 0.99], accuracy)
-    return (distinct_bookings(appointments)
+    return (distinct_bookings(appointments, "departement", "nb")
             .where(F.col("nb").isNotNull())
             .groupBy("departement")
             .agg(q.alias("q"))
@@ -150,7 +153,7 @@ def approx_booking_quantiles_by_department(appointments: DataFrame,
 def load_volume_by_run_date(appointments: DataFrame) -> DataFrame:
     """Per load date: rows, late rows, distinct weeks touched and the oldest."""
     lag = F.datediff(F.col("execution_date"), F.col("date_debut_semaine"))
-    return (distinct_bookings(appointments)
+    return (distinct_bookings(appointments, "execution_date", "date_debut_semaine")
             .groupBy("execution_date")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count(F.when(lag > LATE_AFTER_DAYS, F.lit(1))).alias("late_rows"),
@@ -164,7 +167,7 @@ def late_appointment_rows(appointments: DataFrame) -> DataFrame:
     return (appointments.where(lag > LATE_AFTER_DAYS)
             .select("id", "id_centre", "date_debut_semaine", "execution_date",
                     lag.alias("lag_days"))
-            .dropDuplicates(["id"]))
+            .distinct())
 
 
 def duplicate_appointment_rows(appointments: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def bookings_by_centre_type_month(appointments: DataFrame, centres: DataFrame) -
     A booking counts once in each distinct type of the centres it names;
     one naming no centre counts under a NULL type.
     """
-    per_centre = (distinct_bookings(appointments)
+    per_centre = (distinct_bookings(appointments, "id_centre", "date_debut_semaine", "nb")
                   .groupBy("id_centre",
                            month_label(F.col("date_debut_semaine")).alias("month"))
                   .agg(F.count(F.lit(1)).alias("n"), F.sum("nb").alias("s")))
@@ -77,7 +77,7 @@ def bookings_by_geo_region(appointments: DataFrame, centres: DataFrame,
     bookings are first reduced to one row per centre id, so the mass centre
     contributes one row to the join instead of a tenth of all rows.
     """
-    per_centre = (distinct_bookings(appointments)
+    per_centre = (distinct_bookings(appointments, "id_centre", "nb")
                   .groupBy("id_centre")
                   .agg(F.count(F.lit(1)).alias("n"), F.sum("nb").alias("s")))
     sites = (centres.select(as_decimal_text(F.col("gid")).alias("gid_text"), "com_cp")

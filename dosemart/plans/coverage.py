@@ -68,7 +68,8 @@ def coverage_vs_bookings_by_department_week(coverage: DataFrame,
                 .where(F.col("departement").isNotNull() & F.col("week").isNotNull())
                 .groupBy("departement", "week")
                 .agg(F.sum("n").alias("first_injections")))
-    booked = (distinct_bookings(appointments)
+    booked = (distinct_bookings(appointments, "rang_vaccinal", "departement",
+                                "date_debut_semaine", "nb")
               .where((F.col("rang_vaccinal") == 1) & F.col("departement").isNotNull()
                      & F.col("date_debut_semaine").isNotNull())
               .groupBy("departement", F.col("date_debut_semaine").alias("week"))
