@@ -174,6 +174,51 @@ def load_volume(feed_files: DataFrame) -> DataFrame:
                                       F.sum(F.size("kept")).alias("rows"))
 
 
+def feed_failures(feed_files: DataFrame) -> DataFrame:
+    """Every landed file that cannot become its feed's table, with the reason.
+
+    Reasons, first that applies: 'undecodable', 'no_data_row', 'bad_header'
+    (header width differs from the feed's), 'bad_value' (a field does not
+    read as its column's type). A daily run uses it to name failing files.
+    """
+    enc = charset.with_encoding(feed_files).select("file_id", "feed", "path", "landed_at",
+                                                   "decodable")
+    parsed = records.parsed_feed_files(feed_files.where(F.col("feed").isin(*FEEDS)))
+    width_ok = typed.per_feed(lambda f: F.col("width") == F.lit(f.width))
+    loads = typed.per_feed(typed.file_loads)
+    checks = parsed.select("file_id", F.size("kept").alias("n"), width_ok.alias("width_ok"),
+                           loads.alias("loads"))
+    reason = (F.when(~F.col("decodable"), F.lit("undecodable"))
+              .when(F.col("n") == 0, F.lit("no_data_row"))
+              .when(~F.col("width_ok"), F.lit("bad_header"))
+              .when(~F.col("loads"), F.lit("bad_value")))
+    return (enc.join(checks, "file_id", "left")
+            .select("file_id", "feed", "path", "landed_at", reason.alias("reason"))
+            .where(F.col("reason").isNotNull()))
+
+
+def feed_freshness(feed_files: DataFrame) -> DataFrame:
+    """Per feed: the newest landed file, the newest file that loads, and the
+    days the loadable data lags behind the newest landing."""
+    parsed = records.parsed_feed_files(feed_files.where(F.col("feed").isin(*FEEDS)))
+    loads = typed.per_feed(typed.file_loads)
+    loadable = (parsed.where(loads)
+                .groupBy("feed")
+                .agg(F.max_by(F.struct("file_id", "landed_at"),
+                              F.struct(*_LANDING_ORDER)).alias("l"))
+                .select("feed", F.col("l.file_id").alias("loaded_file_id"),
+                        F.col("l.landed_at").alias("loaded_landed_at")))
+    landed = (feed_files.groupBy("feed")
+              .agg(F.max_by(F.struct("file_id", "landed_at"),
+                            F.struct(*_LANDING_ORDER)).alias("n"))
+              .select("feed", F.col("n.file_id").alias("newest_file_id"),
+                      F.col("n.landed_at").alias("newest_landed_at")))
+    lag = F.datediff(utc_date(F.col("newest_landed_at")), utc_date(F.col("loaded_landed_at")))
+    return (landed.join(loadable, "feed", "left")
+            .select("feed", "newest_file_id", "newest_landed_at", "loaded_file_id",
+                    "loaded_landed_at", lag.alias("lag_days")))
+
+
 def _feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "feed_files")
 
@@ -240,6 +285,14 @@ def run_transform_feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 out_dir=fresh_work_dir(spark, "transformed"))
 
 
+def run_feed_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_failures(_feed_files(spark, tables_dir))
+
+
+def run_feed_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_freshness(_feed_files(spark, tables_dir))
+
+
 def run_load_appointments_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed.load_feed(_feed_files(spark, tables_dir), "appointments")
 

@@ -77,6 +77,15 @@ def decode_files(files: DataFrame) -> DataFrame:
             .withColumn("md5", fingerprint(F.col("text"))))
 
 
+def require_decodable(feed_files: DataFrame, feed: str | None = None) -> None:
+    """Fail, naming the files, when a landed file of the feed cannot be decoded."""
+    files = feed_files if feed is None else feed_files.where(F.col("feed") == feed)
+    bad = with_encoding(files).where(~F.col("decodable")).select("path").limit(20).collect()
+    if bad:
+        names = ", ".join(r["path"] for r in bad)
+        raise ValueError(f"feed files that cannot be decoded: {names}")
+
+
 def detect_encoding(feed_files: DataFrame) -> DataFrame:
     """Per file: encoding, whether a byte-order mark starts it, and decodability."""
     return with_encoding(feed_files).select("file_id", "feed", "encoding", "has_bom",

@@ -172,3 +172,34 @@ def test_inferred_types(spark):
                 kind = "string"
             want[(f["file_id"], p + 1)] = (name, kind)
     assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_failures_and_freshness(spark, folder):
+    files = _files(folder)
+    df = _df(spark, folder)
+    got = sorted((r["file_id"], r["reason"]) for r in feeds.feed_failures(df).collect())
+    want = []
+    for f in files:
+        text = fm.decode(f["content"])
+        columns = list(FEEDS[f["feed"]].columns)
+        if text is None:
+            want.append((f["file_id"], "undecodable"))
+            continue
+        header, kept = fm.kept_rows(text)
+        if not kept:
+            want.append((f["file_id"], "no_data_row"))
+        elif len(header) != len(columns):
+            want.append((f["file_id"], "bad_header"))
+        elif not fm.file_loads(text, columns):
+            want.append((f["file_id"], "bad_value"))
+    assert got == sorted(want)
+    fresh = {r["feed"]: (r["newest_file_id"], r["loaded_file_id"])
+             for r in feeds.feed_freshness(df).collect()}
+    for feed in {f["feed"] for f in files}:
+        order = sorted((f for f in files if f["feed"] == feed),
+                       key=lambda f: (f["landed_at"], f["file_id"]))
+        loadable = [f for f in order if fm.decode(f["content"]) is not None
+                    and fm.file_loads(fm.decode(f["content"]), list(FEEDS[feed].columns))]
+        assert fresh[feed] == (order[-1]["file_id"],
+                               loadable[-1]["file_id"] if loadable else None)

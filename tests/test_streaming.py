@@ -79,3 +79,18 @@ def test_arrival_ingest(spark, tmp_path):
                                   FEED_FILES_SCHEMA)
     assert [tuple(r) for r in current] == [tuple(r) for r in
                                            typed.load_feed(files, "stock").collect()]
+
+
+def test_arrival_final_tables_equal_typed_loads(spark, tmp_path):
+    from tests.conftest import tables
+    folder = tables("sf0.01")
+    work = str(tmp_path / "work")
+    ingest_on_arrival(spark, folder, work, glob="feed_files.parquet")
+    warehouse = Warehouse(spark, f"{work}/tables")
+    feed_files = spark.read.parquet(f"{folder}/feed_files.parquet")
+    from dosemart.schemas import FEEDS
+    for feed in FEEDS.values():
+        want = sorted(tuple(r) for r in typed.load_feed(feed_files, feed.name).collect())
+        got = (sorted(tuple(r) for r in warehouse.read(feed.table).collect())
+               if warehouse.exists(feed.table) else [])
+        assert got == want, feed.name
