@@ -76,13 +76,14 @@ def feed_file_audit(feed_files: DataFrame) -> DataFrame:
                     "first_landed", "last_landed", "late_landings"))
 
 
-def snapshot_rows(feed_files: DataFrame) -> DataFrame:
+def snapshot_rows(feed_files: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Each feed's snapshot per run date: the rows of its latest loadable file.
 
     The run date is the UTC date of landing; the chosen file is the latest
     (landed_at, file_id) decodable file of that date with at least one record.
     """
-    parsed = records.parsed_feed_files(feed_files)
+    if parsed is None:
+        parsed = records.parsed_feed_files(feed_files)
     chosen = (parsed.where(F.size("kept") > 0)
               .groupBy("feed", utc_date(F.col("landed_at")).alias("execution_date"))
               .agg(F.max_by("file_id", F.struct(*_LANDING_ORDER)).alias("file_id")))
@@ -174,7 +175,7 @@ def load_volume(feed_files: DataFrame) -> DataFrame:
                                       F.sum(F.size("kept")).alias("rows"))
 
 
-def feed_failures(feed_files: DataFrame) -> DataFrame:
+def feed_failures(feed_files: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Every landed file that cannot become its feed's table, with the reason.
 
     Reasons, first that applies: 'undecodable', 'no_data_row', 'bad_header'
@@ -183,7 +184,9 @@ def feed_failures(feed_files: DataFrame) -> DataFrame:
     """
     enc = charset.with_encoding(feed_files).select("file_id", "feed", "path", "landed_at",
                                                    "decodable")
-    parsed = records.parsed_feed_files(feed_files.where(F.col("feed").isin(*FEEDS)))
+    if parsed is None:
+        parsed = records.parsed_feed_files(feed_files)
+    parsed = parsed.where(F.col("feed").isin(*FEEDS))
     width_ok = typed.per_feed(lambda f: F.col("width") == F.lit(f.width))
     loads = typed.per_feed(typed.file_loads)
     checks = parsed.select("file_id", F.size("kept").alias("n"), width_ok.alias("width_ok"),

@@ -31,6 +31,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_versions"
+        self._current: dict[str, str] | None = None
 
     def _log(self) -> DataFrame:
         try:
@@ -38,10 +39,19 @@ class Warehouse:
         except Exception:
             return self.spark.createDataFrame([], _LOG_SCHEMA)
 
+    def _versions_in_force(self) -> dict[str, str]:
+        # The log holds one small row per replacement; the newest version of
+        # each table is read once and then kept up to date by replace().
+        if self._current is None:
+            newest = (self._log().groupBy("table")
+                      .agg(F.max_by("version", F.struct("written_at", "version"))
+                           .alias("version"))
+                      .collect())
+            self._current = {r["table"]: r["version"] for r in newest}
+        return self._current
+
     def current_version(self, name: str) -> str | None:
-        row = (self._log().where(F.col("table") == name)
-               .orderBy(F.desc("written_at"), F.desc("version")).limit(1).collect())
-        return row[0]["version"] if row else None
+        return self._versions_in_force().get(name)
 
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
@@ -65,6 +75,7 @@ class Warehouse:
         entry = self.spark.createDataFrame(
             [(name, version, rows, time.time_ns())], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        self._versions_in_force()[name] = version
         return path
 
     def create_if_absent(self, df: DataFrame, name: str) -> bool:

@@ -127,19 +127,23 @@ def parse_files(feed_files: DataFrame) -> DataFrame:
             .drop("_used", "_lines", "_header", "_raw_width"))
 
 
-def parsed_feed_files(feed_files: DataFrame) -> DataFrame:
-    """:func:`parse_files` computed once and checkpointed.
+def parsed_feed_files(feed_files: DataFrame, work_dir: str | None = None) -> DataFrame:
+    """:func:`parse_files` computed once and written as a Parquet table.
 
     The parse is the costly step of every landed-file job, and its outputs
     are filtered and exploded downstream; Catalyst would otherwise inline
     the parse expressions into each pushed-down predicate and evaluate them
-    several times per file. A reliable checkpoint (in the session's shared
-    checkpoint folder) cuts the lineage once, so the parse runs once and
-    survives the loss of an executor. The decoded text is not kept.
+    several times per file. Writing the result to a new folder under the
+    session's shared checkpoint folder (or ``work_dir``) cuts the lineage
+    once: the parse runs once, later readers prune its columns, and the
+    table survives the loss of an executor. The decoded text is not kept.
+    Files are parsed where they are read; no exchange moves file bytes.
     """
-    from dosemart.session import checkpoint_root
-    checkpoint_root(feed_files.sparkSession)
-    return parse_files(feed_files).drop("text", "content").checkpoint(eager=True)
+    from dosemart.session import fresh_work_dir
+    spark = feed_files.sparkSession
+    path = work_dir or fresh_work_dir(spark, "parsed-files")
+    parse_files(feed_files).drop("text", "content").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def explode_kept(parsed: DataFrame, *cols: str) -> DataFrame:
