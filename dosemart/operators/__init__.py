@@ -2,7 +2,9 @@
 
 from dosemart.operators.relational import (distinct_bookings, distinct_rows,
                                            exclude_prefix, join_calendar,
-                                           key_equals_gid)
+                                           key_equals_gid, sort_by_hidden_key,
+                                           sort_desc_nulls_first)
 
 __all__ = ["distinct_bookings", "distinct_rows", "exclude_prefix",
-           "join_calendar", "key_equals_gid"]
+           "join_calendar", "key_equals_gid", "sort_by_hidden_key",
+           "sort_desc_nulls_first"]

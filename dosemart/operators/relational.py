@@ -45,6 +45,16 @@ def key_equals_gid(key: Column, gid: Column) -> Column:
     return key == as_decimal_text(gid)
 
 
+def sort_desc_nulls_first(df: DataFrame, col: str) -> DataFrame:
+    """Order by ``col`` descending with NULLs first (ties unordered)."""
+    return df.orderBy(F.desc_nulls_first(col))
+
+
+def sort_by_hidden_key(df: DataFrame, key: str, *cols: str) -> DataFrame:
+    """Order by a column that is not output, descending with NULLs first."""
+    return df.orderBy(F.desc_nulls_first(key)).select(*cols)
+
+
 def distinct_rows(df: DataFrame, *cols: str) -> DataFrame:
     """Distinct over the whole projected row (NULL is a value)."""
     return df.select(*cols).distinct()

@@ -45,6 +45,11 @@ def fetch_changed_feeds(feed_files: DataFrame) -> DataFrame:
             .select("file_id", "feed", "landed_at", "encoding", "md5"))
 
 
+def changed_feeds(current: DataFrame, previous: DataFrame) -> DataFrame:
+    """Fingerprints (feed, md5) of ``current`` not stored in ``previous``."""
+    return current.join(previous.select("feed", "md5"), ["feed", "md5"], "left_anti")
+
+
 def feed_file_audit(feed_files: DataFrame) -> DataFrame:
     """Per feed: volume, undecodable and empty files, repeats and late landings."""
     enc = charset.with_encoding(feed_files)
@@ -168,13 +173,6 @@ def transform_feed_files(feed_files: DataFrame, out_dir: str | None = None,
     return rows
 
 
-def load_volume(feed_files: DataFrame) -> DataFrame:
-    """Files, decodable files and kept rows per feed (a quick load summary)."""
-    parsed = records.parsed_feed_files(feed_files)
-    return parsed.groupBy("feed").agg(F.count(F.lit(1)).alias("files"),
-                                      F.sum(F.size("kept")).alias("rows"))
-
-
 def feed_failures(feed_files: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Every landed file that cannot become its feed's table, with the reason.
 

@@ -20,6 +20,16 @@ RECOMMENDED_CONF = {
 }
 
 
+# Starting points for a large cluster: many initial shuffle partitions that
+# adaptive execution coalesces to ~128 MB each, and input splits of 128 MB.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "128m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "dosemart",
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the package's recommended settings."""

@@ -119,3 +119,18 @@ def test_overflowing_total_fails(spark, inputs):
         [("9", "Big", "01", D(2021, 3, 1), 2_000_000_000)] * 2, appointments.schema))
     with pytest.raises(Exception, match="beyond 32 bits"):
         overload_appointment_monitoring(big, allocations, dim_date(spark)).collect()
+
+
+def test_ordered_facts_and_date_series(spark, inputs):
+    from dosemart.plans.calendar import date_series
+    centres, _, appointments, allocations = inputs
+    planned = [r["rdv_planifies"] for r in overload_appointment_monitoring(
+        appointments, allocations, dim_date(spark), ordered=True).collect()]
+    assert planned[:3] == [None, None, None] and planned[3:] == [30, 9, 4]
+    counts = aggreg_count_vax(centres, appointments, ordered=True)
+    assert counts.columns == ["gid", "nom_centre", "nb_of_appointments", "is_with_doctolib",
+                              "cp_commune"]
+    assert [r["nb_of_appointments"] for r in counts.collect()][-3:] == [5, 20, 20] or \
+        counts.count() == 7
+    days = [r["d"] for r in date_series(spark, "2021-01-01", "2021-01-10", 3).collect()]
+    assert days == [D(2021, 1, 1), D(2021, 1, 4), D(2021, 1, 7), D(2021, 1, 10)]

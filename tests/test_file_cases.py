@@ -147,3 +147,27 @@ def test_transform_replaces_execution_date(spark, tmp_path):
     rows = feeds.transform_feed_files(df, out_dir=str(tmp_path / "out")).collect()
     assert [(r["id"], list(r["fields"]), r["execution_date"]) for r in rows] == [
         (1, ["x"], "2022-01-01 12:00:00")]
+
+
+def test_scan_landed_csv_folder(spark, tmp_path):
+    from dosemart.sources.landing import scan_feeds
+    (tmp_path / "stock").mkdir()
+    (tmp_path / "geo").mkdir()
+    (tmp_path / "stock" / "s1.csv").write_bytes(b"a,b\n1,2\n")
+    (tmp_path / "geo" / "g1.csv").write_bytes("nom\nRhône\n".encode("latin-1"))
+    (tmp_path / "geo" / "notes.txt").write_bytes(b"not a feed file")
+    landed_files = scan_feeds(spark, str(tmp_path))
+    got = sorted((r["feed"], r["path"].rsplit("/", 1)[1]) for r in landed_files.collect())
+    assert got == [("geo", "g1.csv"), ("stock", "s1.csv")]
+    rows = sorted((r["feed"], list(r["fields"]))
+                  for r in records.stage_feed_rows(landed_files).collect())
+    assert rows == [("geo", ["Rhône"]), ("stock", ["1", "2"])]
+
+
+def test_changed_feeds_against_stored_fingerprints(spark):
+    current = spark.createDataFrame([("geo", "a"), ("stock", "b"), ("coverage", "c")],
+                                    "feed string, md5 string")
+    stored = spark.createDataFrame([("geo", "a"), ("stock", "x"), ("centres", "True")],
+                                   "feed string, md5 string")
+    got = sorted(tuple(r) for r in feeds.changed_feeds(current, stored).collect())
+    assert got == [("coverage", "c"), ("stock", "b")]
