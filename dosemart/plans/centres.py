@@ -103,13 +103,19 @@ def centres_by_region_type(centres: DataFrame, communes: DataFrame) -> DataFrame
 
 
 def platform_share_by_department(centres: DataFrame, communes: DataFrame) -> DataFrame:
-    """Share of centres per department that book through the main platform."""
+    """Share of centres per department that book through the main platform.
+
+    A centre's departments are the non-NULL departments of the communes its
+    postcodes match exactly; a centre uses the platform when any of its rows
+    names it.
+    """
     with_gid = centres.where(F.col("gid").isNotNull())
     uses = (with_gid.groupBy("gid")
             .agg(F.max(flag_when(mentions(F.col("rdv_site_web"), PLATFORM_PATTERN)))
                  .alias("platform")))
     postcodes = with_gid.where(F.col("com_cp").isNotNull()).select("gid", "com_cp").distinct()
-    places = communes.select("code_postal", "code_departement").distinct()
+    places = (communes.where(F.col("code_departement").isNotNull())
+              .select("code_postal", "code_departement").distinct())
     located = (postcodes.join(places, postcodes["com_cp"] == places["code_postal"])
                .select("gid", "code_departement").distinct())
     return (located.join(uses, "gid")
@@ -260,7 +266,8 @@ WITH u AS (
   FROM centres WHERE gid IS NOT NULL GROUP BY gid),
 d AS (
   SELECT DISTINCT c.gid, m.code_departement
-  FROM centres c JOIN communes m ON m.code_postal = c.com_cp WHERE c.gid IS NOT NULL)
+  FROM centres c JOIN communes m ON m.code_postal = c.com_cp
+  WHERE c.gid IS NOT NULL AND m.code_departement IS NOT NULL)
 SELECT d.code_departement, count(*) AS centres, CAST(sum(u.p) AS BIGINT) AS platform_centres,
        CAST(sum(u.p) AS DOUBLE) / count(*) AS share
 FROM d JOIN u USING (gid) GROUP BY 1
