@@ -114,8 +114,9 @@ def archive_snapshots(df: DataFrame, path: str) -> None:
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """UTF-8 CSV with a header: comma, quotes only where needed, a doubled
-    quote inside quotes, NULL as an empty field, spaces kept."""
-    writer = (df.write.mode("overwrite")
+    quote inside quotes, NULL as an empty field, spaces kept. The folder
+    must not exist yet; nothing already stored is ever replaced."""
+    writer = (df.write.mode("errorifexists")
               .option("header", True).option("sep", ",").option("quote", '"')
               .option("escape", '"').option("nullValue", "").option("emptyValue", '""')
               .option("encoding", "UTF-8")
