@@ -221,7 +221,7 @@ def run_postcodes_with_two_departments(spark: SparkSession, tables_dir: str) ->
 _DISTINCT = "(SELECT DISTINCT * FROM appointments)"
 
 CENTRES_WITHOUT_BOOKINGS_SQL = """
-SELECT gid, list_sort(list(DISTINCT nom) FILTER (WHERE nom IS NOT NULL)) AS names
+SELECT gid, coalesce(list_sort(list(DISTINCT nom) FILTER (WHERE nom IS NOT NULL)), CAST([] AS VARCHAR[])) AS names
 FROM centres c
 WHERE gid IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM appointments a WHERE a.id_centre = CAST(c.gid AS VARCHAR))
@@ -282,7 +282,7 @@ GROUP BY 1
 """
 
 CENTRE_NAME_CONFLICTS_SQL = """
-SELECT gid, list_sort(list(DISTINCT nom) FILTER (WHERE nom IS NOT NULL)) AS names,
+SELECT gid, coalesce(list_sort(list(DISTINCT nom) FILTER (WHERE nom IS NOT NULL)), CAST([] AS VARCHAR[])) AS names,
        count(*) AS rows
 FROM centres WHERE gid IS NOT NULL GROUP BY gid HAVING count(DISTINCT nom) > 1
 """
@@ -301,7 +301,8 @@ FROM centres GROUP BY 1
 
 POSTCODES_WITH_TWO_DEPARTMENTS_SQL = """
 SELECT code_postal, count(DISTINCT code_departement) AS departments,
-       list_sort(list(DISTINCT nom_departement) FILTER (WHERE nom_departement IS NOT NULL))
+       coalesce(list_sort(list(DISTINCT nom_departement)
+                          FILTER (WHERE nom_departement IS NOT NULL)), CAST([] AS VARCHAR[]))
          AS names
 FROM communes WHERE code_postal IS NOT NULL GROUP BY 1
 HAVING count(DISTINCT code_departement) > 1

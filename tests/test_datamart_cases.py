@@ -134,3 +134,17 @@ def test_ordered_facts_and_date_series(spark, inputs):
         counts.count() == 7
     days = [r["d"] for r in date_series(spark, "2021-01-01", "2021-01-10", 3).collect()]
     assert days == [D(2021, 1, 1), D(2021, 1, 4), D(2021, 1, 7), D(2021, 1, 10)]
+
+
+def test_centres_without_bookings_and_unmatched_ids(spark, inputs):
+    from dosemart.plans.centres import centres_without_bookings, unmatched_booking_centres
+    centres, _, appointments, _ = inputs
+    extra = spark.createDataFrame([(5, "Epsilon annexe", None, None, None),
+                                   (6, None, None, None, None)], centres.schema)
+    got = sorted((r["gid"], list(r["names"]))
+                 for r in centres_without_bookings(centres.unionByName(extra),
+                                                   appointments).collect())
+    assert got == [(3, ["Gamma"]), (4, ["Delta"]), (5, ["Epsilon", "Epsilon annexe"]),
+                   (6, [])]
+    unmatched = [tuple(r) for r in unmatched_booking_centres(appointments, centres).collect()]
+    assert unmatched == [("02", 1, None)]
