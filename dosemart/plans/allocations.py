@@ -101,6 +101,32 @@ def doses_vs_bookings_by_department_month(appointments: DataFrame,
             .select("departement", "month", "bookings", "doses", "planned"))
 
 
+def centre_utilisation_by_month(appointments: DataFrame, allocations: DataFrame) -> DataFrame:
+    """Bookings as a share of allocated doses per centre and month.
+
+    Bookings (each id once) and readable allocated doses (every allocation
+    row) are each summed per (id_centre, month) before a full outer join on
+    the exact centre text; utilisation = bookings / doses, NULL when doses
+    is missing or not positive. Rows with a NULL centre or date are left out.
+    """
+    booked = (distinct_bookings(appointments, "id_centre", "date_debut_semaine", "nb")
+              .where(F.col("id_centre").isNotNull() & F.col("date_debut_semaine").isNotNull())
+              .groupBy("id_centre", month_label(F.col("date_debut_semaine")).alias("month"))
+              .agg(F.sum("nb").alias("bookings")))
+    allocated = (allocations
+                 .where(F.col("id_centre").isNotNull() & F.col("date_debut_semaine").isNotNull())
+                 .groupBy("id_centre", month_label(F.col("date_debut_semaine")).alias("month"))
+                 .agg(F.sum(int_or_null(F.col("doses_allouees"))).alias("doses")))
+    return (booked.join(allocated, ["id_centre", "month"], "full")
+            .select("id_centre", "month", "bookings", "doses",
+                    ratio(F.col("bookings"), F.col("doses")).alias("utilisation")))
+
+
+def run_centre_utilisation_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return centre_utilisation_by_month(read_table(spark, tables_dir, "appointments"),
+                                       read_table(spark, tables_dir, "allocations"))
+
+
 def run_conflicting_allocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conflicting_allocations(read_table(spark, tables_dir, "allocations"))
 
@@ -188,3 +214,18 @@ SELECT coalesce(b.departement, v.departement) AS departement, coalesce(b.month,
        CAST(v.planned AS BIGINT) AS planned
 FROM b FULL JOIN v ON v.departement = b.departement AND v.month = b.month
 """
+
+CENTRE_UTILISATION_BY_MONTH_SQL = f"""
+WITH b AS (
+  SELECT id_centre, strftime(date_debut_semaine, '%Y-%m') AS month, sum(nb) AS bookings
+  FROM (SELECT DISTINCT * FROM appointments)
+  WHERE id_centre IS NOT NULL AND date_debut_semaine IS NOT NULL GROUP BY 1, 2),
+v AS (
+  SELECT id_centre, strftime(date_debut_semaine, '%Y-%m') AS month, sum({_DOSES}) AS doses
+  FROM allocations
+  WHERE id_centre IS NOT NULL AND date_debut_semaine IS NOT NULL GROUP BY 1, 2)
+SELECT coalesce(b.id_centre, v.id_centre) AS id_centre, coalesce(b.month, v.month) AS month,
+       CAST(b.bookings AS BIGINT) AS bookings, CAST(v.doses AS BIGINT) AS doses,
+       CASE WHEN v.doses > 0 THEN CAST(b.bookings AS DOUBLE) / v.doses END AS utilisation
+FROM b FULL JOIN v ON v.id_centre = b.id_centre AND v.month = b.month
+"""

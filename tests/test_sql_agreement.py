@@ -26,7 +26,8 @@ CASES = [
     (centres, "centres_by_region_type"), (centres, "platform_share_by_department"),
     (centres, "centres_open_on_day"), (centres, "centre_name_conflicts"),
     (centres, "centres_by_postcode_quality"), (centres, "postcodes_with_two_departments"),
-    (allocations, "conflicting_allocations"), (allocations, "fill_rate_by_region_week"),
+    (allocations, "conflicting_allocations"),
+    (allocations, "centre_utilisation_by_month"), (allocations, "fill_rate_by_region_week"),
     (allocations, "allocations_without_bookings"), (allocations, "overbooked_centre_weeks"),
     (allocations, "doses_vs_bookings_by_department_month"),
     (stock, "stock_by_department_vaccine_week"), (stock, "latest_stock_per_pharmacy"),
