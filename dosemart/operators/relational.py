@@ -13,14 +13,16 @@ def distinct_bookings(appointments: DataFrame, *cols: str) -> DataFrame:
 
     A batch loaded twice leaves copies that share their ``id`` and are
     equal in every column, so a distinct over ``id`` plus the columns the
-    caller needs removes exactly those copies. It plans as a hash
-    aggregate (local copies collapse before the exchange) whose exchange
-    carries only the named columns and is keyed by a unique-per-row id, so
-    it spreads evenly however skewed centres or weeks are.
-    ``dropDuplicates(["id"])`` would instead sort the whole table twice to
-    keep the first value of each text column.
+    caller needs removes exactly those copies. Rows are first hashed on
+    ``id`` alone: the exchange spreads evenly however skewed centres or
+    weeks are, carries only the named columns, and already places all
+    copies of an id together, so the distinct runs as one hash aggregate
+    after it without a second exchange. (Copies are rare, so a map-side
+    partial distinct would only build a hash table of every row;
+    ``dropDuplicates(["id"])`` would sort the table twice to keep the first
+    value of each text column.)
     """
-    return appointments.select("id", *cols).distinct()
+    return appointments.select("id", *cols).repartition("id").distinct()
 
 
 def join_calendar(df: DataFrame, calendar: DataFrame, date_col: str,
