@@ -164,15 +164,21 @@ def load_volume_by_run_date(appointments: DataFrame) -> DataFrame:
 def late_appointment_rows(appointments: DataFrame) -> DataFrame:
     """Booking rows loaded more than four weeks after their week."""
     lag = F.datediff(F.col("execution_date"), F.col("date_debut_semaine"))
-    return (appointments.where(lag > LATE_AFTER_DAYS)
-            .select("id", "id_centre", "date_debut_semaine", "execution_date",
-                    lag.alias("lag_days"))
-            .distinct())
+    late = appointments.where(lag > LATE_AFTER_DAYS)
+    return distinct_bookings(late, "id_centre", "date_debut_semaine", "execution_date") \
+        .select("id", "id_centre", "date_debut_semaine", "execution_date",
+                lag.alias("lag_days"))
 
 
 def duplicate_appointment_rows(appointments: DataFrame) -> DataFrame:
-    """Booking ids stored more than once, with their number of copies."""
-    return (appointments.groupBy("id").agg(F.count(F.lit(1)).alias("copies"))
+    """Booking ids stored more than once, with their number of copies.
+
+    Ids are nearly unique, so a map-side partial count would only build a
+    table of every id; the ids are hashed first and counted once after the
+    exchange.
+    """
+    return (appointments.select("id").repartition("id")
+            .groupBy("id").agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
 
