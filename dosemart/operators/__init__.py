@@ -4,7 +4,8 @@ from dosemart.operators.relational import (distinct_bookings, distinct_rows,
                                            exclude_prefix, join_calendar,
                                            key_equals_gid, sort_by_hidden_key,
                                            sort_desc_nulls_first)
+from dosemart.operators.ordered import max_before, previous_value
 
 __all__ = ["distinct_bookings", "distinct_rows", "exclude_prefix",
-           "join_calendar", "key_equals_gid", "sort_by_hidden_key",
-           "sort_desc_nulls_first"]
+           "join_calendar", "key_equals_gid", "max_before", "previous_value",
+           "sort_by_hidden_key", "sort_desc_nulls_first"]

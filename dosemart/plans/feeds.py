@@ -3,9 +3,10 @@ typed loads, quarantine, transformation and the dated archive.
 
 Everything per file (decoding, sniffing, parsing, checks) is a column
 expression on the row that holds the file. Ordering questions - which file
-came before which in a feed - are answered with windows over one narrow
-metadata row per file (file id, feed, landing time, fingerprint), never
-over file contents.
+came before which in a feed - are answered over one narrow metadata row
+per file (file id, feed, landing time, fingerprint), never over file
+contents, with range-partitioned scans (:mod:`dosemart.operators.ordered`)
+so a feed with very many files is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dosemart.functions import utc_date, utc_text
+from dosemart.operators import max_before, previous_value
 from dosemart.schemas import FEEDS
 from dosemart.session import fresh_work_dir
 from dosemart.sinks import archive_snapshots, write_csv
@@ -39,8 +41,7 @@ def fetch_changed_feeds(feed_files: DataFrame) -> DataFrame:
     """Decodable files whose text differs from the previous decodable file of the feed."""
     meta = charset.decode_files(feed_files).select("file_id", "feed", "landed_at",
                                                    "encoding", "md5")
-    previous = F.lag("md5").over(Window.partitionBy("feed").orderBy(*_LANDING_ORDER))
-    return (meta.withColumn("_previous", previous)
+    return (previous_value(meta, ["feed"], _LANDING_ORDER, "md5", "_previous")
             .where(F.col("_previous").isNull() | (F.col("_previous") != F.col("md5")))
             .select("file_id", "feed", "landed_at", "encoding", "md5"))
 
@@ -52,12 +53,9 @@ def changed_feeds(current: DataFrame, previous: DataFrame) -> DataFrame:
 
 def feed_file_audit(feed_files: DataFrame) -> DataFrame:
     """Per feed: volume, undecodable and empty files, repeats and late landings."""
-    enc = charset.with_encoding(feed_files)
-    by_id = (Window.partitionBy("feed").orderBy("file_id")
-             .rowsBetween(Window.unboundedPreceding, -1))
-    files = (enc.select("file_id", "feed", "landed_at", "decodable",
-                        F.length("content").alias("bytes"),
-                        F.max("landed_at").over(by_id).alias("_latest_before"))
+    enc = charset.with_encoding(feed_files).select(
+        "file_id", "feed", "landed_at", "decodable", F.length("content").alias("bytes"))
+    files = (max_before(enc, ["feed"], ["file_id"], "landed_at", "_latest_before")
              .groupBy("feed")
              .agg(F.count(F.lit(1)).alias("files"),
                   F.sum("bytes").cast("long").alias("bytes"),
@@ -67,10 +65,8 @@ def feed_file_audit(feed_files: DataFrame) -> DataFrame:
                   F.count(F.when(F.col("landed_at") < F.col("_latest_before"), 1))
                   .alias("late_landings")))
     parsed = records.parsed_feed_files(feed_files)
-    previous = F.lag("md5").over(Window.partitionBy("feed").orderBy(*_LANDING_ORDER))
-    decodable = (parsed.select("feed", "landed_at", "file_id", "md5",
-                               F.size("kept").alias("n"))
-                 .withColumn("_previous", previous)
+    meta = parsed.select("feed", "landed_at", "file_id", "md5", F.size("kept").alias("n"))
+    decodable = (previous_value(meta, ["feed"], _LANDING_ORDER, "md5", "_previous")
                  .groupBy("feed")
                  .agg(F.count(F.when(F.col("n") == 0, 1)).alias("empty"),
                       F.count(F.when(F.col("md5") == F.col("_previous"), 1)).alias("repeats")))

@@ -20,9 +20,10 @@ neither reprocesses nor skips a file, and a run with no new file is a no-op.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dosemart.operators import previous_value
 from dosemart.schemas import FEED_FILES_SCHEMA, FEEDS
 from dosemart.session import fresh_work_dir
 from dosemart.sinks import Warehouse
@@ -47,8 +48,8 @@ def file_statuses(batch: DataFrame, parsed: DataFrame, last_loaded: DataFrame) -
     files = (batch.select("file_id", "feed", "landed_at")
              .join(checks, "file_id", "left")
              .withColumn("loads", F.coalesce("loads", F.lit(False))))
-    loadable = Window.partitionBy("feed", "loads").orderBy("landed_at", "file_id")
-    with_prev = (files.withColumn("_prev", F.lag("md5").over(loadable))
+    with_prev = (previous_value(files, ["feed", "loads"], ["landed_at", "file_id"], "md5",
+                                "_prev")
                  .join(last_loaded.select("feed", F.col("md5").alias("_seed")), "feed", "left")
                  .withColumn("_prev", F.coalesce("_prev", "_seed")))
     status = (F.when(~F.col("loads"), F.lit("rejected"))
