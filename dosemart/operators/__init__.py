@@ -1,11 +1,14 @@
 """Relational operators: deduplication, calendar and key joins, distinct rows."""
 
+from dosemart.operators.ordered import add_row_id, max_before, previous_value
 from dosemart.operators.relational import (distinct_bookings, distinct_rows,
-                                           exclude_prefix, join_calendar,
-                                           key_equals_gid, sort_by_hidden_key,
-                                           sort_desc_nulls_first)
-from dosemart.operators.ordered import max_before, previous_value
+                                           drop_index_column, exclude_prefix,
+                                           join_calendar, key_equals_gid,
+                                           sort_by_hidden_key,
+                                           sort_desc_nulls_first,
+                                           stamp_execution_date)
 
-__all__ = ["distinct_bookings", "distinct_rows", "exclude_prefix",
-           "join_calendar", "key_equals_gid", "max_before", "previous_value",
-           "sort_by_hidden_key", "sort_desc_nulls_first"]
+__all__ = ["add_row_id", "distinct_bookings", "distinct_rows", "drop_index_column",
+           "exclude_prefix", "join_calendar", "key_equals_gid", "max_before",
+           "previous_value", "sort_by_hidden_key", "sort_desc_nulls_first",
+           "stamp_execution_date"]

@@ -63,3 +63,28 @@ def max_before(df: DataFrame, keys: list[str], order: list[str], value: str,
     joined = _attach(scanned, carry, keys)
     return (joined.withColumn(name, F.greatest("_inside", "_carry"))
             .drop("_range", "_inside", "_carry"))
+
+
+def add_row_id(df: DataFrame, order: list[str] | None = None, name: str = "id") -> DataFrame:
+    """Prepend ``name``: 1..N without gaps, in ``order`` (or the rows' current
+    order across partitions, e.g. file order after a CSV scan).
+
+    No global window: each partition numbers its own rows, a one-row-per-
+    partition table of counts gives each partition its offset, and that
+    small table is broadcast back. Fails if the column already exists.
+    """
+    if name in df.columns:
+        raise ValueError(f"column {name} already exists")
+    if order:
+        df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    tagged = df.select(F.spark_partition_id().alias("_part"),
+                       F.monotonically_increasing_id().alias("_seq"), *df.columns)
+    local = tagged.withColumn(
+        "_n", F.row_number().over(Window.partitionBy("_part").orderBy("_seq")))
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_c"))
+    offsets = counts.select("_part", (F.sum("_c").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_o"))
+    # One row per partition: bounded by the partition count, so broadcast.
+    numbered = local.join(F.broadcast(offsets), "_part")
+    ident = (F.coalesce(F.col("_o"), F.lit(0)) + F.col("_n")).cast("long").alias(name)
+    return numbered.select(ident, *df.columns)

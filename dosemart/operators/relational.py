@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,6 +59,24 @@ def sort_by_hidden_key(df: DataFrame, key: str, *cols: str) -> DataFrame:
     return df.orderBy(F.desc_nulls_first(key)).select(*cols)
 
 
+def stamp_execution_date(df: DataFrame, run_ts: _dt.datetime) -> DataFrame:
+    """Append the run's logical time as 'yyyy-MM-dd HH:mm:ss' text (UTC),
+    replacing a column of that name. A naive ``run_ts`` is read as UTC."""
+    if run_ts.tzinfo is None:
+        run_ts = run_ts.replace(tzinfo=_dt.timezone.utc)
+    text = run_ts.astimezone(_dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    return df.drop("execution_date").withColumn("execution_date", F.lit(text))
+
+
+# Names a CSV reader gives an unnamed leading index column.
+INDEX_COLUMN_NAMES = ("Unnamed: 0", "_c0")
+
+
+def drop_index_column(df: DataFrame) -> DataFrame:
+    """Drop an unnamed leading index column if the reader produced one."""
+    return df.drop(*[c for c in INDEX_COLUMN_NAMES if c in df.columns])
+
+
 def distinct_rows(df: DataFrame, *cols: str) -> DataFrame:
     """Distinct over the whole projected row (NULL is a value)."""
     return df.select(*cols).distinct()

@@ -6,9 +6,13 @@ files would, and some values repeat or are NULL.
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
-from dosemart.operators import max_before, previous_value
+import pytest
+
+from dosemart.operators import (add_row_id, drop_index_column, max_before,
+                                previous_value, stamp_execution_date)
 
 
 def _rows():
@@ -46,3 +50,35 @@ def test_previous_value_and_max_before(spark):
         assert {r["i"]: r["p"] for r in got} == want_prev
         got = max_before(df, ["k"], ["t", "i"], "v", "m", ranges=ranges).collect()
         assert {r["i"]: r["m"] for r in got} == want_top
+
+
+def test_row_ids_are_gap_free_under_any_split(spark, tmp_path):
+    rows = [(i, f"r{i}") for i in range(1000)]
+    df = spark.createDataFrame(rows, "k int, v string")
+    for parts in (1, 7, 32):
+        got = add_row_id(df.repartition(parts), order=["k"]).collect()
+        assert sorted((r["id"], r["k"]) for r in got) == [(i + 1, i) for i in range(1000)]
+    # Current order across partitions: a CSV read keeps file order.
+    path = tmp_path / "f.csv"
+    path.write_text("v\n" + "\n".join(f"line{i}" for i in range(500)) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        csv = spark.read.option("header", True).csv(str(path))
+        assert csv.rdd.getNumPartitions() > 1
+        got = [(r["id"], r["v"]) for r in add_row_id(csv).collect()]
+        assert sorted(got) == [(i + 1, f"line{i}") for i in range(500)]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_row_id_refuses_existing_column(spark):
+    with pytest.raises(ValueError):
+        add_row_id(spark.createDataFrame([(1,)], "id int"))
+
+
+def test_stamp_and_index_column(spark):
+    df = spark.createDataFrame([(0, "x", "old")], "_c0 int, a string, execution_date string")
+    out = stamp_execution_date(drop_index_column(df),
+                               dt.datetime(2022, 1, 2, 3, 4, 5, 999999))
+    assert out.columns == ["a", "execution_date"]
+    assert [tuple(r) for r in out.collect()] == [("x", "2022-01-02 03:04:05")]
