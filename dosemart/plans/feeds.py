@@ -147,15 +147,30 @@ def transformed_rows(feed_files: DataFrame) -> DataFrame:
 
 
 def write_transformed(transformed: DataFrame, out_dir: str) -> None:
-    """One CSV folder per feed: id, the feed's columns by position, run time."""
-    for feed in FEEDS.values():
+    """One CSV folder per feed and row layout: id, the fields, run time.
+
+    Rows whose width matches the feed's registered columns go to
+    ``out_dir/<feed>`` under those column names; rows of any other width
+    (a file with a different header) go to ``out_dir/<feed>_width<k>`` with
+    positional names, so every transformed row is written.
+    """
+    # Distinct (feed, width) pairs: a handful of layouts, never data rows.
+    layouts = (transformed.select("feed", F.size("fields").alias("w")).distinct()
+               .collect())
+    for layout in layouts:
+        feed, width = layout["feed"], layout["w"]
+        spec = FEEDS.get(feed)
+        if spec is not None and spec.width == width:
+            names, folder = spec.column_names, f"{out_dir}/{feed}"
+        else:
+            names = [f"field_{i + 1}" for i in range(width)]
+            folder = f"{out_dir}/{feed}_width{width}"
         cols = [F.col("id")]
         cols += [F.try_element_at("fields", F.lit(i + 1)).alias(name)
-                 for i, name in enumerate(feed.column_names)]
+                 for i, name in enumerate(names)]
         cols.append(F.col("execution_date"))
-        subset = transformed.where((F.col("feed") == feed.name)
-                                   & (F.size("fields") == feed.width))
-        write_csv(subset.select(*cols), f"{out_dir}/{feed.name}")
+        subset = transformed.where((F.col("feed") == feed) & (F.size("fields") == width))
+        write_csv(subset.select(*cols), folder)
 
 
 def transform_feed_files(feed_files: DataFrame, out_dir: str | None = None,

@@ -171,3 +171,16 @@ def test_changed_feeds_against_stored_fingerprints(spark):
                                    "feed string, md5 string")
     got = sorted(tuple(r) for r in feeds.changed_feeds(current, stored).collect())
     assert got == [("coverage", "c"), ("stock", "b")]
+
+
+def test_transformed_csv_holds_every_row(spark, tmp_path):
+    good = STOCK_HEADER + b"01,Ain,X,Y,010000001,ARNm,1,2,2022-01-03\n"
+    other = b"a,b\n1,\n"
+    out = str(tmp_path / "out")
+    rows = feeds.transform_feed_files(landed(spark, good, other), out_dir=out).collect()
+    assert len(rows) == 2
+    stock = spark.read.option("header", True).csv(f"{out}/stock").collect()
+    assert [(r["id"], r["nb_ucd"], r["date"]) for r in stock] == [("1", "1", "2022-01-03")]
+    narrow = spark.read.option("header", True).csv(f"{out}/stock_width2").collect()
+    assert [(r["field_1"], r["field_2"], r["execution_date"]) for r in narrow] == [
+        ("1", None, "2022-01-02 12:00:00")]
