@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from dosemart.schemas import FEEDS
 
+# The folder a landed file sits in: the path segment before its name.
+_PARENT_FOLDER = r"/([^/]+)/[^/]*$"
+
 
 def default_manifest(spark: SparkSession) -> DataFrame:
-    """Feed of a file: its parent folder named after a registered feed."""
-    rows = [(name, f"/{name}/[^/]*$") for name in FEEDS]
-    return spark.createDataFrame(rows, "feed string, pattern string")
+    """Each registered feed lands in a folder named after it."""
+    return spark.createDataFrame([(name, name) for name in FEEDS], "folder string, feed string")
 
 
 def scan_feeds(spark: SparkSession, folder: str, manifest: DataFrame | None = None,
@@ -19,16 +21,17 @@ def scan_feeds(spark: SparkSession, folder: str, manifest: DataFrame | None = No
     """Landed files under ``folder`` as (file_id, feed, path, landed_at, content).
 
     Files are read with the ``binaryFile`` source (one row per file, only
-    names matching ``glob``), and matched to feeds by the manifest's path
-    patterns. The manifest has one row per feed, so it is broadcast; the
-    file id is a stable hash of the path and the landing time is the
-    file's modification time.
+    names matching ``glob``); a file's feed is looked up from the folder it
+    sits in through the manifest (folder, feed), an equi-join against one
+    row per feed, so it is broadcast. The file id is a stable hash of the
+    path and the landing time is the file's modification time.
     """
     files = (spark.read.format("binaryFile")
              .option("pathGlobFilter", glob)
              .option("recursiveFileLookup", True)
-             .load(folder))
+             .load(folder)
+             .withColumn("folder", F.regexp_extract("path", _PARENT_FOLDER, 1)))
     feeds = F.broadcast(manifest if manifest is not None else default_manifest(spark))
-    matched = files.join(feeds, F.expr("path rlike pattern"))
-    return matched.select(F.xxhash64("path").alias("file_id"), "feed", "path",
-                          F.col("modificationTime").alias("landed_at"), "content")
+    return (files.join(feeds, "folder")
+            .select(F.xxhash64("path").alias("file_id"), "feed", "path",
+                    F.col("modificationTime").alias("landed_at"), "content"))
