@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 _LOG_SCHEMA = T.StructType([
     T.StructField("table", T.StringType()),
     T.StructField("version", T.StringType()),
-    T.StructField("rows", T.LongType()),
     T.StructField("written_at", T.LongType()),
 ])
 
@@ -71,9 +70,7 @@ class Warehouse:
         version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/{version}"
         df.write.mode("errorifexists").parquet(path)
-        rows = self.spark.read.parquet(path).count()
-        entry = self.spark.createDataFrame(
-            [(name, version, rows, time.time_ns())], _LOG_SCHEMA)
+        entry = self.spark.createDataFrame([(name, version, time.time_ns())], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
         self._versions_in_force()[name] = version
         return path
