@@ -57,10 +57,17 @@ def split_records(text: Column, sep: Column) -> Column:
 
 
 def unquote(value: Column) -> Column:
-    """Remove the enclosing quotes of a quoted field and undouble inner quotes."""
-    return F.when(value.startswith('"'),
-                  F.regexp_replace(F.substring(value, 2, _MAX), '"("?)', "$1")) \
-            .otherwise(value)
+    """The text of a field: a leading quoted part loses its enclosing quotes
+    and has doubled quotes undoubled; anything after its closing quote is
+    kept as it is. Fields not starting with a quote are kept unchanged."""
+    quoted = F.regexp_extract(value, f"^({_QUOTED})", 1)
+    size = F.length(quoted)
+    closed = (size >= 2) & quoted.endswith('"')
+    inner = F.when(closed, quoted.substr(F.lit(2), size - 2)) \
+             .otherwise(quoted.substr(F.lit(2), F.lit(_MAX)))
+    rest = value.substr(size + 1, F.lit(_MAX))
+    text = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
+    return F.when(value.startswith('"'), text).otherwise(value)
 
 
 def null_token(value: Column) -> Column:
