@@ -128,7 +128,8 @@ def read_value(v, kind):
         if _DECIMAL.fullmatch(v):
             d = _dec.Decimal(v.strip(" \t\n\x0b\f\r"))
             if abs(d) < _dec.Decimal(10) ** 20:
-                return True, d.quantize(_dec.Decimal(1).scaleb(-18))
+                return True, d.quantize(_dec.Decimal(1).scaleb(-18),
+                                        context=_dec.Context(prec=60))
         return False, None
     if kind == "double":
         return (True, float(v.strip(" \t\n\x0b\f\r"))) if _DOUBLE.fullmatch(v) else (False, None)
