@@ -30,9 +30,27 @@ def delimiter_of(lines: Column) -> Column:
             .when(_every_line_has(lines, ";"), F.lit(";")))
 
 
+def _unix_body(text: Column) -> Column:
+    """The text with every line break as '\n' and one final break removed."""
+    unix = F.regexp_replace(text, r"\r\n?", "\n")
+    return F.regexp_replace(unix, r"\n\z", "")
+
+
+def _some_line_lacks(body: Column, ch: str) -> Column:
+    # Multiline and Unix-lines mode: ^ and $ bound each '\n'-separated line.
+    # In this mode Java's ^ never matches at the end of the input, so an empty
+    # last line (or a body that is one empty line) is tested on its own.
+    empty_last = body.endswith("\n") | (body == F.lit(""))
+    return empty_last | body.rlike(f"(?md)^[^{ch}\\n]*$")
+
+
 def sniff(text: Column) -> Column:
-    """Delimiter tested on every line."""
-    return delimiter_of(text_lines(text))
+    """Delimiter tested on every line (one regular-expression scan per
+    candidate; a text without lines passes every test)."""
+    body = _unix_body(text)
+    empty = text == F.lit("")
+    return (F.when(empty | ~_some_line_lacks(body, ","), F.lit(","))
+            .when(~_some_line_lacks(body, ";"), F.lit(";")))
 
 
 def sniff_head(text: Column, n: int = 5) -> Column:
@@ -43,7 +61,7 @@ def sniff_head(text: Column, n: int = 5) -> Column:
 
 def fallback_delimiter(text: Column, sniffed: Column) -> Column:
     """The sniffed delimiter, else one found on the first line, else NULL (one field)."""
-    first = F.try_element_at(text_lines(text), F.lit(1))
+    first = F.regexp_extract(text, r"^[^\r\n]*", 0)
     return F.coalesce(sniffed,
                       F.when(F.instr(first, ",") > 0, F.lit(","))
                       .when(F.instr(first, ";") > 0, F.lit(";")))

@@ -184,3 +184,9 @@ def test_transformed_csv_holds_every_row(spark, tmp_path):
     narrow = spark.read.option("header", True).csv(f"{out}/stock_width2").collect()
     assert [(r["field_1"], r["field_2"], r["execution_date"]) for r in narrow] == [
         ("1", None, "2022-01-02 12:00:00")]
+
+
+def test_sniff_edge_lines(spark):
+    got = seps(spark, b"a,b\n\n", b"a,b\n", b"\n", b"a,b\r\n1,2\r", b"a,b\r\r\n1,2",
+               b"a;b\n1;2\n\n", b"a,b\n1,2")
+    assert [g[0] for g in got] == [None, ",", None, ",", None, None, ","]
