@@ -11,9 +11,12 @@ import decimal
 import pytest
 from pyspark.sql import functions as F
 
+from dosemart.plans.calendar import dim_date
+from dosemart.plans.datamart import aggreg_count_vax, dim_geo, overload_appointment_monitoring
 from dosemart.plans.exports import csv_round_trip
 from dosemart.plans.refresh import refresh_datamart
 from dosemart.sinks import Warehouse, archive_snapshots
+from dosemart.sources.typed import load_feed
 from tests.conftest import tables
 
 
@@ -54,6 +57,10 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
                                                                    key=lambda r: r["id"])
 
 
+def bag(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
 def test_refresh_twice_reloads_nothing(spark, tmp_path):
     feed_files = spark.read.parquet(f"{tables('sf0.001')}/feed_files.parquet")
     wh = Warehouse(spark, str(tmp_path / "wh"))
@@ -67,3 +74,13 @@ def test_refresh_twice_reloads_nothing(spark, tmp_path):
     assert {t: wh.current_version(t) for t in base} == base
     assert spark.read.parquet(archive).count() == archived
     assert wh.read("overload_appointment_monitoring").count() > 0
+
+    # The marts equal the mart functions over the typed loads of the same files.
+    loaded = {name: load_feed(feed_files, name) for name in ("appointments", "centres",
+                                                              "allocations", "geo")}
+    assert bag(wh.read("aggreg_count_vax")) == bag(
+        aggreg_count_vax(loaded["centres"], loaded["appointments"]))
+    assert bag(wh.read("overload_appointment_monitoring")) == bag(
+        overload_appointment_monitoring(loaded["appointments"], loaded["allocations"],
+                                        dim_date(spark)))
+    assert bag(wh.read("dim_geo")) == bag(dim_geo(loaded["centres"], loaded["geo"]))
