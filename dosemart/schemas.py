@@ -124,6 +124,21 @@ COVERAGE = Feed("coverage", "coverage", (
 FEEDS: dict[str, Feed] = {f.name: f for f in (
     APPOINTMENTS, CENTRES, ALLOCATIONS, GEO, STOCK, COVERAGE)}
 
+# Lookup keys each stored table is sorted by within its files, so that
+# Parquet row-group statistics let filters on them skip data.
+LOOKUP_KEYS = {
+    "appointments": ["id_centre", "date_debut_semaine"],
+    "centres": ["gid"],
+    "allocations": ["id_centre", "date_debut_semaine"],
+    "communes": ["code_postal"],
+    "stock": ["finess", "date"],
+    "coverage": ["departement_residence", "semaine_injection"],
+    "dim_center": ["gid"],
+    "dim_geo": ["com_cp"],
+    "aggreg_count_vax": ["gid"],
+    "overload_appointment_monitoring": ["id_centre"],
+}
+
 # Schema of the landed-file table: one row per CSV snapshot.
 FEED_FILES_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()),

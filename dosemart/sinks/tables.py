@@ -61,14 +61,19 @@ class Warehouse:
             raise FileNotFoundError(f"table {name} has no version under {self.root}")
         return self.spark.read.parquet(f"{self.root}/{name}/{version}")
 
-    def replace(self, df: DataFrame, name: str) -> str:
+    def replace(self, df: DataFrame, name: str, sort_by: list[str] | None = None) -> str:
         """Write ``df`` as the table's new version, then make it current.
 
         Any failure while computing ``df`` (a value that does not cast, an
         overflowing total) aborts the write and leaves the old version.
+        ``sort_by`` sorts rows within each written file by lookup keys, so
+        Parquet min/max statistics let later filters on them skip row groups
+        (no global sort, no extra exchange).
         """
         version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/{version}"
+        if sort_by:
+            df = df.sortWithinPartitions(*sort_by)
         df.write.mode("errorifexists").parquet(path)
         entry = self.spark.createDataFrame([(name, version, time.time_ns())], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosemart.operators import previous_value
-from dosemart.schemas import FEED_FILES_SCHEMA, FEEDS
+from dosemart.schemas import FEED_FILES_SCHEMA, FEEDS, LOOKUP_KEYS
 from dosemart.session import fresh_work_dir
 from dosemart.sinks import Warehouse
 from dosemart.sources.records import parsed_feed_files
@@ -86,7 +86,8 @@ class ArrivalIngest:
         for row in newest.collect():
             feed = FEEDS[row["feed"]]
             files = self.spark.createDataFrame([(row["file_id"],)], "file_id bigint")
-            self.warehouse.replace(typed_rows(parsed, feed, files), feed.table)
+            self.warehouse.replace(typed_rows(parsed, feed, files), feed.table,
+                                   LOOKUP_KEYS.get(feed.table))
         remembered = self._last_loaded().join(newest.select("feed"), "feed", "left_anti")
         fingerprints = remembered.unionByName(newest.select("feed", "md5", "file_id"))
         self.warehouse.replace(fingerprints, FINGERPRINTS)
