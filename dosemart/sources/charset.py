@@ -80,10 +80,12 @@ def decode_files(files: DataFrame) -> DataFrame:
 def require_decodable(feed_files: DataFrame, feed: str | None = None) -> None:
     """Fail, naming the files, when a landed file of the feed cannot be decoded."""
     files = feed_files if feed is None else feed_files.where(F.col("feed") == feed)
-    bad = with_encoding(files).where(~F.col("decodable")).select("path").limit(20).collect()
-    if bad:
-        names = ", ".join(r["path"] for r in bad)
-        raise ValueError(f"feed files that cannot be decoded: {names}")
+    bad = with_encoding(files).where(~F.col("decodable")).select("path")
+    # Only the error message is shortened: the first 20 paths and the total.
+    shown = bad.limit(20).collect()
+    if shown:
+        names = ", ".join(r["path"] for r in shown)
+        raise ValueError(f"{bad.count()} feed files cannot be decoded: {names}")
 
 
 def detect_encoding(feed_files: DataFrame) -> DataFrame:

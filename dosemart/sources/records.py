@@ -183,10 +183,13 @@ def files_without_rows(feed_files: DataFrame) -> DataFrame:
 def require_non_empty(feed_files: DataFrame, feed: str | None = None) -> None:
     """Fail, naming the files, when a decodable file of the feed has no data row."""
     files = feed_files if feed is None else feed_files.where(F.col("feed") == feed)
-    empty = files_without_rows(files).select("path").limit(20).collect()
-    if empty:
-        names = ", ".join(r["path"] for r in empty)
-        raise ValueError(f"feed files without a data row: {names}")
+    empty = files_without_rows(files).select("path")
+    # Only the error message is shortened: it names the first 20 paths and
+    # gives the total; files_without_rows lists them all.
+    shown = empty.limit(20).collect()
+    if shown:
+        names = ", ".join(r["path"] for r in shown)
+        raise ValueError(f"{empty.count()} feed files without a data row: {names}")
 
 
 def inferred_types(feed_files: DataFrame) -> DataFrame:

@@ -190,3 +190,9 @@ def test_sniff_edge_lines(spark):
     got = seps(spark, b"a,b\n\n", b"a,b\n", b"\n", b"a,b\r\n1,2\r", b"a,b\r\r\n1,2",
                b"a;b\n1;2\n\n", b"a,b\n1,2")
     assert [g[0] for g in got] == [None, ",", None, ",", None, None, ","]
+
+
+def test_require_decodable_names_the_file(spark):
+    df = landed(spark, b"a\n1\n", b"\xff\xfea")
+    with pytest.raises(ValueError, match="1 feed files cannot be decoded: landing/stock/2.csv"):
+        charset.require_decodable(df, "stock")
