@@ -27,6 +27,7 @@ from dosemart.operators import previous_value
 from dosemart.schemas import FEED_FILES_SCHEMA, FEEDS, LOOKUP_KEYS
 from dosemart.session import fresh_work_dir
 from dosemart.sinks import Warehouse
+from dosemart.sources.landing import BINARY_FILE_SCHEMA, as_landed_files, default_manifest
 from dosemart.sources.records import parsed_feed_files
 from dosemart.sources.typed import file_loads, typed_rows
 
@@ -120,6 +121,31 @@ def ingest_on_arrival(spark: SparkSession, landing_dir: str, work_dir: str,
     return ingest.statuses()
 
 
+def ingest_csv_on_arrival(spark: SparkSession, landing_dir: str, work_dir: str,
+                          manifest: DataFrame | None = None, glob: str = "*.csv",
+                          files_per_batch: int = 64) -> DataFrame:
+    """As :func:`ingest_on_arrival`, watching a folder of raw CSV files.
+
+    The ``binaryFile`` source streams each new file once (one row per file);
+    its feed comes from the folder it landed in, through the manifest.
+    """
+    ingest = ArrivalIngest(spark, work_dir)
+    files = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+             .option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", True)
+             .option("maxFilesPerTrigger", files_per_batch)
+             .load(landing_dir))
+    landed = as_landed_files(files, manifest if manifest is not None
+                             else default_manifest(spark))
+    query = (landed.writeStream
+             .option("checkpointLocation", f"{work_dir}/checkpoint")
+             .foreachBatch(ingest.handle)
+             .trigger(availableNow=True)
+             .start())
+    query.awaitTermination()
+    return ingest.statuses()
+
+
 def run_ingest_on_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the stored landed-file table as one arrival."""
     return ingest_on_arrival(spark, tables_dir, fresh_work_dir(spark, "arrival"),

@@ -10,7 +10,7 @@ import datetime as dt
 from dosemart.schemas import FEED_FILES_SCHEMA, FEEDS
 from dosemart.sinks import Warehouse
 from dosemart.sources import typed
-from dosemart.streaming.arrival import ingest_on_arrival
+from dosemart.streaming.arrival import ingest_csv_on_arrival, ingest_on_arrival
 from dosemart.streaming.weekly_bookings import run_weekly_totals
 from tests.conftest import tables
 
@@ -93,3 +93,18 @@ def test_arrival_final_tables_equal_typed_loads(spark, tmp_path):
         got = (sorted(tuple(r) for r in warehouse.read(feed.table).collect())
                if warehouse.exists(feed.table) else [])
         assert got == want, feed.name
+
+
+def test_csv_folder_ingest(spark, tmp_path):
+    landing, work = tmp_path / "landing", str(tmp_path / "work")
+    (landing / "stock").mkdir(parents=True)
+    (landing / "stock" / "day1.csv").write_bytes(
+        (STOCK_HEADER + "01,Ain,X,Y,010000001,ARNm,12,30,2022-04-25\n").encode())
+    first = [(r["feed"], r["status"]) for r in
+             ingest_csv_on_arrival(spark, str(landing), work).collect()]
+    assert first == [("stock", "loaded")]
+    (landing / "stock" / "day2.csv").write_bytes(b"not,a\nstock,file\n")
+    again = sorted(r["status"] for r in ingest_csv_on_arrival(spark, str(landing), work).collect())
+    assert again == ["loaded", "rejected"]
+    rows = Warehouse(spark, f"{work}/tables").read("stock").collect()
+    assert [(r["finess"], r["nb_doses"]) for r in rows] == [("010000001", 30)]
