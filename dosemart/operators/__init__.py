@@ -3,12 +3,14 @@
 from dosemart.operators.ordered import add_row_id, max_before, previous_value
 from dosemart.operators.relational import (distinct_bookings, distinct_rows,
                                            drop_index_column, exclude_prefix,
-                                           join_calendar, key_equals_gid,
+                                           has_unique_ids, join_calendar,
+                                           key_equals_gid, mark_unique_ids,
                                            sort_by_hidden_key,
                                            sort_desc_nulls_first,
                                            stamp_execution_date)
 
 __all__ = ["add_row_id", "distinct_bookings", "distinct_rows", "drop_index_column",
-           "exclude_prefix", "join_calendar", "key_equals_gid", "max_before",
+           "exclude_prefix", "has_unique_ids", "join_calendar", "key_equals_gid",
+           "mark_unique_ids", "max_before",
            "previous_value", "sort_by_hidden_key", "sort_desc_nulls_first",
            "stamp_execution_date"]

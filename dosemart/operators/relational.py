@@ -10,6 +10,20 @@ from pyspark.sql import functions as F
 from dosemart.functions import as_decimal_text, left_prefix
 
 
+# Column metadata on ``id`` that marks a bookings table already free of copies.
+UNIQUE_IDS = "dosemart.unique_ids"
+
+
+def mark_unique_ids(df: DataFrame) -> DataFrame:
+    """Mark ``id`` as unique per row; Parquet keeps the mark with the schema."""
+    others = [c for c in df.columns if c != "id"]
+    return df.select(F.col("id").alias("id", metadata={UNIQUE_IDS: True}), *others)
+
+
+def has_unique_ids(df: DataFrame) -> bool:
+    return bool(df.schema["id"].metadata.get(UNIQUE_IDS)) if "id" in df.columns else False
+
+
 def distinct_bookings(appointments: DataFrame, *cols: str) -> DataFrame:
     """One row per booking id, projected to ``id`` and ``cols``.
 
@@ -22,8 +36,12 @@ def distinct_bookings(appointments: DataFrame, *cols: str) -> DataFrame:
     after it without a second exchange. (Copies are rare, so a map-side
     partial distinct would only build a hash table of every row;
     ``dropDuplicates(["id"])`` would sort the table twice to keep the first
-    value of each text column.)
+    value of each text column.) A table written by
+    :func:`dosemart.plans.bookings.write_unique_bookings` carries a mark on
+    ``id`` and is only projected.
     """
+    if has_unique_ids(appointments):
+        return appointments.select("id", *cols)
     return appointments.select("id", *cols).repartition("id").distinct()
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dosemart.functions import month_label, ratio
-from dosemart.operators import distinct_bookings
+from dosemart.operators import distinct_bookings, mark_unique_ids
+from dosemart.session import fresh_work_dir
 from dosemart.sources.tables import read_table
 
 # Rows loaded more than this many days after their week count as late.
@@ -23,6 +24,30 @@ def _centre_key():
     return F.trim(F.col("id_centre"))
 
 
+def unique_bookings(appointments: DataFrame) -> DataFrame:
+    """Every booking once: copies left by a batch loaded twice removed."""
+    others = [c for c in appointments.columns if c != "id"]
+    return mark_unique_ids(distinct_bookings(appointments, *others))
+
+
+def write_unique_bookings(appointments: DataFrame, path: str) -> None:
+    """Write the bookings once each, partitioned by load date.
+
+    Copies of a load share its load date, so each date is deduplicated on
+    its own: a daily run passes only the new load dates, and rewriting a
+    date replaces just that partition (dynamic overwrite). Before writing,
+    rows are rebalanced on the load date: adaptive execution packs small
+    dates into one file and splits a large date into advisory-sized pieces,
+    so no date lands whole in one task and no task writes a file per date.
+    Analyses that read the result skip their own deduplication exchange.
+    """
+    (unique_bookings(appointments)
+     .hint("rebalance", "execution_date")
+     .sortWithinPartitions("execution_date", "id_centre")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("execution_date").parquet(path))
+
+
 def bookings_by_department_week(appointments: DataFrame) -> DataFrame:
     """Bookings, booster bookings, rows and distinct centres per department and week."""
     return (distinct_bookings(appointments, "departement", "date_debut_semaine", "nb",
@@ -190,6 +215,13 @@ def booking_revisions(appointments: DataFrame) -> DataFrame:
             .where(F.col("versions") > 1))
 
 
+def run_unique_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    appointments = read_table(spark, tables_dir, "appointments")
+    path = fresh_work_dir(spark, "unique-bookings")
+    write_unique_bookings(appointments, path)
+    return spark.read.parquet(path).select(*appointments.columns)
+
+
 def run_bookings_by_department_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bookings_by_department_week(read_table(spark, tables_dir, "appointments"))
 
@@ -337,3 +369,5 @@ SELECT id_centre, date_debut_semaine, rang_vaccinal, count(DISTINCT id) AS versi
        min(nb) AS min_nb, max(nb) AS max_nb
 FROM appointments GROUP BY 1, 2, 3 HAVING count(DISTINCT id) > 1
 """
+
+UNIQUE_BOOKINGS_SQL = "SELECT DISTINCT * FROM appointments"
