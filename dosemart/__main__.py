@@ -1,7 +1,7 @@
 """Command line: run the daily refresh or the arrival ingest.
 
     python -m dosemart refresh --feed-files PATH --warehouse DIR --archive DIR
-    python -m dosemart ingest --landing DIR --work DIR [--glob '*.parquet']
+    python -m dosemart ingest --landing DIR --work DIR [--glob '*.parquet'] [--csv]
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import argparse
 from dosemart.plans.refresh import refresh_datamart
 from dosemart.session import build_session
 from dosemart.sinks import Warehouse
-from dosemart.streaming.arrival import ingest_on_arrival
+from dosemart.streaming.arrival import ingest_csv_on_arrival, ingest_on_arrival
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -24,7 +24,10 @@ def main(argv: list[str] | None = None) -> None:
     ingest = commands.add_parser("ingest", help="consume newly landed files once each")
     ingest.add_argument("--landing", required=True, help="folder where landed-file tables arrive")
     ingest.add_argument("--work", required=True, help="folder for tables and the checkpoint")
-    ingest.add_argument("--glob", default="*.parquet")
+    ingest.add_argument("--glob", default=None,
+                        help="file names to consume ('*.parquet', or '*.csv' with --csv)")
+    ingest.add_argument("--csv", action="store_true",
+                        help="the landing folder holds raw CSV files in one folder per feed")
     args = parser.parse_args(argv)
 
     spark = build_session()
@@ -33,8 +36,13 @@ def main(argv: list[str] | None = None) -> None:
         refresh_datamart(feed_files, Warehouse(spark, args.warehouse), args.archive).show(
             100, truncate=False)
     else:
-        ingest_on_arrival(spark, args.landing, args.work, glob=args.glob).groupBy(
-            "feed", "status").count().show(100, truncate=False)
+        if args.csv:
+            statuses = ingest_csv_on_arrival(spark, args.landing, args.work,
+                                             glob=args.glob or "*.csv")
+        else:
+            statuses = ingest_on_arrival(spark, args.landing, args.work,
+                                         glob=args.glob or "*.parquet")
+        statuses.groupBy("feed", "status").count().show(100, truncate=False)
 
 
 if __name__ == "__main__":
