@@ -96,8 +96,8 @@ class Warehouse:
         df.write.mode("append").parquet(f"{self.root}/{name}/{version}")
 
     def versions(self) -> DataFrame:
-        """The version log: one row per replacement."""
-        return self._log()
+        """The version log: one row per replacement, oldest first."""
+        return self._log().orderBy("written_at", "version")
 
 
 def archive_snapshots(df: DataFrame, path: str) -> None:
