@@ -76,13 +76,20 @@ def null_token(value: Column) -> Column:
 
 
 def split_fields(record: Column, sep: Column) -> Column:
-    """Unquoted field texts of one record (no NULL mapping)."""
+    """Unquoted field texts of one record (no NULL mapping).
+
+    A record without any quote is cut with a plain split; only records
+    holding a quote go through the quote-aware expression.
+    """
+    plain = (F.when(sep == ",", F.split(record, ",", -1))
+             .when(sep == ";", F.split(record, ";", -1))
+             .otherwise(F.array(record)))
     raw = (F.when(sep == ",", F.regexp_extract_all(F.concat(F.lit(","), record),
                                                    F.lit(_FIELDS[","]), 1))
            .when(sep == ";", F.regexp_extract_all(F.concat(F.lit(";"), record),
                                                   F.lit(_FIELDS[";"]), 1))
            .otherwise(F.array(record)))
-    return F.transform(raw, unquote)
+    return F.when(F.instr(record, '"') == 0, plain).otherwise(F.transform(raw, unquote))
 
 
 def parse_files(feed_files: DataFrame) -> DataFrame:
