@@ -105,9 +105,11 @@ def archive_snapshots(df: DataFrame, path: str) -> None:
 
     Dynamic partition overwrite replaces only the (feed, execution_date)
     partitions present in ``df``; earlier dates stay untouched, so a rerun
-    for a date gives the same rows without duplicates.
+    for a date gives the same rows without duplicates. Rows are rebalanced
+    on the partition columns first: adaptive execution packs small
+    snapshots into one file and splits a large one across tasks.
     """
-    (df.repartition("feed", "execution_date")
+    (df.hint("rebalance", "feed", "execution_date")
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy("feed", "execution_date")
