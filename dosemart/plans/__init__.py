@@ -1,5 +1,12 @@
 """Query plans: the datamart, its calendar, and analyses over the base tables.
 
+- ``calendar``: the calendar dimension and bookings labelled with it
+- ``datamart``: centre and geography dimensions, the two fact tables
+- ``bookings``, ``centres``, ``allocations``, ``stock``, ``coverage``: analyses
+- ``feeds``: jobs over landed files (change tracking, audit, archive, loads)
+- ``exports``: CSV export and read-back
+- ``refresh``: the daily refresh in dependency order
+
 Each module holds pure functions from DataFrames to a DataFrame, plus a
 ``run_<name>(spark, tables_dir)`` job that reads the stored tables first.
 """
