@@ -11,8 +11,11 @@ import random
 
 import pytest
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from dosemart.operators import (add_row_id, drop_index_column, max_before,
-                                previous_value, stamp_execution_date)
+                                previous_value, stamp_execution_date, total_before)
 
 
 def _rows():
@@ -71,6 +74,37 @@ def test_row_ids_are_gap_free_under_any_split(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+@pytest.mark.parametrize("conf", [{}, {"spark.sql.files.maxPartitionBytes": "2m",
+                                       "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m"}])
+def test_two_million_rows_match_a_plain_window(spark, tmp_path, conf):
+    """Range boundaries are sampled, which shows only on data too large to
+    sample whole; nine tenths of these rows share one key."""
+    path = str(tmp_path / "rows")
+    (spark.range(2_000_000).select(
+        F.when(F.col("id") % 10 == 0, F.col("id") % 7).otherwise(F.lit(99)).alias("k"),
+        F.xxhash64("id").alias("t"), F.col("id").alias("i"),
+        F.pmod(F.hash("id"), F.lit(1000)).alias("v")).write.parquet(path))
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        df = spark.read.parquet(path)
+        w = Window.partitionBy("k").orderBy("t", "i")
+        earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+        plain = df.select("i", F.lag("v").over(w).alias("p"), F.max("v").over(earlier).alias("m"),
+                          F.coalesce(F.sum("v").over(earlier), F.lit(0)).alias("s"))
+        args = (df, ["k"], ["t", "i"], "v")
+        for name, got in (("p", previous_value(*args, "got")), ("m", max_before(*args, "got")),
+                          ("s", total_before(*args, "got"))):
+            both = got.join(plain, "i")
+            assert both.count() == 2_000_000
+            assert both.filter(~F.col("got").eqNullSafe(F.col(name))).count() == 0
+        ids = add_row_id(df.select("i"), order=["i"])
+        assert ids.filter(F.col("id") == F.col("i") + 1).count() == 2_000_000
+    finally:
+        for key in conf:
+            spark.conf.unset(key)
+
+
 def test_row_id_refuses_existing_column(spark):
     with pytest.raises(ValueError):
         add_row_id(spark.createDataFrame([(1,)], "id int"))
