@@ -5,11 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dosemart.llm import mixing, ngram_join, secrets, shards, warc
+from dosemart.llm import mixing, ngram_join, quality, secrets, shards, toxicity, warc
 from dosemart.session import fresh_work_dir
 from dosemart.sources.tables import read_table
 
 
+def _held_out(part: int, of: int):
+    """Whether the id's checksum leaves it for tests; a null id is never held out."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % of == part, F.lit(False))
+
+
+def _scored(docs: DataFrame, held_out, least: float) -> DataFrame:
+    return docs.select("doc_id", held_out.alias("held_out"), "score",
+                       (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic every document is, by a lexicon learned from two thirds of the labels."""
+    docs, held_out = read_table(spark, tables_dir, "documents"), _held_out(1, 3)
+    labels = read_table(spark, tables_dir, "labels").filter(~held_out)
+    lexicon = toxicity.learn_lexicon(docs, labels.select("doc_id", F.col("toxic").alias("label")))
+    return _scored(toxicity.score_toxicity(docs.select("doc_id", "text"), lexicon), held_out, 0.7)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How good every document is, by a model learned from four fifths of the labels."""
+    docs, held_out = read_table(spark, tables_dir, "documents"), _held_out(0, 5)
+    labels = read_table(spark, tables_dir, "labels").filter(~held_out)
+    model = quality.fit(docs, labels.select("doc_id", F.col("quality").alias("label")))
+    return _scored(quality.score_quality(docs.select("doc_id", "text"), model), held_out, 0.3)
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page written to web archives and read back: size and digest of its payload."""
     path = fresh_work_dir(spark, "archives")

@@ -36,7 +36,7 @@ LOWER = np.where((_BYTE >= 65) & (_BYTE <= 90), _BYTE + 32, _BYTE).astype(np.uin
 #: The blanks that part words: space and tab to carriage return.
 BLANK = (_BYTE == 32) | ((_BYTE >= 9) & (_BYTE <= 13))
 #: Everything but ASCII letters, digits and the bytes of non-ASCII characters.
-NOT_LETTER = ~(((LOWER >= 97) & (LOWER <= 122)) | ((_BYTE >= 48) & (_BYTE <= 57)) | (_BYTE >= 128))
+_NOT_LETTER = ~(((LOWER >= 97) & (LOWER <= 122)) | ((_BYTE >= 48) & (_BYTE <= 57)) | (_BYTE >= 128))
 
 _CODES = mix(np.arange(1, 257, dtype=U64))
 _WEIGHTS = np.multiply.accumulate(np.full(_POWERS, 0x9E3779B97F4A7C15, U64))
@@ -69,10 +69,22 @@ class Words:
         return self.data[self.start[word]:self.end[word]].tobytes().decode("utf-8", "replace")
 
 
-def words(column: pa.Array, gaps: np.ndarray = BLANK) -> Words:
-    """Words are the longest runs of bytes that are not ``gaps``."""
+def _punctuation(data: np.ndarray) -> np.ndarray:
+    """Bytes of anything but letters and digits: ASCII, the Latin signs from U+0080
+    to U+00BF and general punctuation (dashes, typographic quotes) from U+2000 on."""
+    gap = _NOT_LETTER[data]
+    for lead, seconds, size in ((0xC2, range(0x80, 0xC0), 2), (0xE2, (0x80, 0x81), 3)):
+        at = np.flatnonzero(data == lead)
+        at = at[np.isin(data[np.minimum(at + 1, len(data) - 1)], np.array(list(seconds), np.uint8))]
+        for k in range(size):
+            gap[np.minimum(at + k, len(data) - 1)] = True
+    return gap
+
+
+def words(column: pa.Array, letters: bool = False) -> Words:
+    """Words are the longest runs without blanks or, with ``letters``, of letters and digits."""
     data, offsets = raw(column)
-    gap = gaps[data]
+    gap = _punctuation(data) if letters else BLANK[data]
     edge = np.ones(len(data) + 1, bool)  # a word can begin at i: i - 1 is a gap or another text
     edge[1:] = gap
     edge[offsets] = True
