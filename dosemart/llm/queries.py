@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dosemart.llm import mixing, ngram_join, quality, secrets, shards, toxicity, warc
+from dosemart.llm import (mixing, neighbours, ngram_join, packing, quality, secrets, shards, topk,
+                          toxicity, warc)
 from dosemart.session import fresh_work_dir
 from dosemart.sources.tables import read_table
 
@@ -71,3 +74,25 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *counts,
                         F.sha2(listed(of_kind(*patterns)), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+def word_tokenizer() -> str:
+    """The tokenizer file that packing uses, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's pieces in sequences of 2048 tokens, with a checksum of their ids."""
+    pieces = packing.pack_documents(read_table(spark, tables_dir, "documents"), word_tokenizer())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 nearest vectors of every hundredth, by graph search."""
+    return neighbours.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, 10)
+
+
+def best_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth vector, components in 64ths."""
+    return topk.highest_products(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)

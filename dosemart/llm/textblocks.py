@@ -64,6 +64,7 @@ class Words:
     end: np.ndarray
     first: np.ndarray
     hash: np.ndarray
+    mark: np.ndarray | None = None
 
     def text(self, word: int) -> str:
         return self.data[self.start[word]:self.end[word]].tobytes().decode("utf-8", "replace")
@@ -81,8 +82,10 @@ def _punctuation(data: np.ndarray) -> np.ndarray:
     return gap
 
 
-def words(column: pa.Array, letters: bool = False) -> Words:
-    """Words are the longest runs without blanks or, with ``letters``, of letters and digits."""
+def words(column: pa.Array, letters: bool = False, marks: bool = False) -> Words:
+    """Words are the longest runs without blanks or, with ``letters``, of letters and
+    digits. With ``marks``, a full stop or comma after a last ASCII letter is no part of
+    its word but its ``mark``."""
     data, offsets = raw(column)
     gap = _punctuation(data) if letters else BLANK[data]
     edge = np.ones(len(data) + 1, bool)  # a word can begin at i: i - 1 is a gap or another text
@@ -91,7 +94,14 @@ def words(column: pa.Array, letters: bool = False) -> Words:
     start = np.flatnonzero(~gap & edge[:-1])
     end = np.flatnonzero(~gap & edge_after(gap, offsets)) + 1
     lower = LOWER[data]
-    return Words(lower, start, end, np.searchsorted(start, offsets), _hashes(lower, gap, start, end))
+    mark = None
+    if marks and len(end):
+        last, before = lower[end - 1], lower[np.maximum(end - 2, 0)]
+        split = ((last == 46) | (last == 44)) & (end - start > 1) & (before >= 97) & (before <= 122)
+        mark = np.where(split, last, 0)
+        end = end - split
+        gap[end[split]] = True
+    return Words(lower, start, end, np.searchsorted(start, offsets), _hashes(lower, gap, start, end), mark)
 
 
 def edge_after(gap: np.ndarray, offsets: np.ndarray) -> np.ndarray:
