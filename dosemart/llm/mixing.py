@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dosemart.llm.tables import stored
+from dosemart.llm.tables import join_checked, stored
 from dosemart.operators import total_before
 
 #: Weight at the start and at the end of training, dealt to the sources in turn;
@@ -26,7 +26,8 @@ def curriculum(docs: DataFrame, schedules=SCHEDULES, share: float = 1.5, most: i
 
     Returns, in training order: doc_id, size (words of the text), source_size,
     target (the source's words in the mix), taken (this row's), positions (from 0
-    to 1, one for each time the row is taken), ordered by the first.
+    to 1, one for each time the row is taken), turn (a hash of the row), ordered by the
+    first position.
 
     The mix has ``share`` times the words of all documents. Sources, in code point
     order with null last, get ``schedules`` in turn and share the mix by their
@@ -51,10 +52,23 @@ def curriculum(docs: DataFrame, schedules=SCHEDULES, share: float = 1.5, most: i
     positions = F.array_compact(F.array(*[
         F.when(part > 0, _time(begin / goal, F.col("tilt"))) for begin, part in zip(begins, parts)]))
     return (rows.select("doc_id", "size", "source_size", "target", sum(parts[1:], parts[0]).alias("taken"),
-                        positions.alias("positions"))
+                        positions.alias("positions"), "turn")
             .orderBy(F.get("positions", F.lit(0)), "doc_id"))
 
 
+def training_order(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` as the mix takes them: whole rows by their position, each as often as it
+    is taken (see ``curriculum``, which has the options). Rows that are not taken go."""
+    keyed = docs.withColumn("_turn", F.xxhash64("doc_id", "text"))
+    order = stored(curriculum(docs, **options).select("turn", F.explode("positions").alias("_position")), "order")
+    # Equal rows take equal turns: one of them stands for all, as often as they are taken.
+    turns = keyed.select("_turn")
+    if turns.count() > turns.distinct().count():
+        keyed = keyed.dropDuplicates(["_turn"])
+    return (join_checked(keyed, order.withColumnRenamed("turn", "_turn"), "_turn", "inner")
+            .orderBy("_position", "_turn").select(*docs.columns))
+
+
 def _time(demand: Column, tilt: Column) -> Column:
     """When the share ``demand`` of a source's words is used up, if its weight is
     ``1 - tilt`` at time 0 and ``1 + tilt`` at time 1: the inverse of

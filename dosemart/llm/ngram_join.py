@@ -62,6 +62,21 @@ def linked_components(docs: DataFrame, width: int = 5, share: tuple[int, int] =
             .select("doc_id", F.col("n").cast("long").alias("n_shingles"), own.alias("component_id")))
 
 
+def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` with one document of each component (see ``linked_components``, which has
+    the options): the one with the smallest doc_id. Rows without an id cannot be told
+    apart and stay."""
+    found = stored(linked_components(docs, **options).select("doc_id", "component_id"), "found")
+    copies = found.filter("doc_id <> component_id").select("doc_id").distinct()
+    kept = join_checked(docs, stored(copies, "copies"), "doc_id", "left_anti")
+    ids = found.filter("doc_id is not null").select("doc_id")
+    if ids.count() == ids.distinct().count():
+        return kept
+    # Rows that share an id: only one of each stays.
+    return (kept.filter("doc_id is not null").dropDuplicates(["doc_id"])
+            .unionByName(kept.filter("doc_id is null")))
+
+
 def _frequent(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent n-grams and their counts, sorted by n-gram: at most
     FREQUENT rows of 16 bytes. Counts miss n-grams seen once in a stretch of text."""
