@@ -9,19 +9,21 @@ reaches a threshold. The join never compares all pairs:
    prefix n-gram are candidates.
 3. Candidates must pass three bounds: on their sizes, on what their positions
    in the prefixes leave to share, and on their remaining n-grams, whose parity
-   per hash bucket gives a least number of differences.
+   per hash bucket gives a least number of differences. A coarse parity is tested
+   first; pairs of long documents then need a finer one, in proportion to their length.
 4. What is left is verified once per pair, on the whole sets.
 
 A prefix n-gram shared by very many classes would make a number of pairs that
-grows with the square. So each class is first compared with one random member
-of each such group, and afterwards only pairs that are not connected yet are.
-No candidate is dropped.
+grows with the square. So each class is first compared with two members of each
+such group, those with the least and the greatest hash, and afterwards only pairs
+that are not connected yet are. No candidate is dropped.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ from dosemart.llm.textblocks import U64, blocks, mix, shingles, words
 #: N-grams whose frequency the rare-first order knows; the others count as
 #: equally rare. It changes only how many candidates there are, not the result.
 FREQUENT = 500_000
-#: 64-bit words of the parity sketch.
+#: 64-bit words of the coarse parity sketch.
 _PARITY = 8
 
 
@@ -49,8 +51,7 @@ def linked_components(docs: DataFrame, width: int = 5, share: tuple[int, int] =
     component has none. Other columns are ignored.
     """
     sets = stored(_sketches(docs, width, share, _frequent(docs, width)), "sketches")
-    pairs, links = _link(docs, sets, width, share)
-    roots = components(links)
+    roots = components(_link(docs, sets, width, share))
     classes = (sets.filter("n > 0").groupBy("sid").agg(F.min("doc_id").alias("least"))
                .join(roots.toDF("sid", "root"), "sid", "left")
                .select("sid", "least", F.coalesce("root", "sid").alias("root")))
@@ -106,9 +107,10 @@ def _sketches(docs: DataFrame, width: int, share: tuple[int, int], frequent) ->
     def sketch(batches):
         often, counts = known.value
         seen: set[int] = set()
+        task = TaskContext.get().partitionId()
         for batch in blocks(batches, "text"):
             gram, first = shingles(words(batch.column("text")), width)
-            sid, size, parity, prefix = [], [], [], []
+            sid, size, parity, fine, prefix = [], [], [], [], []
             for i in range(batch.num_rows):
                 own = np.unique(gram[first[i]:first[i + 1]])
                 n = len(own)
@@ -118,33 +120,41 @@ def _sketches(docs: DataFrame, width: int, share: tuple[int, int], frequent) ->
                 # A set too small to link with one that has one n-gram more has only equals.
                 if name in seen or den * n < num * (n + 1):
                     parity.append(None)
+                    fine.append(None)
                     prefix.append(None)
                     continue
-                if len(seen) < 1_000_000:
-                    seen.add(name)
-                parity.append(_parity(own))
+                seen.add(name)
+                parity.append(_parity(own, 64 * _PARITY).view(np.int64))
+                fine.append(_parity(own, max(64 * _PARITY, 2 << n.bit_length())).tobytes())
                 at = np.minimum(np.searchsorted(often, own), len(often) - 1) if len(often) else None
                 rank = np.where(often[at] == own, counts[at], 0) if at is not None else np.zeros(n, int)
                 length = n - -(-num * n // den) + 1
                 prefix.append(own[np.lexsort((own, rank))[:length]].view(np.int64))
             yield pa.record_batch(
                 [batch.column("doc_id"), batch.column("key"), pa.array(sid, pa.int64()),
-                 pa.array(size, pa.int32()), pa.array(parity, pa.list_(pa.int64())),
+                 pa.array(size, pa.int32()), pa.array([task] * len(sid), pa.int32()),
+                 pa.array(parity, pa.list_(pa.int64())), pa.array(fine, pa.binary()),
                  pa.array(prefix, pa.list_(pa.int64()))],
-                ["doc_id", "key", "sid", "n", "parity", "prefix"])
+                ["doc_id", "key", "sid", "n", "task", "parity", "fine", "prefix"])
 
     return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("key")).mapInArrow(
-        sketch, "doc_id long, key long, sid long, n int, parity array<long>, prefix array<long>")
+        sketch, "doc_id long, key long, sid long, n int, task int, parity array<long>, fine binary, prefix array<long>")
 
 
 def _set_id(own: np.ndarray) -> int:
     return int(mix(np.array([mix(own).sum(dtype=U64) + U64(len(own))])).view(np.int64)[0])
 
 
-def _parity(own: np.ndarray) -> np.ndarray:
-    """One bit for each of 512 buckets: whether an odd number of n-grams is in it."""
-    odd = np.bincount((own >> U64(55)).astype(np.int64), minlength=64 * _PARITY) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+def _parity(own: np.ndarray, buckets: int) -> np.ndarray:
+    """One bit for each of ``buckets`` (a power of two): whether an odd number of n-grams is in it."""
+    odd = np.bincount((own >> U64(65 - buckets.bit_length())).astype(np.int64), minlength=buckets) & 1
+    return np.packbits(odd.astype(np.uint8))
+
+
+def _folded(fine: np.ndarray, size: int) -> np.ndarray:
+    """A parity sketch of ``size`` bytes from a finer one: neighbouring buckets become one."""
+    bits = np.unpackbits(fine)
+    return np.packbits(np.bitwise_xor.reduce(bits.reshape(size * 8, -1), axis=1))
 
 
 def _near(a: str, b: str, share: tuple[int, int]) -> Column:
@@ -162,40 +172,61 @@ def _near(a: str, b: str, share: tuple[int, int]) -> Column:
     return (fits(F.abs(x("n") - y("n"))) & fits(sizes - 2 * most) & fits(odd))
 
 
-def _link(docs: DataFrame, sets: DataFrame, width: int, share: tuple[int, int]) -> tuple[DataFrame, DataFrame]:
-    """Verified pairs of classes that connect all that link: (tested, links)."""
+def _heads(sets: DataFrame) -> DataFrame:
+    """One row with a prefix for each class, of those that several tasks made."""
     heads = sets.filter("prefix is not null")
-    grams = heads.select("sid", "n", F.posexplode("prefix").alias("pos", "gram"))
-    shared = (grams.groupBy("gram")
-              .agg(F.min("sid").alias("low"), F.max("sid").alias("high"),
-                   F.min(F.xxhash64("gram", "sid")).alias("pick"))
-              .filter("low <> high").select("gram", "pick"))
-    parity = heads.groupBy("sid").agg(*[F.max(F.col("parity")[k]).alias(f"p{k}") for k in range(_PARITY)])
-    meets = stored(grams.join(shared, "gram").distinct()
-                   .withColumn("hub", F.xxhash64("gram", "sid") == F.col("pick")).drop("pick")
-                   .join(parity, "sid"), "meets")
+    again = stored(heads.groupBy("sid").agg(F.min("task").alias("one"), F.count("*").alias("rows"))
+                   .filter("rows > 1").select("sid", "one"), "again")
+    return join_checked(heads, again, "sid", "left").filter("one is null or task = one")
+
+
+def _link(docs: DataFrame, sets: DataFrame, width: int, share: tuple[int, int]) -> DataFrame:
+    """Verified pairs of classes that connect all that link."""
+    heads = stored(_heads(sets).select("sid", "n", "key", "parity", "fine", "prefix"), "heads")
+    # Size and position share a column: these are the most rows that are ever shuffled.
+    grams = heads.select("sid", F.posexplode("prefix").alias("pos", "gram"), "n").select(
+        "gram", "sid", (F.shiftleft(F.col("n").cast("long"), 32) + F.col("pos")).alias("place"))
+    shared = (grams.groupBy("gram").agg(F.min("sid").alias("low"), F.max("sid").alias("high"),
+                                        F.count("*").alias("members")).filter("members > 1"))
+    parity = heads.select("sid", *[F.col("parity")[k].alias(f"p{k}") for k in range(_PARITY)])
+    meets = stored(grams.join(shared, "gram").select(
+        "gram", "sid", F.shiftright("place", 32).alias("n"), (F.col("place") % (1 << 32)).alias("pos"),
+        F.col("sid").isin(F.col("low"), F.col("high")).alias("hub"), "members").join(parity, "sid"), "meets")
 
     def pairs(x: DataFrame, y: DataFrame, rule: Column) -> DataFrame:
-        return stored(x.alias("x").join(y.alias("y"), (F.col("x.gram") == F.col("y.gram")) & rule
-                                        & _near("x", "y", share))
-                      .select(F.least("x.sid", "y.sid").alias("a"), F.greatest("x.sid", "y.sid").alias("b"))
-                      .distinct(), "pairs")
-
-    tested = pairs(meets, meets.filter("hub"), F.col("x.sid") != F.col("y.sid"))
-    links = _verified(docs, sets, tested, width, share)
-    rooted = (meets.join(components(links).toDF("sid", "root"), "sid", "left")
+        return (x.alias("x").join(y.alias("y"), (F.col("x.gram") == F.col("y.gram")) & rule & _near("x", "y", share))
+                .select(F.least("x.sid", "y.sid").alias("a"), F.greatest("x.sid", "y.sid").alias("b")).distinct())
+
+    tested = stored(pairs(meets, meets.filter("hub"), F.col("x.sid") != F.col("y.sid")), "tested")
+    links = _verified(docs, heads, tested, width, share)
+    # Groups of up to three members are compared in full by now.
+    rooted = (meets.filter("members > 3").join(components(links).toDF("sid", "root"), "sid", "left")
               .withColumn("root", F.coalesce("root", "sid")))
     rest = pairs(rooted, rooted, F.col("x.root") < F.col("y.root")).join(tested, ["a", "b"], "left_anti")
-    return tested, links.union(_verified(docs, sets, stored(rest, "rest"), width, share))
+    return links.union(_verified(docs, heads, rest, width, share))
 
 
-def _verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int,
+def _verified(docs: DataFrame, heads: DataFrame, pairs: DataFrame, width: int,
               share: tuple[int, int]) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
     num, den = share
+
+    def possible(batches):
+        for batch in batches:
+            keep = []
+            for x, y, sizes in zip(batch.column("x"), batch.column("y"), batch.column("sizes").to_pylist()):
+                x, y = (np.frombuffer(v.as_buffer(), np.uint8) for v in (x, y))
+                size = min(len(x), len(y))
+                odd = int(np.bitwise_count(_folded(x, size) ^ _folded(y, size)).sum())
+                keep.append(odd * (den + num) <= sizes * (den - num))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    fine = heads.select("sid", "fine", "n")
+    pairs = stored(pairs.join(fine.toDF("a", "x", "nx"), "a").join(fine.toDF("b", "y", "ny"), "b")
+                   .select("a", "b", "x", "y", (F.col("nx") + F.col("ny")).alias("sizes"))
+                   .mapInArrow(possible, "a long, b long"), "possible")
     members = pairs.select(F.explode(F.array("a", "b")).alias("sid")).distinct()
-    keys = stored(sets.filter("prefix is not null").select("sid", "key").join(members, "sid")
-                  .groupBy("sid").agg(F.min("key").alias("key")).select("key"), "keys")
+    keys = stored(heads.select("sid", "key").join(members, "sid").select("key").distinct(), "keys")
 
     def whole(batches):
         done: set[int] = set()  # copies of a text lie side by side as often as not
