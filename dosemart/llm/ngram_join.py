@@ -191,13 +191,16 @@ def _link(docs: DataFrame, sets: DataFrame, width: int, share: tuple[int, int])
     parity = heads.select("sid", *[F.col("parity")[k].alias(f"p{k}") for k in range(_PARITY)])
     meets = stored(grams.join(shared, "gram").select(
         "gram", "sid", F.shiftright("place", 32).alias("n"), (F.col("place") % (1 << 32)).alias("pos"),
-        F.col("sid").isin(F.col("low"), F.col("high")).alias("hub"), "members").join(parity, "sid"), "meets")
+        F.col("sid").isin(F.col("low"), F.col("high")).alias("hub"), (F.col("sid") == F.col("high")).alias("top"),
+        "members").join(parity, "sid"), "meets")
 
     def pairs(x: DataFrame, y: DataFrame, rule: Column) -> DataFrame:
         return (x.alias("x").join(y.alias("y"), (F.col("x.gram") == F.col("y.gram")) & rule & _near("x", "y", share))
                 .select(F.least("x.sid", "y.sid").alias("a"), F.greatest("x.sid", "y.sid").alias("b")).distinct())
 
-    tested = stored(pairs(meets, meets.filter("hub"), F.col("x.sid") != F.col("y.sid")), "tested")
+    # Most groups have two members, which need to meet once only.
+    tested = stored(pairs(meets.filter("members > 2 or not top"), meets.filter("hub and (members > 2 or top)"),
+                          F.col("x.sid") != F.col("y.sid")), "tested")
     links = _verified(docs, heads, tested, width, share)
     # Groups of up to three members are compared in full by now.
     rooted = (meets.filter("members > 3").join(components(links).toDF("sid", "root"), "sid", "left")
