@@ -12,6 +12,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +24,17 @@ _LOG_SCHEMA = T.StructType([
 ])
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table at ``path``, or no rows if there is none yet. Any other
+    failure to read it is raised: an unreadable table is not an empty one."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class Warehouse:
     """Versioned Parquet tables under one root folder."""
 
@@ -33,10 +45,7 @@ class Warehouse:
         self._current: dict[str, str] | None = None
 
     def _log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
-        except Exception:
-            return self.spark.createDataFrame([], _LOG_SCHEMA)
+        return read_or_empty(self.spark, self.log_path, _LOG_SCHEMA)
 
     def _versions_in_force(self) -> dict[str, str]:
         # The log holds one small row per replacement; the newest version of

@@ -70,14 +70,18 @@ class ArrivalIngest:
         self.warehouse = Warehouse(spark, f"{work_dir}/tables")
         self.status_dir = f"{work_dir}/statuses"
 
-    def _last_loaded(self) -> DataFrame:
-        if self.warehouse.exists(FINGERPRINTS):
-            return self.warehouse.read(FINGERPRINTS)
-        return self.spark.createDataFrame([], "feed string, md5 string, file_id bigint")
+    def _last_loaded(self, batch_id: int) -> DataFrame:
+        """Each feed's last fingerprint before this batch. Those of the batch itself are
+        there when it is handled again, and must not make its files look unchanged."""
+        if not self.warehouse.exists(FINGERPRINTS):
+            return self.spark.createDataFrame([], "feed string, md5 string, file_id bigint, batch_id bigint")
+        return (self.warehouse.read(FINGERPRINTS).filter(F.col("batch_id") < batch_id).groupBy("feed")
+                .agg(F.max_by(F.struct("md5", "file_id", "batch_id"), "batch_id").alias("f"))
+                .select("feed", "f.*"))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parsed_feed_files(batch)
-        statuses = file_statuses(batch, parsed, self._last_loaded()).checkpoint(eager=True)
+        statuses = file_statuses(batch, parsed, self._last_loaded(batch_id)).checkpoint(eager=True)
         newest = (statuses.where(F.col("status") == "loaded")
                   .groupBy("feed")
                   .agg(F.max_by(F.struct("file_id", "md5"),
@@ -89,8 +93,8 @@ class ArrivalIngest:
             files = self.spark.createDataFrame([(row["file_id"],)], "file_id bigint")
             self.warehouse.replace(typed_rows(parsed, feed, files), feed.table,
                                    LOOKUP_KEYS.get(feed.table))
-        remembered = self._last_loaded().join(newest.select("feed"), "feed", "left_anti")
-        fingerprints = remembered.unionByName(newest.select("feed", "md5", "file_id"))
+        fingerprints = self._last_loaded(batch_id).unionByName(
+            newest.select("feed", "md5", "file_id", F.lit(batch_id).cast("long").alias("batch_id")))
         self.warehouse.replace(fingerprints, FINGERPRINTS)
         (statuses.select("file_id", "feed", "status", "data_rows")
          .withColumn("batch_id", F.lit(batch_id))
@@ -148,5 +152,5 @@ def ingest_csv_on_arrival(spark: SparkSession, landing_dir: str, work_dir: str,
 
 def run_ingest_on_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the stored landed-file table as one arrival."""
-    return ingest_on_arrival(spark, tables_dir, fresh_work_dir(spark, "arrival"),
-                             glob="feed_files.parquet")
+    return ingest_on_arrival(spark, f"{tables_dir.rstrip('/')}/feed_files.parquet",
+                             fresh_work_dir(spark, "arrival"))

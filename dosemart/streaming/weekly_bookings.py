@@ -1,67 +1,84 @@
 """Weekly booking totals kept current as booking loads arrive.
 
-Booking loads land as Parquet files. The stream removes copies of a row id
-with ``dropDuplicatesWithinWatermark``: copies of a load carry the same
-load date, so the deduplication state only has to remember ids for a few
-days of load dates (the watermark delay) instead of every id ever seen.
-The totals per week are a stateful aggregation without a watermark on the
-week, so a row booked for a week long past still counts. Each micro-batch
-publishes the complete totals as a new version of a table; the checkpoint
-makes a restarted query resume without counting a load twice.
+Booking loads land as Parquet files, in any order, and a load may arrive twice.
+Copies of a row share its id and its load date, so each micro-batch looks for the
+ids it brings only among earlier rows of the load dates it touches. What is new is
+kept, and its totals per week are stored for the batch; the current totals are the
+sum over batches. Nothing is dropped for being late. A batch that is handled again
+after a stop replaces its own rows and totals, so nothing counts twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dosemart.schemas import APPOINTMENTS
 from dosemart.session import fresh_work_dir
-from dosemart.sinks import Warehouse
+from dosemart.sinks.tables import read_or_empty
 
-TOTALS_TABLE = "weekly_booking_totals"
+_ROWS = (T.StructType().add("id", "long").add("date_debut_semaine", "date").add("nb", "integer")
+         .add("batch_id", "long").add("execution_date", "date"))
+_TOTALS = (T.StructType().add("date_debut_semaine", "date").add("bookings", "long")
+           .add("rows", "long").add("batch_id", "long"))
 
 
-def weekly_totals(bookings: DataFrame, copy_window: str = "7 days") -> DataFrame:
-    """Streaming totals per week: bookings (sum of nb) and distinct rows."""
-    loaded_at = F.col("execution_date").cast("timestamp")
-    unique = (bookings.select("id", "date_debut_semaine", "nb", loaded_at.alias("loaded_at"))
-              .withWatermark("loaded_at", copy_window)
-              .dropDuplicatesWithinWatermark(["id"]))
-    return (unique.groupBy("date_debut_semaine")
-            .agg(F.sum("nb").alias("bookings"), F.count(F.lit(1)).alias("rows")))
+class WeeklyTotals:
+    """The per-batch handler and its two tables under ``work_dir``."""
 
+    def __init__(self, spark: SparkSession, work_dir: str):
+        self.spark = spark
+        self.rows_dir, self.totals_dir = f"{work_dir}/rows", f"{work_dir}/totals"
 
-def run_weekly_totals(spark: SparkSession, source_dir: str, work_dir: str,
-                      glob: str = "*.parquet", files_per_batch: int = 16,
-                      copy_window: str = "7 days") -> DataFrame:
-    """Process every booking load available under ``source_dir`` and return
-    the current totals. Rerunning with the same ``work_dir`` resumes from
-    its checkpoint and only reads loads that arrived since."""
+    def _write(self, df: DataFrame, path: str, *partitions: str) -> None:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partitions).parquet(path))
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("id", "date_debut_semaine", "nb", "execution_date").distinct()
+        # One short row for each load date of the batch.
+        dates = F.broadcast(rows.select(F.col("execution_date").alias("touched")).distinct())
+        earlier = (read_or_empty(self.spark, self.rows_dir, _ROWS)
+                   .filter(F.col("batch_id") != batch_id)
+                   .join(dates, F.col("execution_date").eqNullSafe(F.col("touched")), "left_semi"))
+        new = rows.join(earlier.select("id"), "id", "left_anti").withColumn("batch_id", F.lit(batch_id))
+        self._write(new, self.rows_dir, "batch_id", "execution_date")
+        kept = read_or_empty(self.spark, self.rows_dir, _ROWS).filter(F.col("batch_id") == batch_id)
+        self._write(kept.groupBy("batch_id", "date_debut_semaine")
+                    .agg(F.sum("nb").alias("bookings"), F.count(F.lit(1)).alias("rows")),
+                    self.totals_dir, "batch_id")
+
+    def totals(self) -> DataFrame:
+        """Per week: bookings (sum of nb) and distinct rows."""
+        return (read_or_empty(self.spark, self.totals_dir, _TOTALS).groupBy("date_debut_semaine")
+                .agg(F.sum("bookings").alias("bookings"), F.sum("rows").alias("rows")))
+
+
+def run_weekly_totals(spark: SparkSession, source: str, work_dir: str,
+                      files_per_batch: int = 16) -> DataFrame:
+    """Process every booking load under ``source`` (a Parquet file, or a folder of
+    them) and return the current totals. Rerunning with the same ``work_dir``
+    resumes from its checkpoint and only reads loads that arrived since."""
     loads = (spark.readStream.schema(APPOINTMENTS.load_schema())
-             .option("pathGlobFilter", glob)
+             .option("pathGlobFilter", "*.parquet")
              .option("recursiveFileLookup", True)
              .option("maxFilesPerTrigger", files_per_batch)
-             .parquet(source_dir))
-    warehouse = Warehouse(spark, f"{work_dir}/tables")
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        warehouse.replace(batch, TOTALS_TABLE)
-
-    query = (weekly_totals(loads, copy_window).writeStream
-             .outputMode("complete")
+             .parquet(source))
+    handler = WeeklyTotals(spark, work_dir)
+    query = (loads.writeStream
              .option("checkpointLocation", f"{work_dir}/checkpoint")
-             .foreachBatch(publish)
+             .foreachBatch(handler.handle)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return warehouse.read(TOTALS_TABLE).select("date_debut_semaine", "bookings", "rows")
+    return handler.totals()
 
 
 def run_streaming_weekly_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the stored appointments table through the weekly totals."""
-    return run_weekly_totals(spark, tables_dir, fresh_work_dir(spark, "weekly-bookings"),
-                             glob="appointments.parquet")
+    return run_weekly_totals(spark, f"{tables_dir.rstrip('/')}/appointments.parquet",
+                             fresh_work_dir(spark, "weekly-bookings"))
 
 
 # DuckDB statement of the same result, used by the tests.

@@ -130,8 +130,7 @@ def test_ordered_facts_and_date_series(spark, inputs):
     counts = aggreg_count_vax(centres, appointments, ordered=True)
     assert counts.columns == ["gid", "nom_centre", "nb_of_appointments", "is_with_doctolib",
                               "cp_commune"]
-    assert [r["nb_of_appointments"] for r in counts.collect()][-3:] == [5, 20, 20] or \
-        counts.count() == 7
+    assert [r["nb_of_appointments"] for r in counts.collect()] == [None, None, None, 20, 20, 7, 5]
     days = [r["d"] for r in date_series(spark, "2021-01-01", "2021-01-10", 3).collect()]
     assert days == [D(2021, 1, 1), D(2021, 1, 4), D(2021, 1, 7), D(2021, 1, 10)]
 

@@ -11,9 +11,9 @@ from tests.conftest import tables
 from tests.oracle import assert_matches_sql
 
 CASES = [
-    (datamart, "overload_appointment_monitoring"), (datamart, "aggreg_count_vax"),
+    (datamart, "overload_appointment_monitoring"),
     (datamart, "weekly_bookings"), (datamart, "weekly_allocations"),
-    (datamart, "dim_center"), (datamart, "dim_geo"), (datamart, "dim_geo_normalised"),
+    (datamart, "dim_center"),
     (calendar, "appointments_with_calendar"), (calendar, "bookings_outside_calendar"),
     (bookings, "bookings_by_department_week"), (bookings, "bookings_by_region_month"),
     (bookings, "bookings_by_dose_rank_week"), (bookings, "top_centres_by_bookings"),

@@ -10,8 +10,10 @@ import datetime as dt
 from dosemart.schemas import FEED_FILES_SCHEMA, FEEDS
 from dosemart.sinks import Warehouse
 from dosemart.sources import typed
-from dosemart.streaming.arrival import ingest_csv_on_arrival, ingest_on_arrival
-from dosemart.streaming.weekly_bookings import run_weekly_totals
+from dosemart.streaming.arrival import (ArrivalIngest, ingest_csv_on_arrival, ingest_on_arrival,
+                                        run_ingest_on_arrival)
+from dosemart.streaming.weekly_bookings import (WeeklyTotals, run_streaming_weekly_bookings,
+                                                run_weekly_totals)
 from tests.conftest import tables
 
 D = dt.date
@@ -39,6 +41,50 @@ def test_weekly_totals_resume_without_double_counting(spark, tmp_path):
     assert again == totals
 
 
+def test_loads_in_any_order_equal_the_batch_result(spark, tmp_path):
+    """Four loads, one file a batch, newest load date first; copies come in later
+    batches, and each run starts a new handler."""
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    every = []
+    for n, day in enumerate([28, 14, 7, 1]):
+        load = [(100 * n + i, D(2021, 3, 1 + 7 * (i % 3)), i, D(2021, 3, day)) for i in range(100)]
+        every += load
+        copies = every[:50] if n else []
+        spark.createDataFrame(load + copies, BOOKINGS).coalesce(1).write.parquet(f"{landing}/load{n}")
+        got = run_weekly_totals(spark, landing, work, files_per_batch=1).collect()
+        want = {}
+        for _, week, nb, _ in every:
+            bookings, rows = want.get(week, (0, 0))
+            want[week] = (bookings + nb, rows + 1)
+        assert {r[0]: (r[1], r[2]) for r in got} == want
+
+
+def test_handling_a_batch_again_changes_nothing(spark, tmp_path):
+    rows = spark.createDataFrame([(1, D(2021, 3, 1), 10, D(2021, 3, 8)), (2, None, 5, None)], BOOKINGS)
+    for _ in range(2):
+        handler = WeeklyTotals(spark, str(tmp_path / "totals"))
+        handler.handle(rows, 0)
+        assert {tuple(r) for r in handler.totals().collect()} == {(D(2021, 3, 1), 10, 1), (None, 5, 1)}
+    t = dt.datetime(2022, 5, 1, 8, 0, tzinfo=dt.timezone.utc)
+    good = (STOCK_HEADER + "01,Ain,X,Y,010000001,ARNm,12,30,2022-04-25\n").encode()
+    landed = spark.createDataFrame([(1, "stock", "s/1.csv", t, good)], FEED_FILES_SCHEMA)
+    for _ in range(2):
+        ingest = ArrivalIngest(spark, str(tmp_path / "arrival"))
+        ingest.handle(landed, 0)
+        assert [tuple(r) for r in ingest.statuses().collect()] == [(1, "stock", "loaded", 1)]
+
+
+def test_streams_read_tables_stored_as_folders(spark, tmp_path):
+    source = tables("sf0.001")
+    for name in ("appointments", "feed_files"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for run in (run_streaming_weekly_bookings, run_ingest_on_arrival):
+        got, want = run(spark, str(tmp_path)), run(spark, source)
+        assert got.count() == want.count() > 0
+    assert {tuple(r) for r in run_streaming_weekly_bookings(spark, str(tmp_path)).collect()} == \
+        {tuple(r) for r in run_streaming_weekly_bookings(spark, source).collect()}
+
+
 STOCK_HEADER = ("code_departement,departement,raison_sociale,libelle_pui,finess,"
                 "type_de_vaccin,nb_ucd,nb_doses,date\n")
 
