@@ -3,6 +3,8 @@
 - ``calendar``: the calendar dimension and bookings labelled with it
 - ``datamart``: centre and geography dimensions, the two fact tables
 - ``bookings``, ``centres``, ``allocations``, ``stock``, ``coverage``: analyses
+- ``planning``: vial capacity, booking forecasts, dose transfers
+- ``profile``: column profiles of the base tables
 - ``feeds``: jobs over landed files (change tracking, audit, archive, loads)
 - ``exports``: CSV export and read-back
 - ``refresh``: the daily refresh in dependency order

@@ -65,8 +65,8 @@ def _booked_centre_weeks(appointments: DataFrame) -> DataFrame:
             .agg(F.sum("nb").alias("bookings")))
 
 
-def overbooked_centre_weeks(appointments: DataFrame, allocations: DataFrame) -> DataFrame:
-    """Centre-weeks whose bookings exceed the doses allocated to them."""
+def booked_and_allocated(appointments: DataFrame, allocations: DataFrame) -> DataFrame:
+    """Bookings beside allocated doses for each centre-week that has both."""
     booked = _booked_centre_weeks(appointments).where(F.col("bookings").isNotNull())
     allocated = (allocations.groupBy(*ALLOCATION_KEYS)
                  .agg(F.sum(int_or_null(F.col("doses_allouees"))).alias("doses"))
@@ -76,10 +76,15 @@ def overbooked_centre_weeks(appointments: DataFrame, allocations: DataFrame) ->
         (booked["id_centre"] == allocated["id_centre"])
         & (booked["departement"] == allocated["code_departement"])
         & (booked["date_debut_semaine"] == allocated["date_debut_semaine"]))
-    return (joined.where(F.col("bookings") > F.col("doses"))
-            .select(booked["id_centre"], "departement", booked["date_debut_semaine"],
-                    "bookings", "doses",
-                    (F.col("bookings") - F.col("doses")).alias("excess")))
+    return joined.select(booked["id_centre"], "departement", booked["date_debut_semaine"],
+                         "bookings", "doses")
+
+
+def overbooked_centre_weeks(appointments: DataFrame, allocations: DataFrame) -> DataFrame:
+    """Centre-weeks whose bookings exceed the doses allocated to them."""
+    return (booked_and_allocated(appointments, allocations)
+            .where(F.col("bookings") > F.col("doses"))
+            .withColumn("excess", F.col("bookings") - F.col("doses")))
 
 
 def doses_vs_bookings_by_department_month(appointments: DataFrame,

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from dosemart.functions import utc_date, utc_text
 from dosemart.operators import max_before, previous_value
-from dosemart.schemas import FEEDS
+from dosemart.schemas import FEEDS, LOOKUP_KEYS
 from dosemart.session import fresh_work_dir
-from dosemart.sinks import archive_snapshots, write_csv
+from dosemart.sinks import Warehouse, archive_snapshots, write_csv
 from dosemart.sources import charset, delimiter, records, typed
 from dosemart.sources.tables import read_table
 
@@ -209,6 +209,24 @@ def feed_failures(feed_files: DataFrame, parsed: DataFrame | None = None) -> Dat
             .where(F.col("reason").isNotNull()))
 
 
+def load_feed_table(feed_files: DataFrame, feed_name: str, warehouse: Warehouse) -> DataFrame:
+    """The feed's typed table, replaced by the newest file that loads.
+
+    All values of a file are checked before the table is touched. If no file loads, the
+    previous table stays; without one, an empty table is made. The table
+    ``<feed>_failures`` names each file that failed, those without a data row included.
+    """
+    feed = FEEDS[feed_name]
+    files = feed_files.where(F.col("feed") == feed.name)
+    parsed = records.parsed_feed_files(files)
+    newest = typed.latest_loading_file(typed.file_verdicts(parsed, feed))
+    if not warehouse.exists(feed.table) or not newest.isEmpty():
+        warehouse.replace(typed.typed_rows(parsed, feed, newest), feed.table,
+                          LOOKUP_KEYS.get(feed.table))
+    warehouse.replace(feed_failures(files, parsed), f"{feed.name}_failures")
+    return warehouse.read(feed.table)
+
+
 def feed_freshness(feed_files: DataFrame) -> DataFrame:
     """Per feed: the newest landed file, the newest file that loads, and the
     days the loadable data lags behind the newest landing."""
@@ -305,25 +323,30 @@ def run_feed_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_freshness(_feed_files(spark, tables_dir))
 
 
+def _loaded(spark: SparkSession, tables_dir: str, feed_name: str) -> DataFrame:
+    return load_feed_table(_feed_files(spark, tables_dir), feed_name,
+                           Warehouse(spark, fresh_work_dir(spark, "loads")))
+
+
 def run_load_appointments_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return typed.load_feed(_feed_files(spark, tables_dir), "appointments")
+    return _loaded(spark, tables_dir, "appointments")
 
 
 def run_load_centres_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return typed.load_feed(_feed_files(spark, tables_dir), "centres")
+    return _loaded(spark, tables_dir, "centres")
 
 
 def run_load_allocations_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return typed.load_feed(_feed_files(spark, tables_dir), "allocations")
+    return _loaded(spark, tables_dir, "allocations")
 
 
 def run_load_geo_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return typed.load_feed(_feed_files(spark, tables_dir), "geo")
+    return _loaded(spark, tables_dir, "geo")
 
 
 def run_load_stock_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return typed.load_feed(_feed_files(spark, tables_dir), "stock")
+    return _loaded(spark, tables_dir, "stock")
 
 
 def run_load_coverage_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return typed.load_feed(_feed_files(spark, tables_dir), "coverage")
+    return _loaded(spark, tables_dir, "coverage")

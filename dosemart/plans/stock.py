@@ -7,10 +7,10 @@ row per task before the exchange) rather than a window over raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dosemart.functions import int_or_null, vaccine_key, week_start
+from dosemart.functions import int_or_null, month_label, vaccine_key, week_start
 from dosemart.sources.tables import read_table
 
 
@@ -50,6 +50,32 @@ def stock_vs_allocations_by_department_week(stock: DataFrame,
             .select("code_departement", "week", "stock_doses", "allocated"))
 
 
+def vaccine_use_by_department_month(stock: DataFrame) -> DataFrame:
+    """Doses used and received per department, vaccine and month.
+
+    Each report of a pharmacy's stock of a vaccine is compared with its previous one: a
+    fall was used, a rise received. Of several reports for a day the one with the
+    greatest id counts. The window runs over one row per pharmacy, vaccine and day.
+    """
+    needed = ["finess", "vaccine", "date", "nb_doses"]
+    reports = (stock.withColumn("vaccine", vaccine_key(F.col("type_de_vaccin")))
+               .dropna(subset=needed)
+               .groupBy("finess", "vaccine", "date")
+               .agg(F.max_by(F.struct("nb_doses", "code_departement"), F.struct("id")).alias("r")))
+    series = Window.partitionBy("finess", "vaccine").orderBy("date")
+    change = F.col("r.nb_doses").cast("bigint") - F.lag("r.nb_doses").over(series)
+    return (reports.select(F.col("r.code_departement").alias("code_departement"), "vaccine",
+                           month_label(F.col("date")).alias("month"), change.alias("change"))
+            .where(F.col("change").isNotNull())
+            .groupBy("code_departement", "vaccine", "month")
+            .agg(F.sum(F.greatest(-F.col("change"), F.lit(0))).alias("used"),
+                 F.sum(F.greatest(F.col("change"), F.lit(0))).alias("received")))
+
+
+def run_vaccine_use_by_department_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vaccine_use_by_department_month(read_table(spark, tables_dir, "stock"))
+
+
 def run_stock_by_department_vaccine_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stock_by_department_vaccine_week(read_table(spark, tables_dir, "stock"))
 
@@ -69,6 +95,22 @@ def run_stock_vs_allocations_by_department_week(spark: SparkSession,
 _VACCINE = "lower(regexp_replace(type_de_vaccin, '^\\s+|\\s+$', '', 'g'))"
 _MONDAY = "CAST(date - (isodow(date) - 1) * INTERVAL 1 DAY AS DATE)"
 
+VACCINE_USE_BY_DEPARTMENT_MONTH_SQL = f"""
+WITH reports AS (
+  SELECT *, {_VACCINE} AS vaccine FROM stock
+  WHERE finess IS NOT NULL AND type_de_vaccin IS NOT NULL AND date IS NOT NULL
+    AND nb_doses IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY finess, {_VACCINE}, date ORDER BY id DESC NULLS LAST) = 1),
+changes AS (
+  SELECT code_departement, vaccine, strftime(date, '%Y-%m') AS month,
+         nb_doses - lag(nb_doses) OVER (PARTITION BY finess, vaccine ORDER BY date) AS change
+  FROM reports)
+SELECT code_departement, vaccine, month,
+       CAST(coalesce(-sum(change) FILTER (change < 0), 0) AS BIGINT) AS used,
+       CAST(coalesce(sum(change) FILTER (change > 0), 0) AS BIGINT) AS received
+FROM changes WHERE change IS NOT NULL GROUP BY ALL
+"""
+
 STOCK_BY_DEPARTMENT_VACCINE_WEEK_SQL = f"""
 SELECT code_departement, {_VACCINE} AS vaccine, {_MONDAY} AS week,
        CAST(sum(nb_doses) AS BIGINT) AS doses, CAST(sum(nb_ucd) AS BIGINT) AS vials,

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("appointments", "centres", "allocations", "communes", "stock",
-          "coverage", "feed_files")
+          "coverage", "allocation_vaccines", "vaccines", "feed_files")
 
 
 def duckdb_rows(sql: str, tables_dir: str):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from dosemart.plans import (allocations, bookings, calendar, centres, coverage,
-                            datamart, exports, stock)
+                            datamart, exports, planning, stock)
 from dosemart.streaming import weekly_bookings
 from tests.conftest import tables
 from tests.oracle import assert_matches_sql
@@ -35,6 +35,8 @@ CASES = [
     (coverage, "coverage_rates_typed"), (coverage, "coverage_latest_by_department_age"),
     (coverage, "coverage_weekly_first_doses_by_region"),
     (coverage, "coverage_vs_bookings_by_department_week"),
+    (stock, "vaccine_use_by_department_month"),
+    (planning, "bookings_vs_vial_capacity"), (planning, "plan_dose_transfers"),
     (exports, "csv_round_trip"),
 ]
 
