@@ -8,6 +8,7 @@ import io
 import pytest
 
 from dosemart.plans import allocations, bookings, calendar, centres, coverage, datamart, stock
+from dosemart.sources.tables import read_table
 from tests.conftest import tables
 
 QUERIES = [
@@ -41,6 +42,24 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
 SMALL_GLOBAL = {"top_centres_by_bookings"}
 
 
+# Marts whose jobs return a stored table: the plan that fills it is tested.
+STORED = {
+    "overload_appointment_monitoring": ["appointments", "allocations"],
+    "aggreg_count_vax": ["centres", "appointments"],
+    "dim_center": ["centres"],
+    "dim_geo": ["centres", "communes"],
+}
+
+
+def _query(spark, module, name):
+    if name not in STORED:
+        return getattr(module, f"run_{name}")(spark, tables("sf0.001"))
+    inputs = [read_table(spark, tables("sf0.001"), table) for table in STORED[name]]
+    if name == "overload_appointment_monitoring":
+        inputs.append(calendar.dim_date(spark))
+    return getattr(module, name)(*inputs)
+
+
 def _plan(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
@@ -50,7 +69,7 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
 def test_plan_shape(spark, module, name):
-    plan = _plan(getattr(module, f"run_{name}")(spark, tables("sf0.001")))
+    plan = _plan(_query(spark, module, name))
     assert not any(node in plan for node in PYTHON_NODES), plan
     if name not in SMALL_GLOBAL:
         assert "SinglePartition" not in plan, plan
