@@ -2,8 +2,8 @@
 
 The lexicon holds words, and stems with open endings, that labelled texts tie to
 toxicity beyond chance. Its trie is walked together with a Levenshtein automaton:
-one pass over a word finds any term within a few edits, whatever the size of the
-lexicon. How much a find counts depends on the words around it: inside quotation
+one pass over a word finds any term within one edit (a letter missing, wrong or one
+too many, or two neighbours swapped), whatever the size of the lexicon. How much a find counts depends on the words around it: inside quotation
 marks, or after words that report speech, a term is being talked about.
 """
 
@@ -25,11 +25,10 @@ from dosemart.llm.textblocks import U64, blocks, shingles, words
 
 #: Terms of a lexicon at most, the best supported first.
 TERMS = 10_000
+#: Letters of a stem at least; shorter words are terms only as a whole.
 SHORTEST = 4
 #: Terms from this length on are found with one edit, too.
 EDIT_FROM = 5
-#: What a misspelled find counts, next to an exact one's precision.
-MISSPELLED = 0.6
 #: What is left of a find that is quoted, or reported without quotation marks.
 QUOTED, REPORTED = 0.15, 0.6
 #: Bytes and words on either side in which quotation marks and reporting words count.
@@ -49,10 +48,13 @@ class Lexicon:
     terms: dict[str, float] = field(default_factory=dict)
     #: Words of clean texts that lie near a term.
     innocent: frozenset[str] = frozenset()
+    #: The precision of a term's misspelled finds, if it is not that of the term itself.
+    misspelled: dict[str, float] = field(default_factory=dict)
 
     def __post_init__(self):
         self._children: list[dict[str, int]] = [{}]
         self._weight: list[float] = [0.0]
+        self._term: dict[int, str] = {}
         self._long: list[bool] = [False]  # whether a term from here on may be misspelled
         for term, weight in self.terms.items():
             node = 0
@@ -63,20 +65,21 @@ class Lexicon:
                     self._children.append({})
                     self._weight.append(0.0)
                     self._long.append(False)
-            self._weight[node] = weight
+            self._weight[node], self._term[node] = weight, term
             self._long[node] |= len(term.rstrip(END)) >= EDIT_FROM
         self._states: list[frozenset] = []
         self._ids: dict[frozenset, int] = {}
         self._moves: list[dict[str, int]] = []
-        self._start = self._state({(0, 0)})
+        self._start = self._state({(0, 0, "")})
 
-    def _state(self, pairs: set[tuple[int, int]]) -> int:
-        """The automaton's state for pairs of trie node and edits; skipping a letter of
-        the term is an edit that reads nothing. State -1 leads nowhere."""
-        for node, edits in list(pairs):
+    def _state(self, places: set[tuple[int, int, str]]) -> int:
+        """The automaton's state for a set of trie node, edits, and the letter that has to
+        come next if two are swapped; skipping a letter of the term is an edit that reads
+        nothing. State -1 leads nowhere."""
+        for node, edits, _ in list(places):
             if not edits:
-                pairs |= {(n, 1) for c, n in self._children[node].items() if c != END and self._long[n]}
-        key = frozenset(pairs)
+                places |= {(n, 1, "") for c, n in self._children[node].items() if c != END and self._long[n]}
+        key = frozenset(places)
         if not key:
             return -1
         if key not in self._ids:
@@ -87,32 +90,44 @@ class Lexicon:
 
     def _move(self, state: int, letter: str) -> int:
         after = set()
-        for node, edits in self._states[state]:
+        for node, edits, due in self._states[state]:
+            if due:
+                if letter == due:
+                    after.add((node, edits, ""))
+                continue
             if (n := self._children[node].get(letter)) is not None:
-                after.add((n, edits))
-            if not edits and letter != END:  # another letter instead, or one too many
-                after |= {(n, 1) for c, n in self._children[node].items() if c != END and self._long[n]}
+                after.add((n, edits, ""))
+            if not edits and letter != END:  # another letter instead, the next but one first, or one too many
+                near = [(c, n) for c, n in self._children[node].items() if c != END and self._long[n]]
+                after |= {(n, 1, "") for _, n in near}
+                after |= {(m, 1, c) for c, n in near if (m := self._children[n].get(letter)) and self._long[m]}
                 if self._long[node] and node:
-                    after.add((node, 1))
+                    after.add((node, 1, ""))
         self._moves[state][letter] = found = self._state(after)
         return found
 
-    def weigh(self, word: str) -> tuple[float, int]:
-        """What the word counts from 0 to 1, and its edits: the best of the terms it meets."""
-        state, best, edited = self._start, 0.0, 0.0
+    def meets(self, word: str) -> tuple[float, set[str]]:
+        """The highest precision of the terms that the word has as they are, and the terms
+        it has with one edit."""
+        state, best, edited = self._start, 0.0, set()
         for letter in word + END:
             state = self._moves[state].get(letter) if letter in self._moves[state] else self._move(state, letter)
             if state < 0:
                 break
-            for node, edits in self._states[state]:
-                if self._weight[node]:
+            for node, edits, due in self._states[state]:
+                if self._weight[node] and not due:
                     if not edits:
                         best = max(best, self._weight[node])
                     elif self._long[node]:
-                        edited = max(edited, MISSPELLED * self._weight[node])
-        if best or word in self.innocent:
+                        edited.add(self._term[node])
+        return best, edited
+
+    def weigh(self, word: str) -> tuple[float, int]:
+        """What the word counts from 0 to 1, and its edits: the best of the terms it meets."""
+        best, edited = self.meets(word)
+        if best or not edited or word in self.innocent:
             return best, 0
-        return edited, int(edited > 0)
+        return max(self.misspelled.get(term, self.terms[term]) for term in edited), 1
 
 
 def context(before: str, after: str) -> float:
@@ -131,6 +146,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE) -> Lex
     Near copies count once: of texts that share one of three least shingles, one is
     kept. A term must be so tied to toxic texts that chance would give less than one
     such term among all candidates (by Chernoff's bound), and mostly stand in them.
+    What misspelled finds count is learned from the words that lie near a term.
     """
     def texts(batches):
         for batch in blocks(batches, "text"):
@@ -175,20 +191,35 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE) -> Lex
 
     def near(batches):
         for batch in batches:
-            keep = [lexicon.weigh(word.as_py())[1] > 0 for word in batch.column("word")]
-            yield batch.filter(pa.array(keep, pa.bool_()))
+            met = [lexicon.meets(word.as_py()) for word in batch.column("word")]
+            terms = pa.array([[] if exact else sorted(edited) for exact, edited in met], pa.list_(pa.string()))
+            yield batch.append_column("terms", terms).filter(pc.greater(pc.list_value_length(terms), 0))
 
-    clean = (counts.filter("toxic < n").select("word", "n").mapInArrow(near, "word string, n long")
-             .orderBy(F.desc("n"), "word").limit(10 * TERMS).collect())
-    return Lexicon(lexicon.terms, frozenset(r["word"] for r in clean))
+    close = stored(counts.select("word", "toxic", "n").mapInArrow(
+        near, "word string, toxic long, n long, terms array<string>"), "near_terms")
+    clean = close.filter("toxic < n").orderBy(F.desc("n"), "word").limit(10 * TERMS).collect()
+    # Each text is judged by the words of the others: a word of several clean texts is
+    # innocent in all of them, but one that a single clean text has is a false find there.
+    finds = (close.select(F.explode("terms").alias("term"), F.expr("if(toxic = n, n, 0) AS meant"),
+                          F.expr("int(n - toxic = 1) AS wrong"))
+             .groupBy("term").agg(F.sum("meant").alias("meant"), F.sum("wrong").alias("wrong")).collect())
+    misspelled = dict.fromkeys(lexicon.terms, _precision(0, 0))
+    misspelled |= {r["term"]: _precision(r["meant"], r["meant"] + r["wrong"]) for r in finds}
+    return Lexicon(lexicon.terms, frozenset(r["word"] for r in clean), misspelled)
 
 
 def _stems(word: Column) -> Column:
-    """The beginnings of a word from SHORTEST letters on, the last with END."""
+    """The beginnings of a word from SHORTEST letters on, the last with END; of a shorter
+    word, only the whole."""
     whole = F.concat(word, F.lit(END))
     ends = F.sequence(F.lit(SHORTEST), F.least(F.length(whole), F.lit(40)))
     return F.when(F.length(word) >= SHORTEST, F.transform(ends, lambda k: F.substring(whole, F.lit(1), k))).otherwise(
-        F.array().cast("array<string>"))
+        F.array(whole))
+
+
+def _precision(toxic: int, n: int) -> float:
+    """The share of toxic texts among ``n`` with a find, a little off 1 even if all are."""
+    return (toxic + 1) / (n + 1.1)
 
 
 def _terms(tied: dict[str, tuple[int, int]]) -> dict[str, float]:
@@ -203,7 +234,7 @@ def _terms(tied: dict[str, tuple[int, int]]) -> dict[str, float]:
             while same := [x for x in longer.get(stem, ()) if tied[x][0] >= 0.9 * tied[stem][0]]:
                 stem = max(same, key=lambda x: tied[x][0])
             toxic, n = tied[stem]
-            out[stem] = (toxic + 1) / (n + 1.1)
+            out[stem] = _precision(toxic, n)
     return out
 
 

@@ -42,7 +42,7 @@ def test_every_token_is_packed_once():
 def test_lexicon_finds_misspellings_and_context_discounts_quotes():
     lexicon = Lexicon({"scoundrel" + END: 0.9, "villai": 0.8}, frozenset({"villas"}))
     assert lexicon.weigh("scoundrel") == (0.9, 0) and lexicon.weigh("villainous") == (0.8, 0)
-    for word in ("scoundrl", "scoumdrel", "scounddrel"):
+    for word in ("scoundrl", "scoumdrel", "scounddrel", "csoundrel", "scoundrle", "vilalinous"):
         assert lexicon.weigh(word)[1] == 1
     assert lexicon.weigh("sound") == lexicon.weigh("villas") == (0.0, 0)
     assert context('he wrote "you ', '" to me') < context("he wrote ", " there") < context("you ", "!") == 1
