@@ -13,6 +13,7 @@ import base64
 import binascii
 import json
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,8 +29,15 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _NAMES = ("passw", "secret", "token", "api")
 
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]{4,})\.([A-Za-z0-9_-]*)")
-#: Base64 may be broken into lines, as in PEM files.
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+#: What parts the lines of a key: a line break, as it is or escaped as in JSON, and indentation.
+_BREAK = r"[\x20\t]*(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*"
+#: Where the base64 of a DER sequence or of an OpenSSH key begins; an escape may come before.
+_KEY_START = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))(?:M[A-I]|b3BlbnNzaC1r)[A-Za-z0-9+/]{14,}")
+_LINE = re.compile(rf"(?:{_BREAK})?([A-Za-z0-9+/]+)")
+_LINES = re.compile(rf"[A-Za-z0-9+/]+(?:{_BREAK}[A-Za-z0-9+/]+)*")
+_PADDING = re.compile("={0,2}")
+#: The first bytes of a key: a sequence, its length and a version number, or OpenSSH's name.
+_KEY_HEAD = re.compile(rb"\x30(?:[\0-\x7f]|\x81.|\x82..|\x83...|\x84....)\x02\x01[\0-\3]|openssh-key", re.DOTALL)
 _HEX_BYTES = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){24,}(?![0-9A-Fa-f])")
 
 
@@ -44,13 +52,33 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
         found += [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     if "eyJ" in text:
         found += [("token", *m.span()) for m in _TOKEN.finditer(text) if _is_token(m[1], m[2])]
-    found += [("key", *m.span()) for m in _BASE64.finditer(text) if _is_key(_from_base64(m[0]))]
-    found += [("key", *m.span()) for m in _HEX_BYTES.finditer(text) if _is_key(bytes.fromhex(m[0]))]
+    found += [("key", *span) for span in _base64_keys(text)]
+    found += [("key", m.start(), m.start() + 2 * size) for m in _HEX_BYTES.finditer(text)
+              if (size := _key_size(bytes.fromhex(m[0])))]
     return sorted(set(found), key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 
-def _from_base64(text: str) -> bytes:
-    packed = re.sub(r"[\r\n=]", "", text)
+def _base64_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Where private keys in base64 stand. A key ends where its own length says, whatever
+    words or lines come after it."""
+    at = 0
+    while start := _KEY_START.search(text, at):
+        at = start.end()
+        if not _KEY_HEAD.match(_from_base64(start[0][:16])):
+            continue
+        lines = list(_LINE.finditer(text, start.start(), _LINES.match(text, start.start()).end()))
+        left = -(-_key_size(_from_base64("".join(line[1] for line in lines))) * 4 // 3)
+        if not left:
+            continue
+        for line in lines:
+            left -= len(line[1])
+            if left <= 0:
+                break
+        at = _PADDING.match(text, line.end() + min(left, 0)).end()
+        yield start.start(), at
+
+
+def _from_base64(packed: str) -> bytes:
     try:
         return base64.b64decode(packed[:len(packed) // 4 * 4] if len(packed) % 4 == 1
                                 else packed + "=" * (-len(packed) % 4))
@@ -71,18 +99,31 @@ def _is_token(header: str, claims: str) -> bool:
     return isinstance(head, dict) and isinstance(head.get("alg"), str) and isinstance(_json(claims), dict)
 
 
-def _is_key(data: bytes) -> bool:
-    return _is_openssh(data) or _is_der_key(data)
+def _key_size(data: bytes) -> int:
+    """How many bytes at the beginning of ``data`` are a private key; 0 if none are."""
+    if data[:1] != b"\x30":
+        return _openssh_size(data)
+    more = data[1] & 0x7F if data[1:2] >= b"\x80" else 0
+    size = 2 + more + int.from_bytes(data[2:2 + more] if more else data[1:2], "big")
+    return size if size <= len(data) and _is_der_key(data[:size]) else 0
 
 
-def _is_openssh(data: bytes) -> bool:
-    """The magic string, then cipher, derivation and its options, each after its length."""
+def _openssh_size(data: bytes) -> int:
+    """The magic string; cipher, derivation and its options; the number of keys, the public
+    ones and the private part, each after its length. A key that is cut off, or has no
+    private part where it should be, is taken to fill ``data``."""
     at = len(b"openssh-key-v1\0")
     if data[:at] != b"openssh-key-v1\0":
-        return False
+        return 0
     for _ in range(3):
         at += 4 + int.from_bytes(data[at:at + 4], "big")
-    return at + 4 <= len(data)
+    if at + 4 > len(data):
+        return 0
+    keys, at, size = int.from_bytes(data[at:at + 4], "big"), at + 4, 0
+    while keys >= 0 and at + 4 <= len(data):
+        size = int.from_bytes(data[at:at + 4], "big")
+        keys, at = keys - 1, at + 4 + size
+    return at if keys < 0 and size and at <= len(data) else len(data)
 
 
 def _items(data: bytes) -> list[tuple[int, bytes]] | None:

@@ -43,6 +43,19 @@ def test_structures_are_confirmed_by_decoding():
     assert _kinds("eyJub3QganNvbg.eyJub3QganNvbg.AAAA " + "A" * 80 + " " + base64.b64encode(bytes(60)).decode()) == []
 
 
+def test_keys_end_where_their_length_says():
+    private = _field(b"made up") + _field(bytes(range(1, 60)))
+    for key in (RSA, WRAPPED, OPENSSH[:-40] + private):
+        text = base64.b64encode(key).decode()
+        bare = text.rstrip("=")
+        for after in ("\nword", "\nword\nanother\n", "\r\n    indented", "\\nword", " word", "\n" + "ab" * 30):
+            assert ("key", bare) in _kinds(f"see {bare}{after}"), after
+        for gap in ("\n", "\r\n", "\\n", "\\r\\n", "\\\\n", "\n    ", "\n\t"):
+            lines = gap.join(text[i:i + 64] for i in range(0, len(text), 64))
+            assert ("key", lines) in _kinds(f"-----BEGIN PRIVATE KEY-----{gap}{lines}{gap}-----END"), gap
+        assert [k for k in _kinds(f"{'ab' * 32}\n{bare}\n{bare}\nend") if k[0] == "key"] == [("key", bare)] * 2
+
+
 def test_patterns_match_their_plain_rules():
     texts = ["password=abcdef", "PassWd: 'x.y-z/=+'", "api_key=short token = \"0123456789abcdef01234567\"",
              "secret: token: password: abcdefgh", "apikey==abcdefg", "AKIA" + "A" * 15, "AKIA" + "Z9" * 9 + "a",
