@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dosemart.functions import int_or_null
 from dosemart.operators import distinct_bookings
 from dosemart.plans.allocations import booked_and_allocated
+from dosemart.plans.calendar import CALENDAR_END, CALENDAR_START
 from dosemart.sources.tables import read_table
 
 #: Weeks whose mean is the forecast for the next one.
@@ -40,24 +41,34 @@ def bookings_vs_vial_capacity(appointments: DataFrame, allocations: DataFrame,
                     (F.col("capacity") - F.col("bookings")).alias("free_doses")))
 
 
-def forecast_bookings_by_department(appointments: DataFrame, first_week: str = "2022-01-03",
-                                    last_week: str = "2022-12-26") -> DataFrame:
+def forecast_bookings_by_department(appointments: DataFrame, first_week: str | None = None,
+                                    last_week: str | None = None) -> DataFrame:
     """Each department's bookings per week (Mondays from ``first_week`` to ``last_week``)
     beside their forecast, the mean of the FORECAST_WEEKS weeks before. Weeks without
-    bookings count as 0."""
+    bookings count as 0.
+
+    The default is every week from the first to the last that has bookings within the
+    calendar, so a mistyped year adds no centuries of empty weeks."""
     monday = F.weekday("date_debut_semaine") == 0
     booked = (distinct_bookings(appointments, "departement", "date_debut_semaine", "nb")
               .where(F.col("departement").isNotNull() & monday)
               .groupBy("departement", F.col("date_debut_semaine").alias("week"))
               .agg(F.sum("nb").alias("nb")))
+    if first_week is None or last_week is None:
+        known = F.col("date_debut_semaine").between(*(F.lit(day).cast("date") for day in (CALENDAR_START, CALENDAR_END)))
+        found = (appointments.where(F.col("departement").isNotNull() & monday & known)
+                 .agg(F.min("date_debut_semaine"), F.max("date_debut_semaine")).first())
+        # Without any week in the calendar there is nothing to forecast: the range is empty.
+        first_week, last_week = first_week or found[0] or CALENDAR_END, last_week or found[1] or CALENDAR_START
     first, last = (F.lit(day).cast("date") for day in (first_week, last_week))
-    weeks = F.sequence(F.date_sub(first, 7 * FORECAST_WEEKS), last, F.expr("INTERVAL 7 DAYS"))
+    begin = F.date_sub(first, 7 * FORECAST_WEEKS)
+    weeks = F.sequence(begin, F.greatest(begin, last), F.expr("INTERVAL 7 DAYS"))
     grid = booked.select("departement").distinct().select("departement", F.explode(weeks).alias("week"))
     earlier = Window.partitionBy("departement").orderBy("week").rowsBetween(-FORECAST_WEEKS, -1)
     return (grid.join(booked, ["departement", "week"], "left")
             .select("departement", "week", F.coalesce("nb", F.lit(0)).cast("bigint").alias("bookings"))
             .withColumn("forecast", F.avg("bookings").over(earlier))
-            .where(F.col("week") >= first))
+            .where(F.col("week").between(first, last)))
 
 
 def plan_dose_transfers(appointments: DataFrame, allocations: DataFrame) -> DataFrame:
