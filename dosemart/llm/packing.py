@@ -1,7 +1,8 @@
 """Packing tokenised documents into sequences of fixed length, like with like.
 
 Documents longer than a sequence fill whole ones first. What remains is packed by
-lexical retrieval: an inverted index over the tokens of a shard of documents, scored
+lexical retrieval: documents that share rare tokens are sorted into the same shard, and
+an inverted index over the tokens of a shard, scored
 with BM25, returns unused neighbours of a seed document, which fill up its sequence.
 The last one is cut to fit, and the rest of it seeds the next sequence. Only
 the last sequence of a shard can be short.
@@ -20,12 +21,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dosemart.llm.tables import stored
 from dosemart.llm.textblocks import U64, Words, blocks, words
 
 WINDOW = 2048
 END_OF_TEXT = 1
 #: Documents, and tokens, of a shard: its index is in memory.
 SHARD, SHARD_TOKENS = 2048, 8 << 20
+#: Rankings of the vocabulary by which documents are sorted into shards.
+KEYS = 3
+#: Ranges of positions at most, and documents of each at least.
+PARTS, PART_ROWS = 100, 256
 #: Tokens of a seed that are looked up: those with the highest weights.
 QUERY_TERMS = 12
 #: BM25's saturation of repeated terms, and how much the length of a document counts.
@@ -205,7 +211,8 @@ def pack(documents: list[np.ndarray], window: int = WINDOW) -> Iterator[list[tup
         seed = last if last is not None and start[last] < size[last] else None
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, end: int = END_OF_TEXT) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, end: int = END_OF_TEXT,
+                   position: str | None = None) -> DataFrame:
     """Pieces of all rows of ``docs`` (doc_id, text) in sequences of at most ``window`` tokens.
 
     Returns doc_id, start (the document's tokens before the piece), length, ids (the
@@ -213,30 +220,27 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, end: i
     without gaps). ``tokenizer``: a tokenizer file that every executor can open.
 
     Each text ends with the token ``end``, so null and empty texts are that token
-    alone. Repeated rows are packed each. Other columns are ignored. Shards are
-    runs of SHARD documents as they are read, so nothing is shuffled and a lost
-    task repeats the same sequences.
+    alone. Repeated rows are packed each. Other columns are ignored. The texts are
+    tokenised once and stored; then documents that share rare tokens are brought
+    together, wherever they were read, and runs of SHARD documents are packed.
+
+    ``position``: a column of numbers from 0 to 1 that say when a row's turn comes. Then
+    rows are packed within ranges of positions, and sequence ids rise from range to range.
     """
-    def shards(batches, encoder):
-        ids, documents, tokens = [], [], 0
+    def encode(batches):
+        encoder = _encoder(tokenizer)
         for batch in blocks(batches, "text"):
             column = batch.column("text")
             own, first = encoder.encode(column)
             special = pc.match_substring(column, "<|").fill_null(False).to_numpy(zero_copy_only=False)
-            for i, doc in enumerate(batch.column("doc_id").to_pylist()):
-                found = encoder._ids(column[i].as_py()) if special[i] else own[first[i]:first[i + 1]]
-                ids.append(doc)
-                documents.append(np.append(found, end).astype("<u4"))
-                tokens += len(found) + 1
-                if len(ids) == SHARD or tokens >= SHARD_TOKENS:
-                    yield ids, documents
-                    ids, documents, tokens = [], [], 0
-        if ids:
-            yield ids, documents
+            ids = [np.append(encoder._ids(column[i].as_py()) if special[i] else own[first[i]:first[i + 1]], end)
+                   .astype("<u4").tobytes() for i in range(batch.num_rows)]
+            yield pa.record_batch([batch.column("doc_id"), batch.column("position"), pa.array(ids, pa.binary())],
+                                  ["doc_id", "position", "ids"])
 
     def pieces(batches):
         sequence = 0
-        for ids, documents in shards(batches, _encoder(tokenizer)):
+        for ids, documents in _shards(batches):
             rows = []
             for parts in pack(documents, window):
                 offset = 0
@@ -250,12 +254,78 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, end: i
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)],
                                   ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
-    packed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    when = F.col(position).cast("double") if position else F.lit(0.0)
+    tokens = stored(docs.select(F.col("doc_id").cast("long"), "text", when.alias("position")).mapInArrow(
+        encode, "doc_id long, position double, ids binary"), "tokens")
+    packed = _like_with_like(tokens).mapInArrow(
         pieces, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
     task = F.shiftleft(F.spark_partition_id().cast("long"), 40)
     return packed.withColumn("sequence_id", task + F.col("sequence_id"))
 
 
+def _shards(batches) -> Iterator[tuple[list[int], list[np.ndarray]]]:
+    """Ids and tokens of runs of documents, each within one range of positions."""
+    ids, documents, tokens, current = [], [], 0, None
+    for batch in batches:
+        for doc, part, found in zip(*(batch.column(c) for c in ("doc_id", "part", "ids"))):
+            if ids and (len(ids) == SHARD or tokens >= SHARD_TOKENS or part.as_py() != current):
+                yield ids, documents
+                ids, documents, tokens = [], [], 0
+            ids.append(doc.as_py())
+            documents.append(np.frombuffer(found.as_py(), "<u4"))
+            tokens += len(documents[-1])
+            current = part.as_py()
+    if ids:
+        yield ids, documents
+
+
+def _like_with_like(tokens: DataFrame) -> DataFrame:
+    """``doc_id, part, ids``, sorted so that documents with rare tokens in common lie together.
+
+    Each of KEYS random rankings of the vocabulary puts rare tokens first more often, and
+    a document's key is its first token there: two documents agree as likely as they
+    overlap, weighted by rarity. Later keys order, and split, large groups of the first.
+    """
+    def holders(batches):
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            for found in batch.column("ids"):
+                own = np.unique(np.frombuffer(found.as_py(), "<u4"))
+                if own[-1] >= len(total):
+                    total = np.concatenate([total, np.zeros(int(own[-1]) + 1 - len(total), np.int64)])
+                total[own] += 1
+        held = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(held, pa.int64()), pa.array(total[held], pa.int64())], ["token", "n"])
+
+    # One row for each token of the vocabulary at most.
+    counts = (tokens.select("ids").mapInArrow(holders, "token long, n long")
+              .groupBy("token").agg(F.sum("n").alias("n")).toArrow())
+    token, n = (counts.column(c).to_numpy() for c in ("token", "n"))
+    rows = int(n.max(initial=0))  # every document has the token that ends it
+    ranks = np.zeros((KEYS, int(token.max(initial=0)) + 1), np.int32)
+    # A token that no other document has brings nothing together, nor does one that all have.
+    rarity = np.where(n > 1, np.log(np.maximum(rows, 1) / np.maximum(n, 1)), 0) + 1e-9
+    for k in range(KEYS):
+        wait = np.random.default_rng(k).exponential(size=ranks.shape[1])[token] / rarity
+        ranks[k, token[np.argsort(wait, kind="stable")]] = np.arange(len(token))
+    names = [f"key{k}" for k in range(KEYS)]
+
+    def keyed(batches):
+        for batch in batches:
+            found = [np.frombuffer(x.as_py(), "<u4") for x in batch.column("ids")]
+            keys = np.array([ranks[:, x].min(axis=1) for x in found], np.int32).reshape(-1, KEYS)
+            for k, name in enumerate(names):
+                batch = batch.append_column(name, pa.array(keys[:, k]))
+            yield batch
+
+    parts = max(1, min(PARTS, rows // PART_ROWS))
+    part = F.least(F.floor(F.coalesce("position", F.lit(0.0)) * parts), F.lit(parts - 1)).cast("int")
+    order = ["part", *names, "doc_id", "row"]  # the row parts equal documents
+    return (tokens.select("doc_id", part.alias("part"), F.monotonically_increasing_id().alias("row"), "ids")
+            .mapInArrow(keyed, "doc_id long, part int, row long, ids binary, " + ", ".join(f"{n} int" for n in names))
+            .repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "part", "ids"))
+
+
 _encoders: dict[str, Encoder] = {}
 
 
