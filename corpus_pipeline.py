@@ -37,13 +37,14 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in training order, as often as the mix of sources takes each."""
+    """Documents as often as the mix of sources takes each, with their ``position`` in training."""
     return mixing.training_order(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents' tokens in sequences of 2048, similar documents together."""
-    return packing.pack_documents(docs, word_tokenizer())
+    """The documents' tokens in sequences of 2048, in training order, and similar
+    documents together within a short part of the training."""
+    return packing.pack_documents(docs, word_tokenizer(), position="position")
 
 
 STAGES = [

@@ -58,15 +58,20 @@ def curriculum(docs: DataFrame, schedules=SCHEDULES, share: float = 1.5, most: i
 
 def training_order(docs: DataFrame, **options) -> DataFrame:
     """``docs`` as the mix takes them: whole rows by their position, each as often as it
-    is taken (see ``curriculum``, which has the options). Rows that are not taken go."""
+    is taken (see ``curriculum``, which has the options). Rows that are not taken go.
+
+    The column ``position`` (from 0 to 1) keeps the order where that of the rows is lost,
+    as in tables of several files. Raises ValueError if ``docs`` has one already."""
+    if "position" in docs.columns:
+        raise ValueError("column position already exists")
     keyed = docs.withColumn("_turn", F.xxhash64("doc_id", "text"))
-    order = stored(curriculum(docs, **options).select("turn", F.explode("positions").alias("_position")), "order")
+    order = stored(curriculum(docs, **options).select("turn", F.explode("positions").alias("position")), "order")
     # Equal rows take equal turns: one of them stands for all, as often as they are taken.
     turns = keyed.select("_turn")
     if turns.count() > turns.distinct().count():
         keyed = keyed.dropDuplicates(["_turn"])
     return (join_checked(keyed, order.withColumnRenamed("turn", "_turn"), "_turn", "inner")
-            .orderBy("_position", "_turn").select(*docs.columns))
+            .orderBy("position", "_turn").select(*docs.columns, "position"))
 
 
 def _time(demand: Column, tilt: Column) -> Column:

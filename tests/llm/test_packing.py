@@ -6,6 +6,9 @@ import os
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
+import corpus_pipeline
 from dosemart.llm.packing import pack_documents
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -35,3 +38,16 @@ def test_similar_documents_meet_from_all_partitions(spark):
     assert len({p["sequence_id"] >> 40 for p in pieces}) > 1
     alike = sum(a == b for s in sequences.values() for a, b in zip(s, s[1:]))
     assert alike >= 0.6 * sum(len(s) - 1 for s in sequences.values())
+
+
+def test_sequences_follow_the_training_order(spark):
+    """However the mixed rows are dealt out before packing."""
+    rng = random.Random(7)
+    words = _words(rng, 200)
+    rows = [(i, " ".join(rng.choices(words, k=30)), "abc"[i % 3]) for i in range(1500)]
+    mixed = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "")
+    mixed = mixed.withColumn("doc_id", F.round(F.col("position") * 1e9).cast("long")).repartition(5, "text").cache()
+    pieces = corpus_pipeline.pack_sequences(spark, mixed, "").orderBy("sequence_id", "offset").collect()
+    ranges = mixed.count() // 256
+    parts = [int(p["doc_id"] / 1e9 * ranges) for p in pieces]
+    assert parts == sorted(parts) and parts[-1] >= 4
