@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dosemart.llm import (mixing, neighbours, ngram_join, packing, quality, secrets, shards, topk,
-                          toxicity, warc)
+from dosemart.llm import (chat_format, collocations, mixing, neighbours, ngram_join, packing, prefix_trie,
+                          quality, secrets, shards, topk, toxicity, warc)
+from dosemart.llm.tables import stored
 from dosemart.session import fresh_work_dir
 from dosemart.sources.tables import read_table
 
@@ -96,3 +97,30 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def best_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 highest inner products of every twentieth vector, components in 64ths."""
     return topk.highest_products(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def shared_openings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every distinct opening of ``turns``, with a digest of the conversations that end there."""
+    found = stored(prefix_trie.sequences(turns, conversations), "sequences")
+    nodes = prefix_trie.prefix_trie(found).join(prefix_trie.member_digests(found), "sequence", "left")
+    return nodes.drop("sequence").withColumn(
+        "ends_sha256", F.coalesce("ids_sha256", F.sha2(F.lit(""), 256))).drop("ids_sha256")
+
+
+def formatted_chats(events: DataFrame) -> DataFrame:
+    """What a reader of the formatted conversations gets back: digests of turns and learned text."""
+    chats = chat_format.formatted(chat_format.final_messages(events)).select(
+        "conv_id", chat_format.whole_text(F.col("segments")).alias("text"),
+        chat_format.learned_text(F.col("segments")).alias("learned"))
+    turns = F.transform(chat_format.parsed_messages(F.col("text")),
+                        lambda m: F.concat(m["role"], F.lit("\n"), m["text"], F.lit("\n")))
+    return chats.withColumn("turns", turns).select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join("turns", ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"))
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))

@@ -82,12 +82,12 @@ def _punctuation(data: np.ndarray) -> np.ndarray:
     return gap
 
 
-def words(column: pa.Array, letters: bool = False, marks: bool = False) -> Words:
-    """Words are the longest runs without blanks or, with ``letters``, of letters and
+def words(column: pa.Array, letters: bool = False, marks: bool = False, blank: np.ndarray = BLANK) -> Words:
+    """Words are the longest runs without ``blank`` bytes or, with ``letters``, of letters and
     digits. With ``marks``, a full stop or comma after a last ASCII letter is no part of
     its word but its ``mark``."""
     data, offsets = raw(column)
-    gap = _punctuation(data) if letters else BLANK[data]
+    gap = _punctuation(data) if letters else blank[data]
     edge = np.ones(len(data) + 1, bool)  # a word can begin at i: i - 1 is a gap or another text
     edge[1:] = gap
     edge[offsets] = True
