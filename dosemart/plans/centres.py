@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosemart.functions import (as_decimal_text, flag_when, left_prefix,
@@ -125,13 +125,16 @@ def platform_share_by_department(centres: DataFrame, communes: DataFrame) -> Dat
             .withColumn("share", ratio(F.col("platform_centres"), F.col("centres"))))
 
 
+def open_on(day: str) -> Column:
+    """Whether a centres row is open on ``day``: it opened by then and has not closed before."""
+    on = F.lit(_dt.date.fromisoformat(day))
+    return (F.col("date_ouverture").isNotNull() & (F.col("date_ouverture") <= on)
+            & (F.col("date_fermeture").isNull() | (F.col("date_fermeture") >= on)))
+
+
 def centres_open_on_day(centres: DataFrame, day: str = DEFAULT_OPEN_DAY) -> DataFrame:
     """Distinct centres open on ``day``, per postcode prefix."""
-    on = F.lit(_dt.date.fromisoformat(day))
-    open_rows = centres.where(
-        F.col("date_ouverture").isNotNull() & (F.col("date_ouverture") <= on)
-        & (F.col("date_fermeture").isNull() | (F.col("date_fermeture") >= on)))
-    return (open_rows.groupBy(left_prefix(F.col("com_cp"), 2).alias("short_cp"))
+    return (centres.where(open_on(day)).groupBy(left_prefix(F.col("com_cp"), 2).alias("short_cp"))
             .agg(F.countDistinct("gid").alias("open_centres")))
 
 
