@@ -37,8 +37,12 @@ def sniff_delimiter_head(feed_files: DataFrame, n: int = 5) -> DataFrame:
             .select("file_id", "feed", delimiter.sniff_head(F.col("text"), n).alias("sep")))
 
 
-def fetch_changed_feeds(feed_files: DataFrame) -> DataFrame:
-    """Decodable files whose text differs from the previous decodable file of the feed."""
+def fetch_changed_feeds(feed_files: DataFrame, failures_path: str | None = None) -> DataFrame:
+    """Decodable files whose text differs from the previous decodable file of the feed.
+
+    A new table at ``failures_path`` names the files that cannot be decoded."""
+    if failures_path is not None:
+        failed_files(feed_files).write.parquet(failures_path)
     meta = charset.decode_files(feed_files).select("file_id", "feed", "landed_at",
                                                    "encoding", "md5")
     return (previous_value(meta, ["feed"], _LANDING_ORDER, "md5", "_previous")
@@ -46,6 +50,36 @@ def fetch_changed_feeds(feed_files: DataFrame) -> DataFrame:
             .select("file_id", "feed", "landed_at", "encoding", "md5"))
 
 
+def landing_statuses(files: DataFrame, last_loaded: DataFrame | None = None) -> DataFrame:
+    """``files`` (file_id, feed, landed_at, md5, loads, rows) with each file's ``status``
+    and ``data_rows``, in landing order within its feed.
+
+    'rejected': it does not load; 'unchanged': its text is that of the last loaded file
+    before it; else 'loaded', with its number of records. ``last_loaded`` (feed, md5) holds the
+    fingerprints of earlier loads, a row for each feed at most.
+    """
+    before = previous_value(files, ["feed", "loads"], _LANDING_ORDER, "md5", "_last")
+    if last_loaded is not None:
+        earlier = last_loaded.select("feed", F.col("md5").alias("_earlier"))
+        before = (before.join(F.broadcast(earlier), "feed", "left")
+                  .withColumn("_last", F.coalesce("_last", "_earlier")).drop("_earlier"))
+    status = (F.when(~F.col("loads"), "rejected").when(F.col("md5") == F.col("_last"), "unchanged")
+              .otherwise("loaded"))
+    return (before.withColumn("status", status).drop("_last")
+            .withColumn("data_rows", F.when(F.col("status") == "loaded", F.col("rows"))))
+
+
+def failed_files(feed_files: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """``file_id, feed, path, reason`` of files that cannot be decoded and, given the
+    ``parsed`` files, of those without a data row."""
+    broken = (charset.with_encoding(feed_files).where(~F.col("decodable"))
+              .select("file_id", "feed", "path", F.lit("undecodable").alias("reason")))
+    if parsed is None:
+        return broken
+    return broken.union(parsed.where(F.size("kept") == 0)
+                        .select("file_id", "feed", "path", F.lit("no_data_row")))
+
+
 def changed_feeds(current: DataFrame, previous: DataFrame) -> DataFrame:
     """Fingerprints (feed, md5) of ``current`` not stored in ``previous``."""
     return current.join(previous.select("feed", "md5"), ["feed", "md5"], "left_anti")
@@ -133,9 +167,9 @@ def snapshot_diff_by_feed(snapshots: DataFrame) -> DataFrame:
                     F.coalesce("kept", F.lit(0)).cast("long").alias("kept")))
 
 
-def transformed_rows(feed_files: DataFrame) -> DataFrame:
+def transformed_rows(parsed: DataFrame) -> DataFrame:
     """Row number first, source fields (no index, no execution_date), run time."""
-    parsed = records.parsed_feed_files(feed_files).where(F.size("kept") > 0)
+    parsed = parsed.where(F.size("kept") > 0)
     rows = records.explode_kept(parsed, "file_id", "feed", "header", "landed_at")
     not_run_date = F.filter(
         F.col("rec.fields"),
@@ -175,12 +209,18 @@ def write_transformed(transformed: DataFrame, out_dir: str) -> None:
 
 def transform_feed_files(feed_files: DataFrame, out_dir: str | None = None,
                          strict: bool = False) -> DataFrame:
-    """The transformed rows; optionally written as CSV and checked for empty files."""
+    """The transformed rows, written as CSV to the new folder ``out_dir`` if given.
+
+    Files that give no rows are named: in the table ``out_dir/_failures`` or, with
+    ``strict``, in the error that then ends the job."""
     if strict:
+        charset.require_decodable(feed_files)
         records.require_non_empty(feed_files)
-    rows = transformed_rows(feed_files)
+    parsed = records.parsed_feed_files(feed_files)
+    rows = transformed_rows(parsed)
     if out_dir is not None:
         write_transformed(rows, out_dir)
+        failed_files(feed_files, parsed).write.parquet(f"{out_dir}/_failures")
     return rows
 
 
@@ -290,7 +330,7 @@ def run_read_csv_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_fetch_changed_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fetch_changed_feeds(_feed_files(spark, tables_dir))
+    return fetch_changed_feeds(_feed_files(spark, tables_dir), fresh_work_dir(spark, "undecodable"))
 
 
 def run_feed_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,13 +41,13 @@ def bookings_vs_vial_capacity(appointments: DataFrame, allocations: DataFrame,
                     (F.col("capacity") - F.col("bookings")).alias("free_doses")))
 
 
-def forecast_bookings_by_department(appointments: DataFrame, first_week: str | None = None,
-                                    last_week: str | None = None) -> DataFrame:
+def forecast_bookings_by_department(appointments: DataFrame, first_week: str | None = "2022-01-03",
+                                    last_week: str | None = "2022-12-26") -> DataFrame:
     """Each department's bookings per week (Mondays from ``first_week`` to ``last_week``)
     beside their forecast, the mean of the FORECAST_WEEKS weeks before. Weeks without
     bookings count as 0.
 
-    The default is every week from the first to the last that has bookings within the
+    In place of None comes the first or last week that has bookings within the
     calendar, so a mistyped year adds no centuries of empty weeks."""
     monday = F.weekday("date_debut_semaine") == 0
     booked = (distinct_bookings(appointments, "departement", "date_debut_semaine", "nb")

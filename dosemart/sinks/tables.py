@@ -9,6 +9,7 @@ the previous version in force, and a rerun never sees partial data.
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 
@@ -35,6 +36,10 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         return spark.createDataFrame([], schema)
 
 
+#: Two appends to one log at a time would clear each other's unfinished files.
+_LOGGING = threading.Lock()
+
+
 class Warehouse:
     """Versioned Parquet tables under one root folder."""
 
@@ -85,8 +90,9 @@ class Warehouse:
             df = df.sortWithinPartitions(*sort_by)
         df.write.mode("errorifexists").parquet(path)
         entry = self.spark.createDataFrame([(name, version, time.time_ns())], _LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
-        self._versions_in_force()[name] = version
+        with _LOGGING:
+            entry.coalesce(1).write.mode("append").parquet(self.log_path)
+            self._versions_in_force()[name] = version
         return path
 
     def create_if_absent(self, df: DataFrame, name: str) -> bool:

@@ -1,21 +1,21 @@
-"""Ingest landed feed files as they arrive.
+"""Ingest landed feed files as they arrive, in whatever order they are read.
 
 A Structured Streaming query reads the landed-file table; each micro-batch
 is handled by ``foreachBatch``:
 
-1. files are decoded, parsed and checked against their feed's load rules;
-2. in landing order (landed_at, file_id) per feed, a file is 'rejected'
-   when it does not load, 'unchanged' when its fingerprint equals that of
-   the last loaded file of the feed (remembered across batches), else
-   'loaded';
-3. the last loaded file of each feed replaces that feed's base table as a
-   new table version (atomic for readers); a rejected file changes nothing;
-4. the fingerprints of loaded files are stored, and the batch's statuses
-   are written under its batch id, so a re-executed batch overwrites
-   rather than duplicates them.
-
-The streaming checkpoint records which files were consumed, so a restart
-neither reprocesses nor skips a file, and a run with no new file is a no-op.
+1. files are decoded and parsed, and kept so under the batch's id, with what
+   their feed's load rules say of each;
+2. statuses follow from all files so far, in landing order (landed_at, file_id): a
+   file is 'rejected' when it does not load, 'unchanged' when its fingerprint equals
+   that of the last loaded file of its feed, else 'loaded';
+3. where the last loaded file of a feed is now another one, it replaces the feed's
+   base table as a new table version (atomic for readers). That may be a file read
+   long ago: one that landed between two equal files makes the second a change.
+
+An older snapshot that is read late thus never replaces a newer one. The streaming
+checkpoint records which files were consumed, so a restart neither reprocesses nor
+skips a file; a batch handled again overwrites what it kept, and a run with no new
+file is a no-op.
 """
 
 from __future__ import annotations
@@ -23,87 +23,63 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dosemart.operators import previous_value
+from dosemart.plans.feeds import landing_statuses
 from dosemart.schemas import FEED_FILES_SCHEMA, FEEDS, LOOKUP_KEYS
 from dosemart.session import fresh_work_dir
 from dosemart.sinks import Warehouse
+from dosemart.sinks.tables import read_or_empty
 from dosemart.sources.landing import BINARY_FILE_SCHEMA, as_landed_files, default_manifest
-from dosemart.sources.records import parsed_feed_files
-from dosemart.sources.typed import file_loads, typed_rows
+from dosemart.sources.records import parse_files
+from dosemart.sources.typed import file_loads, per_feed, typed_rows
 
 FINGERPRINTS = "feed_fingerprints"
 
 
-def _per_feed_loads():
-    out = None
-    for feed in FEEDS.values():
-        cond = F.col("feed") == F.lit(feed.name)
-        out = F.when(cond, file_loads(feed)) if out is None else out.when(cond, file_loads(feed))
-    return out.otherwise(F.lit(False))
-
-
-def file_statuses(batch: DataFrame, parsed: DataFrame, last_loaded: DataFrame) -> DataFrame:
-    """Status of every file of a batch, given each feed's last loaded fingerprint."""
-    checks = parsed.select("file_id", "md5", F.size("kept").cast("long").alias("rows"),
-                           _per_feed_loads().alias("loads"))
-    files = (batch.select("file_id", "feed", "landed_at")
-             .join(checks, "file_id", "left")
-             .withColumn("loads", F.coalesce("loads", F.lit(False))))
-    with_prev = (previous_value(files, ["feed", "loads"], ["landed_at", "file_id"], "md5",
-                                "_prev")
-                 .join(last_loaded.select("feed", F.col("md5").alias("_seed")), "feed", "left")
-                 .withColumn("_prev", F.coalesce("_prev", "_seed")))
-    status = (F.when(~F.col("loads"), F.lit("rejected"))
-              .when(F.col("md5") == F.col("_prev"), F.lit("unchanged"))
-              .otherwise(F.lit("loaded")))
-    return with_prev.select(
-        "file_id", "feed", "landed_at", "md5", status.alias("status"),
-        F.when(status == "loaded", F.col("rows")).alias("data_rows"))
-
-
 class ArrivalIngest:
     """The per-batch handler, bound to a warehouse of base tables."""
 
     def __init__(self, spark: SparkSession, work_dir: str):
         self.spark = spark
-        self.work_dir = work_dir
         self.warehouse = Warehouse(spark, f"{work_dir}/tables")
-        self.status_dir = f"{work_dir}/statuses"
+        self.parsed_dir, self.checked_dir = f"{work_dir}/parsed", f"{work_dir}/checked"
 
-    def _last_loaded(self, batch_id: int) -> DataFrame:
-        """Each feed's last fingerprint before this batch. Those of the batch itself are
-        there when it is handled again, and must not make its files look unchanged."""
-        if not self.warehouse.exists(FINGERPRINTS):
-            return self.spark.createDataFrame([], "feed string, md5 string, file_id bigint, batch_id bigint")
-        return (self.warehouse.read(FINGERPRINTS).filter(F.col("batch_id") < batch_id).groupBy("feed")
-                .agg(F.max_by(F.struct("md5", "file_id", "batch_id"), "batch_id").alias("f"))
-                .select("feed", "f.*"))
+    def _keep(self, df: DataFrame, path: str, batch_id: int) -> None:
+        (df.withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(path))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parsed_feed_files(batch)
-        statuses = file_statuses(batch, parsed, self._last_loaded(batch_id)).checkpoint(eager=True)
-        newest = (statuses.where(F.col("status") == "loaded")
-                  .groupBy("feed")
-                  .agg(F.max_by(F.struct("file_id", "md5"),
-                                F.struct("landed_at", "file_id")).alias("f"))
+        parsed = parse_files(batch).drop("text", "content")
+        self._keep(parsed, self.parsed_dir, batch_id)
+        kept = read_or_empty(self.spark, self.parsed_dir, parsed.schema.add("batch_id", "long"))
+        checks = kept.where(F.col("batch_id") == batch_id).select(
+            "file_id", "md5", F.size("kept").cast("long").alias("rows"),
+            per_feed(file_loads).otherwise(F.lit(False)).alias("loads"))
+        self._keep(batch.select("file_id", "feed", "landed_at").join(checks, "file_id", "left")
+                   .withColumn("loads", F.coalesce("loads", F.lit(False))), self.checked_dir, batch_id)
+        if self.warehouse.exists(FINGERPRINTS):
+            stored = self.warehouse.read(FINGERPRINTS)
+        else:
+            stored = self.spark.createDataFrame([], "feed string, file_id bigint, md5 string")
+        newest = (self._checked().where(F.col("status") == "loaded").groupBy("feed")
+                  .agg(F.max_by(F.struct("file_id", "md5"), F.struct("landed_at", "file_id")).alias("f"))
                   .select("feed", "f.file_id", "f.md5"))
         # One row per feed at most: the set of tables to replace.
-        for row in newest.collect():
+        rows = newest.join(stored.select("feed", "file_id"), ["feed", "file_id"], "left_anti").collect()
+        for row in rows:
             feed = FEEDS[row["feed"]]
             files = self.spark.createDataFrame([(row["file_id"],)], "file_id bigint")
-            self.warehouse.replace(typed_rows(parsed, feed, files), feed.table,
-                                   LOOKUP_KEYS.get(feed.table))
-        fingerprints = self._last_loaded(batch_id).unionByName(
-            newest.select("feed", "md5", "file_id", F.lit(batch_id).cast("long").alias("batch_id")))
-        self.warehouse.replace(fingerprints, FINGERPRINTS)
-        (statuses.select("file_id", "feed", "status", "data_rows")
-         .withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.status_dir))
+            self.warehouse.replace(typed_rows(kept, feed, files), feed.table, LOOKUP_KEYS.get(feed.table))
+        if rows:
+            loaded = self.spark.createDataFrame(rows, stored.schema)
+            self.warehouse.replace(stored.join(loaded, "feed", "left_anti").union(loaded), FINGERPRINTS)
+
+    def _checked(self) -> DataFrame:
+        return landing_statuses(self.spark.read.parquet(self.checked_dir))
 
     def statuses(self) -> DataFrame:
-        return (self.spark.read.parquet(self.status_dir)
-                .select("file_id", "feed", "status", "data_rows"))
+        """Status of every file so far."""
+        return self._checked().select("file_id", "feed", "status", "data_rows")
 
 
 def ingest_on_arrival(spark: SparkSession, landing_dir: str, work_dir: str,

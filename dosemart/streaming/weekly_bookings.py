@@ -2,7 +2,7 @@
 
 Booking loads land as Parquet files, in any order, and a load may arrive twice.
 Copies of a row share its id and its load date, so each micro-batch looks for the
-ids it brings only among earlier rows of the load dates it touches. What is new is
+ids it brings only among earlier rows of the months of load dates it touches. What is new is
 kept, and its totals per week are stored for the batch; the current totals are the
 sum over batches. Nothing is dropped for being late. A batch that is handled again
 after a stop replaces its own rows and totals, so nothing counts twice.
@@ -19,7 +19,7 @@ from dosemart.session import fresh_work_dir
 from dosemart.sinks.tables import read_or_empty
 
 _ROWS = (T.StructType().add("id", "long").add("date_debut_semaine", "date").add("nb", "integer")
-         .add("batch_id", "long").add("execution_date", "date"))
+         .add("execution_date", "date").add("batch_id", "long").add("load_month", "date"))
 _TOTALS = (T.StructType().add("date_debut_semaine", "date").add("bookings", "long")
            .add("rows", "long").add("batch_id", "long"))
 
@@ -37,13 +37,15 @@ class WeeklyTotals:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("id", "date_debut_semaine", "nb", "execution_date").distinct()
-        # One short row for each load date of the batch.
-        dates = F.broadcast(rows.select(F.col("execution_date").alias("touched")).distinct())
+        rows = rows.withColumn("load_month", F.trunc("execution_date", "month"))
+        # One short row for each month of load dates: only its folders are read.
+        months = F.broadcast(rows.select(F.col("load_month").alias("touched")).distinct())
         earlier = (read_or_empty(self.spark, self.rows_dir, _ROWS)
                    .filter(F.col("batch_id") != batch_id)
-                   .join(dates, F.col("execution_date").eqNullSafe(F.col("touched")), "left_semi"))
+                   .join(months, F.col("load_month").eqNullSafe(F.col("touched")), "left_semi"))
         new = rows.join(earlier.select("id"), "id", "left_anti").withColumn("batch_id", F.lit(batch_id))
-        self._write(new, self.rows_dir, "batch_id", "execution_date")
+        # Gathered by month before they are written: a file or a few for each, however many load dates.
+        self._write(new.hint("rebalance", "load_month"), self.rows_dir, "batch_id", "load_month")
         kept = read_or_empty(self.spark, self.rows_dir, _ROWS).filter(F.col("batch_id") == batch_id)
         self._write(kept.groupBy("batch_id", "date_debut_semaine")
                     .agg(F.sum("nb").alias("bookings"), F.count(F.lit(1)).alias("rows")),

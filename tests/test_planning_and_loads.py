@@ -40,10 +40,10 @@ def test_forecast_covers_every_week_with_bookings(spark):
     days = [dt.date(2020, 3, 2), dt.date(2024, 6, 3), dt.date(2202, 1, 4)]
     rows = [(i, "75", day, 4) for i, day in enumerate(days)]
     bookings = spark.createDataFrame(rows, "id long, departement string, date_debut_semaine date, nb int")
-    found = {r["week"]: r["bookings"] for r in planning.forecast_bookings_by_department(bookings).collect()}
+    found = {r["week"]: r["bookings"] for r in planning.forecast_bookings_by_department(bookings, None, None).collect()}
     assert (min(found), max(found), len(found)) == (days[0], days[1], (days[1] - days[0]).days // 7 + 1)
     assert sum(found.values()) == 8
-    assert planning.forecast_bookings_by_department(bookings.where("id = 2")).count() == 0
+    assert planning.forecast_bookings_by_department(bookings.where("id = 2"), None, None).count() == 0
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])

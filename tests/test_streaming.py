@@ -128,6 +128,31 @@ def test_arrival_ingest(spark, tmp_path):
                                            typed.load_feed(files, "stock").collect()]
 
 
+def test_files_read_in_any_order_end_alike(spark, tmp_path):
+    """Twenty snapshots, read a few at a time and newest first, against all at once."""
+    t = dt.datetime(2022, 5, 1, 8, 0, tzinfo=dt.timezone.utc)
+    # Every third text returns, so that what lies between two equal files decides on the second.
+    body = lambda i: f"01,Ain,X,Y,01000000{i * i % 3},ARNm,{'x' if i % 7 == 3 else 1},2,2022-04-25\n"
+    files = [(i, "stock", f"s/{i}.csv", t + dt.timedelta(days=i), (STOCK_HEADER + body(i)).encode()) for i in range(20)]
+    ends = []
+    for name, order in (("one", [range(20)]), ("many", [range(19, 12, -1), range(0, 13, 2), range(1, 13, 2)])):
+        ingest = ArrivalIngest(spark, str(tmp_path / name))
+        for number, part in enumerate(order):
+            ingest.handle(spark.createDataFrame([files[i] for i in part], FEED_FILES_SCHEMA), number)
+        ends.append((sorted(map(tuple, ingest.statuses().collect())),
+                     [tuple(r) for r in ingest.warehouse.read("stock").collect()]))
+    assert ends[0] == ends[1]
+    assert {r[2] for r in ends[0][0]} == {"loaded", "unchanged", "rejected"}
+
+
+def test_a_batch_writes_few_files_for_many_load_dates(spark, tmp_path):
+    rows = [(i, D(2021, 3, 1), 1, D(2021, 1, 1) + dt.timedelta(days=i % 90)) for i in range(2000)]
+    handler = WeeklyTotals(spark, str(tmp_path))
+    handler.handle(spark.createDataFrame(rows, BOOKINGS).repartition(16), 0)
+    assert len(list((tmp_path / "rows").rglob("*.parquet"))) <= 6
+    assert [tuple(r) for r in handler.totals().collect()] == [(D(2021, 3, 1), 2000, 2000)]
+
+
 def test_arrival_final_tables_equal_typed_loads(spark, tmp_path):
     folder = tables("sf0.01")
     work = str(tmp_path / "work")
