@@ -15,8 +15,9 @@ reaches a threshold. The join never compares all pairs:
 
 A prefix n-gram shared by very many classes would make a number of pairs that
 grows with the square. So each class is first compared with two members of each
-such group, those with the least and the greatest hash, and afterwards only pairs
-that are not connected yet are. No candidate is dropped.
+such group, those with the least and the greatest hash. Where that leaves a group in
+several components, its classes are compared with HUBS more, drawn at random, and
+afterwards only pairs that are still not connected are. No candidate is dropped.
 """
 
 from __future__ import annotations
@@ -27,13 +28,16 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dosemart.llm.components import components
 from dosemart.llm.tables import join_checked, stored
 from dosemart.llm.textblocks import U64, blocks, mix, shingles, words
+from dosemart.operators import components
 
 #: N-grams whose frequency the rare-first order knows; the others count as
 #: equally rare. It changes only how many candidates there are, not the result.
 FREQUENT = 500_000
+#: Members of a group in several components with which all its others are compared, before those
+#: that are still apart are compared with each other.
+HUBS = 6
 #: 64-bit words of the coarse parity sketch.
 _PARITY = 8
 
@@ -160,13 +164,16 @@ def _folded(fine: np.ndarray, size: int) -> np.ndarray:
 def _near(a: str, b: str, share: tuple[int, int]) -> Column:
     """Whether the classes may link, by sizes, positions and parities.
 
+    Two classes need to meet only in the first n-gram that they share. There, what is left of
+    both has to hold all that they share; at most later ones it is too little.
+
     ``intersection / union >= num / den`` is the same as
     ``differences * (den + num) <= sizes * (den - num)``.
     """
     num, den = share
     x, y = (lambda c: F.col(f"{a}.{c}")), (lambda c: F.col(f"{b}.{c}"))
     sizes = x("n") + y("n")
-    most = F.least(x("pos"), y("pos")) + F.least(x("n") - x("pos"), y("n") - y("pos"))
+    most = F.least(x("n") - x("pos"), y("n") - y("pos"))
     odd = sum((F.bit_count(x(f"p{k}").bitwiseXOR(y(f"p{k}"))) for k in range(_PARITY)), F.lit(0))
     fits = lambda differences: differences * (den + num) <= sizes * (den - num)
     return (fits(F.abs(x("n") - y("n"))) & fits(sizes - 2 * most) & fits(odd))
@@ -203,8 +210,22 @@ def _link(docs: DataFrame, sets: DataFrame, width: int, share: tuple[int, int])
                           F.col("x.sid") != F.col("y.sid")), "tested")
     links = _verified(docs, heads, tested, width, share)
     # Groups of up to three members are compared in full by now.
-    rooted = (meets.filter("members > 3").join(components(links).toDF("sid", "root"), "sid", "left")
-              .withColumn("root", F.coalesce("root", "sid")))
+    crowded = meets.filter("members > 3")
+
+    def apart() -> DataFrame:
+        """The members of groups that lie in several components, with those and the group's hubs."""
+        rooted = (crowded.join(components(links).toDF("sid", "root"), "sid", "left")
+                  .withColumn("root", F.coalesce("root", "sid")))
+        drawn = [F.min_by("sid", F.xxhash64("sid", F.lit(k))) for k in range(HUBS)]
+        parts = (rooted.groupBy("gram").agg(F.min("root").alias("one"), F.max("root").alias("other"),
+                                            F.array(*drawn).alias("hubs")).filter("one <> other"))
+        return stored(rooted.join(parts.select("gram", "hubs"), "gram"), "apart")
+
+    rooted = apart()
+    hubs = rooted.filter(F.array_contains("hubs", F.col("sid")))
+    more = stored(pairs(rooted, hubs, F.col("x.root") != F.col("y.root")).join(tested, ["a", "b"], "left_anti"), "more")
+    links = links.union(_verified(docs, heads, more, width, share))
+    rooted, tested = apart(), tested.union(more)
     rest = pairs(rooted, rooted, F.col("x.root") < F.col("y.root")).join(tested, ["a", "b"], "left_anti")
     return links.union(_verified(docs, heads, rest, width, share))
 

@@ -227,6 +227,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, end: i
     ``position``: a column of numbers from 0 to 1 that say when a row's turn comes. Then
     rows are packed within ranges of positions, and sequence ids rise from range to range.
     """
+    kind = _id_type(tokenizer)
+
     def encode(batches):
         encoder = _encoder(tokenizer)
         for batch in blocks(batches, "text"):
@@ -234,18 +236,18 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, end: i
             own, first = encoder.encode(column)
             special = pc.match_substring(column, "<|").fill_null(False).to_numpy(zero_copy_only=False)
             ids = [np.append(encoder._ids(column[i].as_py()) if special[i] else own[first[i]:first[i + 1]], end)
-                   .astype("<u4").tobytes() for i in range(batch.num_rows)]
+                   .astype(kind).tobytes() for i in range(batch.num_rows)]
             yield pa.record_batch([batch.column("doc_id"), batch.column("position"), pa.array(ids, pa.binary())],
                                   ["doc_id", "position", "ids"])
 
     def pieces(batches):
         sequence = 0
-        for ids, documents in _shards(batches):
+        for ids, documents in _shards(batches, kind):
             rows = []
             for parts in pack(documents, window):
                 offset = 0
                 for i, start, length in parts:
-                    rows.append((ids[i], start, length, documents[i][start:start + length].tobytes(), len(documents[i]),
+                    rows.append((ids[i], start, length, documents[i][start:start + length].astype("<u4").tobytes(), len(documents[i]),
                                  sequence, offset))
                     offset += length
                 sequence += 1
@@ -257,13 +259,20 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, end: i
     when = F.col(position).cast("double") if position else F.lit(0.0)
     tokens = stored(docs.select(F.col("doc_id").cast("long"), "text", when.alias("position")).mapInArrow(
         encode, "doc_id long, position double, ids binary"), "tokens")
-    packed = _like_with_like(tokens).mapInArrow(
+    packed = _like_with_like(tokens, kind).mapInArrow(
         pieces, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
     task = F.shiftleft(F.spark_partition_id().cast("long"), 40)
     return packed.withColumn("sequence_id", task + F.col("sequence_id"))
 
 
-def _shards(batches) -> Iterator[tuple[list[int], list[np.ndarray]]]:
+def _id_type(tokenizer: str) -> str:
+    """How ids are stored: two bytes each if the vocabulary allows it."""
+    from tokenizers import Tokenizer
+
+    return "<u2" if Tokenizer.from_file(tokenizer).get_vocab_size() <= 1 << 16 else "<u4"
+
+
+def _shards(batches, kind: str) -> Iterator[tuple[list[int], list[np.ndarray]]]:
     """Ids and tokens of runs of documents, each within one range of positions."""
     ids, documents, tokens, current = [], [], 0, None
     for batch in batches:
@@ -272,14 +281,14 @@ def _shards(batches) -> Iterator[tuple[list[int], list[np.ndarray]]]:
                 yield ids, documents
                 ids, documents, tokens = [], [], 0
             ids.append(doc.as_py())
-            documents.append(np.frombuffer(found.as_py(), "<u4"))
+            documents.append(np.frombuffer(found.as_py(), kind))
             tokens += len(documents[-1])
             current = part.as_py()
     if ids:
         yield ids, documents
 
 
-def _like_with_like(tokens: DataFrame) -> DataFrame:
+def _like_with_like(tokens: DataFrame, kind: str) -> DataFrame:
     """``doc_id, part, ids``, sorted so that documents with rare tokens in common lie together.
 
     Each of KEYS random rankings of the vocabulary puts rare tokens first more often, and
@@ -290,7 +299,7 @@ def _like_with_like(tokens: DataFrame) -> DataFrame:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for found in batch.column("ids"):
-                own = np.unique(np.frombuffer(found.as_py(), "<u4"))
+                own = np.unique(np.frombuffer(found.as_py(), kind))
                 if own[-1] >= len(total):
                     total = np.concatenate([total, np.zeros(int(own[-1]) + 1 - len(total), np.int64)])
                 total[own] += 1
@@ -312,7 +321,7 @@ def _like_with_like(tokens: DataFrame) -> DataFrame:
 
     def keyed(batches):
         for batch in batches:
-            found = [np.frombuffer(x.as_py(), "<u4") for x in batch.column("ids")]
+            found = [np.frombuffer(x.as_py(), kind) for x in batch.column("ids")]
             keys = np.array([ranks[:, x].min(axis=1) for x in found], np.int32).reshape(-1, KEYS)
             for k, name in enumerate(names):
                 batch = batch.append_column(name, pa.array(keys[:, k]))

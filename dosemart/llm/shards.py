@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dosemart.llm.tables import stored
+from dosemart.llm.tables import join_checked, stored
 from dosemart.operators import total_before
 
 #: A leaf's histogram has 2 to this power of buckets.
@@ -22,10 +22,13 @@ BUCKET_BITS = 10
 KEY_BITS = 62
 #: A median may be off by this share of its leaf's bytes, or by one document.
 TOLERANCE = 1e-4
+#: Equal texts stay together up to this share of a shard's bytes.
+WHOLE = 0.05
 
 #: SQL of the weight that shards balance, and of a text's checksum.
 SIZE = "bigint(coalesce(octet_length(text), 0) + 1)"
 TEXT_CRC = "crc32(coalesce(text, ''))"
+TEXT_KEY = "xxhash64(coalesce(text, ''))"
 #: SQL of the metadata dimensions, as integers of 24 bits; null is 0.
 DIMENSIONS = {
     "by_size": f"bigint(log2({SIZE}) * (1 << 18))",
@@ -47,10 +50,10 @@ class Leaf:
 
 
 def _key(dimension: str) -> Column:
-    """62 bits: the dimension, then the text, so that copies of a text lie together
-    and mostly share a shard, then the row, so that a mass of copies can be cut."""
-    tail = F.pmod(F.xxhash64("doc_id"), F.lit(4096))
-    return F.shiftleft(F.col(dimension).cast("long"), 38) + F.shiftleft(F.shiftright("text_crc32", 6), 12) + tail
+    """62 bits: the dimension, then the text, so that no cut parts its copies, then
+    the row where a cut may do so."""
+    return (F.shiftleft(F.col(dimension).cast("long"), 38) + F.shiftleft(F.shiftright("text_crc32", 6), 12)
+            + F.col("tail"))
 
 
 def assign_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
@@ -59,17 +62,36 @@ def assign_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
 
     size: the text's UTF-8 bytes plus 1, the weight that shards balance. shard: 0
     to ``shards`` - 1. slot: the row's place in its shard, from 0 without gaps.
-    Null texts weigh 1; repeated rows may lie in different shards only where a cut
-    runs through them. Other columns are ignored.
+    Rows with equal texts share a shard. Only where they weigh more than WHOLE of one may
+    a cut run through them, or shards would differ by as much. Null texts weigh 1 and count as empty ones. Other columns are ignored.
     """
     rows = stored(docs.select("doc_id", *_metadata()), "metadata")
+    rows = stored(_alike(rows, _copies(rows, shards)), "alike")
     placed = rows.select("doc_id", "size", "text_crc32", _tree(rows, shards).alias("shard"), F.lit(1).alias("one"))
     return total_before(placed, ["shard"], ["doc_id", "text_crc32", "size"], "one", "slot").select(
         "doc_id", "size", "text_crc32", "shard", F.col("slot").cast("long").alias("slot"))
 
 
 def _metadata() -> list[Column]:
-    return [F.expr(sql).alias(name) for name, sql in ({"size": SIZE, "text_crc32": TEXT_CRC} | DIMENSIONS).items()]
+    return [F.expr(sql).alias(name) for name, sql in (
+        {"size": SIZE, "text_crc32": TEXT_CRC, "text_key": TEXT_KEY} | DIMENSIONS).items()]
+
+
+def _copies(rows: DataFrame, shards: int) -> DataFrame:
+    """For each text that several rows have: one source and language for all of them, and
+    whether a cut may part them."""
+    share = WHOLE * (rows.agg(F.sum("size")).first()[0] or 0) / shards
+    return stored(rows.groupBy("text_key").agg(
+        F.count("*").alias("rows"), (F.sum("size") > share).alias("split"), F.min("by_source").alias("one_source"),
+        F.min("by_lang").alias("one_lang")).filter("rows > 1").drop("rows"), "copies")
+
+
+def _alike(rows: DataFrame, copies: DataFrame) -> DataFrame:
+    """``rows`` with the same metadata for equal texts."""
+    return join_checked(rows, copies, "text_key", "left").withColumns({
+        "by_source": F.coalesce("one_source", "by_source"), "by_lang": F.coalesce("one_lang", "by_lang"),
+        "tail": F.when(F.col("split"), F.pmod(F.xxhash64("doc_id"), F.lit(4096))).otherwise(0),
+    }).drop("text_key", "one_source", "one_lang", "split")
 
 
 def _tree(rows: DataFrame, shards: int) -> Column:
@@ -137,5 +159,8 @@ def _medians(rows: DataFrame, leaves: list[Leaf]) -> list[int]:
 def write_shards(docs: DataFrame, path: str, shards: int = 8) -> None:
     """Write the rows of ``docs``, whole, as one folder of Parquet files for each shard."""
     rows = docs.select("doc_id", *_metadata(), F.struct(*docs.columns).alias("_row"))
-    tree = _tree(stored(rows.drop("_row"), "metadata"), shards)
-    rows.select(tree.alias("_shard"), "_row").select("_shard", "_row.*").write.partitionBy("_shard").parquet(path)
+    plain = stored(rows.drop("_row"), "metadata")
+    copies = _copies(plain, shards)
+    tree = _tree(stored(_alike(plain, copies), "alike"), shards)
+    (_alike(rows, copies).select(tree.alias("_shard"), "_row").select("_shard", "_row.*")
+     .write.partitionBy("_shard").parquet(path))

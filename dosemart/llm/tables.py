@@ -5,20 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dosemart.session import fresh_work_dir
+from dosemart.session import stored
+
+__all__ = ["BROADCAST_ROWS", "join_checked", "stored"]
 
 #: Rows of a key and a few numbers that a broadcast may hold: at most about 50 MB.
 BROADCAST_ROWS = 500_000
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once under ``spark.checkpoint.dir`` and read back: later
-    steps neither compute it twice nor depend on the executors that made it."""
-    path = fresh_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def join_checked(df: DataFrame, right: DataFrame, on: str, how: str) -> DataFrame:
     """Join ``df`` with ``right``, a table of short rows written before.
 

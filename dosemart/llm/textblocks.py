@@ -85,7 +85,8 @@ def _punctuation(data: np.ndarray) -> np.ndarray:
 def words(column: pa.Array, letters: bool = False, marks: bool = False, blank: np.ndarray = BLANK) -> Words:
     """Words are the longest runs without ``blank`` bytes or, with ``letters``, of letters and
     digits. With ``marks``, a full stop or comma after a last ASCII letter is no part of
-    its word but its ``mark``."""
+    its word but its ``mark``, and words with other characters than ASCII keep their capitals:
+    what a capital with a combining mark becomes depends on how it is made small."""
     data, offsets = raw(column)
     gap = _punctuation(data) if letters else blank[data]
     edge = np.ones(len(data) + 1, bool)  # a word can begin at i: i - 1 is a gap or another text
@@ -95,6 +96,12 @@ def words(column: pa.Array, letters: bool = False, marks: bool = False, blank: n
     end = np.flatnonzero(~gap & edge_after(gap, offsets)) + 1
     lower = LOWER[data]
     mark = None
+    if marks and (data >= 128).any():
+        other = np.maximum.reduceat(data, start) >= 128 if len(start) else np.zeros(0, bool)
+        step = np.zeros(len(data) + 1, np.int8)
+        step[start[other]] += 1
+        step[end[other]] -= 1
+        lower = np.where(np.cumsum(step[:-1], dtype=np.int8) > 0, data, lower)
     if marks and len(end):
         last, before = lower[end - 1], lower[np.maximum(end - 2, 0)]
         split = ((last == 46) | (last == 44)) & (end - start > 1) & (before >= 97) & (before <= 122)

@@ -84,7 +84,9 @@ def highest_products(rows: DataFrame, asked: Column, k: int = 20, scale: int = 6
     nor do those of an unusual length. Repeated rows count once. Other columns are ignored.
     Sums of products have to fit 64 bits.
     """
-    whole = F.transform("embedding", lambda x: F.floor(scale * x.cast("double")).cast("double"))
+    # Rounding would turn what is not finite into numbers; null excludes the vector.
+    whole = F.transform("embedding", lambda x: F.when(
+        F.abs(x.cast("double")) < float("inf"), F.floor(scale * x.cast("double")).cast("double")))
     good = usable(rows, whole).withColumn("vector", F.col("vector").cast("array<long>"))
     length = F.aggregate("vector", F.lit(0.0), lambda sum_, x: sum_ + x.cast("double") * x)
     longest = [r["vector"] for r in good.select("vector", length.alias("length")).distinct()
