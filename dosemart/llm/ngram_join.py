@@ -86,7 +86,7 @@ def _frequent(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent n-grams and their counts, sorted by n-gram: at most
     FREQUENT rows of 16 bytes. Counts miss n-grams seen once in a stretch of text."""
     def count(batches):
-        for batch in blocks(batches, "text", 16 << 20):
+        for batch in blocks(batches, "text", 8 << 20):
             value, number = np.unique(
                 np.concatenate([shingles(words(b.column("text")), width)[0]
                                 for b in blocks([batch], "text")]), return_counts=True)

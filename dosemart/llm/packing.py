@@ -37,7 +37,7 @@ QUERY_TERMS = 12
 #: BM25's saturation of repeated terms, and how much the length of a document counts.
 K1, B = 1.2, 0.75
 #: Words whose ids a Python worker remembers, at about 25 bytes each.
-REMEMBERED = 3_000_000
+REMEMBERED = 1_000_000
 
 
 #: Letters with ASCII marks behind them, which the tokenizer parts. Apostrophes can begin a suffix.

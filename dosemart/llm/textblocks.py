@@ -155,7 +155,7 @@ def shingles(w: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return out, first
 
 
-def blocks(batches, column: str, most: int = 4 << 20):
+def blocks(batches, column: str, most: int = 2 << 20):
     """The record batches cut so that the texts of each hold at most ``most``
     bytes (or are a single text), which bounds the arrays built from them."""
     for batch in batches:
