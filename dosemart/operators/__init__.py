@@ -10,9 +10,10 @@ from dosemart.operators.relational import (distinct_bookings, distinct_rows,
                                            sort_by_hidden_key,
                                            sort_desc_nulls_first,
                                            stamp_execution_date)
+from dosemart.operators.similar import similar_texts
 
 __all__ = ["add_row_id", "components", "distinct_bookings", "distinct_rows", "drop_index_column",
            "exclude_prefix", "has_unique_ids", "join_calendar", "key_equals_gid",
            "mark_unique_ids", "max_before",
-           "previous_value", "sort_by_hidden_key", "sort_desc_nulls_first",
+           "previous_value", "similar_texts", "sort_by_hidden_key", "sort_desc_nulls_first",
            "stamp_execution_date", "total_before"]

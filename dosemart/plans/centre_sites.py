@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dosemart.functions import as_decimal_text, int_or_null
 from dosemart.operators import components
 from dosemart.plans.centres import DEFAULT_OPEN_DAY, open_on
 from dosemart.plans.feeds import snapshot_rows
@@ -75,6 +76,37 @@ def nearest_open_centre(communes: DataFrame, centres: DataFrame, day: str = DEFA
             .select("id", "code_commune_insee", "code_postal", F.col("gid").cast("long").alias("gid"), "distance_km"))
 
 
+def dose_access_by_commune(communes: DataFrame, centres: DataFrame, allocations: DataFrame,
+                           radius_km: float = 30.0) -> DataFrame:
+    """``id, code_commune_insee, centres, doses``: what each commune with coordinates can count on nearby.
+
+    centres are those at most ``radius_km`` away. Each shares its allocated doses equally among all
+    communes that near, and doses adds up a commune's shares. The doses of all communes together are
+    thus those of all centres that reach one. A centre lies where its newest record with
+    coordinates, by id, puts it. Communes at one place count as one in the search, and so do centres.
+    """
+    known = lambda c: F.col(c).isNotNull() & ~F.isnan(c)
+    asked = stored(communes.select("id", "code_commune_insee", "latitude", "longitude")
+                   .where(known("latitude") & known("longitude")).repartition("id").distinct(), "asked")
+    given = allocations.groupBy("id_centre").agg(F.sum(int_or_null(F.col("doses_allouees"))).alias("doses"))
+    located = (centres.select("id", "gid", F.col("lat_coor1").cast("double").alias("lat"), F.col("long_coor1").cast("double").alias("lon"))
+               .where(F.col("gid").isNotNull() & known("lat") & known("lon"))
+               .groupBy("gid").agg(F.max_by(F.struct("lat", "lon"), "id").alias("at")))
+    sites = (located.join(given, as_decimal_text(F.col("gid")) == F.col("id_centre"), "left")
+             .groupBy("at.lat", "at.lon").agg(F.count("*").alias("centres"), F.coalesce(F.sum("doses"), F.lit(0)).alias("doses")))
+    places = asked.groupBy("latitude", "longitude").agg(F.count("*").alias("communes"))
+    near = (places.withColumn("cell", F.explode(_cells(F.col("latitude"), F.col("longitude"), radius_km, 1)))
+            .join(sites.withColumn("cell", _cells(F.col("lat"), F.col("lon"), radius_km)[0]), "cell")
+            .where(distance_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon")) <= radius_km))
+    near = stored(near.drop("cell"), "near")
+    sharing = near.groupBy("lat", "lon").agg(F.sum("communes").alias("sharing"))
+    shares = (near.join(sharing, ["lat", "lon"]).groupBy("latitude", "longitude")
+              .agg(F.sum("centres").alias("centres"), F.sum(F.col("doses") / F.col("sharing")).alias("doses")))
+    return (asked.join(shares, ["latitude", "longitude"], "left")
+            .select("id", "code_commune_insee", F.coalesce("centres", F.lit(0)).alias("centres"),
+                    F.coalesce("doses", F.lit(0.0)).alias("doses")))
+
+
 def name_key(name: Column) -> Column:
     """A centre's name for comparison: lower case, single spaces, none around it."""
     return F.regexp_replace(F.trim(F.lower(name)), " +", " ")
@@ -133,6 +165,10 @@ def run_nearest_open_centre(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest_open_centre(read_table(spark, tables_dir, "communes"), read_table(spark, tables_dir, "centres"))
 
 
+def run_dose_access_by_commune(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dose_access_by_commune(*(read_table(spark, tables_dir, name) for name in ("communes", "centres", "allocations")))
+
+
 def run_merge_centre_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_centre_records(read_table(spark, tables_dir, "centres"))
 

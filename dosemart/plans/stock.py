@@ -50,6 +50,14 @@ def stock_vs_allocations_by_department_week(stock: DataFrame,
             .select("code_departement", "week", "stock_doses", "allocated"))
 
 
+def _reports(stock: DataFrame, *values: str) -> DataFrame:
+    """``finess, vaccine, date, r``: the last report, by id, of a pharmacy's stock of a vaccine on a day."""
+    return (stock.withColumn("vaccine", vaccine_key(F.col("type_de_vaccin")))
+            .dropna(subset=["finess", "vaccine", "date", "nb_doses"])
+            .groupBy("finess", "vaccine", "date")
+            .agg(F.max_by(F.struct(*values), F.struct("id")).alias("r")))
+
+
 def vaccine_use_by_department_month(stock: DataFrame) -> DataFrame:
     """Doses used and received per department, vaccine and month.
 
@@ -57,11 +65,7 @@ def vaccine_use_by_department_month(stock: DataFrame) -> DataFrame:
     fall was used, a rise received. Of several reports for a day the one with the
     greatest id counts. The window runs over one row per pharmacy, vaccine and day.
     """
-    needed = ["finess", "vaccine", "date", "nb_doses"]
-    reports = (stock.withColumn("vaccine", vaccine_key(F.col("type_de_vaccin")))
-               .dropna(subset=needed)
-               .groupBy("finess", "vaccine", "date")
-               .agg(F.max_by(F.struct("nb_doses", "code_departement"), F.struct("id")).alias("r")))
+    reports = _reports(stock, "nb_doses", "code_departement")
     series = Window.partitionBy("finess", "vaccine").orderBy("date")
     change = F.col("r.nb_doses").cast("bigint") - F.lag("r.nb_doses").over(series)
     return (reports.select(F.col("r.code_departement").alias("code_departement"), "vaccine",
@@ -72,6 +76,34 @@ def vaccine_use_by_department_month(stock: DataFrame) -> DataFrame:
                  F.sum(F.greatest(F.col("change"), F.lit(0))).alias("received")))
 
 
+def doses_on_hand_by_department(stock: DataFrame) -> DataFrame:
+    """``code_departement, vaccine, date, doses, pharmacies``: what a department's pharmacies hold on each
+    day that one of them reports.
+
+    A pharmacy holds what it last reported until it reports again. So each report changes its
+    department's total by the difference from the one before, and the totals are running sums of these
+    changes: no pharmacy has to be carried through the days between. A pharmacy belongs
+    to the department of its newest row that names one, by id.
+    """
+    series = Window.partitionBy("finess", "vaccine").orderBy("date")
+    before = F.lag("r.nb_doses").over(series)
+    changes = _reports(stock, "nb_doses").select(
+        "finess", "vaccine", "date", (F.col("r.nb_doses").cast("bigint") - F.coalesce(before, F.lit(0))).alias("change"),
+        before.isNull().cast("bigint").alias("new"))
+    home = (stock.where(F.col("code_departement").isNotNull()).groupBy("finess")
+            .agg(F.max_by("code_departement", "id").alias("code_departement")))
+    days = (changes.join(home, "finess", "left").groupBy("code_departement", "vaccine", "date")
+            .agg(F.sum("change").alias("change"), F.sum("new").alias("new")))
+    # One row for each day by now.
+    so_far = Window.partitionBy("code_departement", "vaccine").orderBy("date")
+    return days.select("code_departement", "vaccine", "date", F.sum("change").over(so_far).alias("doses"),
+                       F.sum("new").over(so_far).alias("pharmacies"))
+
+
+def run_doses_on_hand_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return doses_on_hand_by_department(read_table(spark, tables_dir, "stock"))
+
+
 def run_vaccine_use_by_department_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vaccine_use_by_department_month(read_table(spark, tables_dir, "stock"))
 
@@ -111,6 +143,27 @@ SELECT code_departement, vaccine, month,
 FROM changes WHERE change IS NOT NULL GROUP BY ALL
 """
 
+DOSES_ON_HAND_BY_DEPARTMENT_SQL = f"""
+WITH reports AS (
+  SELECT finess, {_VACCINE} AS vaccine, date, nb_doses FROM stock
+  WHERE finess IS NOT NULL AND type_de_vaccin IS NOT NULL AND date IS NOT NULL
+    AND nb_doses IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY finess, {_VACCINE}, date ORDER BY id DESC) = 1),
+home AS (
+  SELECT finess, arg_max(code_departement, id) AS code_departement
+  FROM stock WHERE code_departement IS NOT NULL GROUP BY finess),
+held AS (
+  SELECT r.*, h.code_departement,
+         lead(date) OVER (PARTITION BY r.finess, vaccine ORDER BY date) AS until
+  FROM reports r LEFT JOIN home h ON h.finess = r.finess),
+days AS (SELECT DISTINCT code_departement, vaccine, date FROM held)
+SELECT d.code_departement, d.vaccine, d.date, CAST(sum(h.nb_doses) AS BIGINT) AS doses,
+       count(*) AS pharmacies
+FROM days d JOIN held h ON h.code_departement IS NOT DISTINCT FROM d.code_departement
+  AND h.vaccine = d.vaccine AND h.date <= d.date AND (h.until IS NULL OR h.until > d.date)
+GROUP BY ALL
+"""
+
 STOCK_BY_DEPARTMENT_VACCINE_WEEK_SQL = f"""
 SELECT code_departement, {_VACCINE} AS vaccine, {_MONDAY} AS week,
        CAST(sum(nb_doses) AS BIGINT) AS doses, CAST(sum(nb_ucd) AS BIGINT) AS vials,

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,6 +84,48 @@ def test_nearest_centre_of_the_tables(spark, folder):
         assert got[c["id"]]["distance_km"] == pytest.approx(least, abs=1e-6)
 
 
+def _shares(communes, centres, allocations, radius):
+    """communes: (id, lat, lon); centres: (id, gid, lat, lon); allocations: (id_centre, doses)."""
+    there = {i: (lat, lon) for i, lat, lon in communes if None not in (lat, lon) and not math.isnan(lat + lon)}
+    sites = {gid: (lat, lon) for _, gid, lat, lon in sorted(centres, key=lambda c: c[0]) if None not in (gid, lat, lon)}
+    count, doses = dict.fromkeys(there, 0), dict.fromkeys(there, 0.0)
+    for gid, site in sites.items():
+        near = [i for i, place in there.items() if _km(place, site) <= radius]
+        given = sum(int(d) for c, d in allocations if c == str(gid) and d and re.fullmatch(r"\s*[+-]?[0-9]+\s*", d))
+        for i in near:
+            count[i] += 1
+            doses[i] += given / len(near)
+    return {i: (count[i], pytest.approx(doses[i])) for i in there}
+
+
+def test_doses_are_shared_among_the_communes_around(spark):
+    some = random.Random(5)
+    communes = [(i, some.gauss(48, 0.4), some.gauss(2, 0.4)) for i in range(80)]
+    communes += [(90, 48.0, 2.0), (91, 48.0, 2.0), (92, None, 2.0), (93, 0.0, 179.95), (94, 60.0, 60.0), (95, float("nan"), 1.0)]
+    centres = [(i, i // 2, some.gauss(48, 0.4), some.gauss(2, 0.4)) for i in range(80)]
+    centres += [(90, 70, 0.0, -179.95), (91, 70, None, 1.0), (92, None, 48.0, 2.0), (93, 71, 48.0, 2.0), (94, 72, 48.0, 2.0)]
+    given = [(str(i % 75), some.choice(["12", " +7 ", "x", None, "1.5", "600"])) for i in range(400)] + [("070", "9")]
+    frames = (spark.createDataFrame([(i, "c", lat, lon) for i, lat, lon in communes] * 2,
+                                    "id long, code_commune_insee string, latitude double, longitude double"),
+              spark.createDataFrame(centres, "id long, gid long, lat_coor1 double, long_coor1 double"),
+              spark.createDataFrame(given, "id_centre string, doses_allouees string"))
+    got = {r["id"]: (r["centres"], r["doses"]) for r in centre_sites.dose_access_by_commune(*frames).collect()}
+    assert got == _shares(communes, centres, given, 30)
+    assert got[93][0] == 1 and got[94] == (0, 0.0)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_shared_doses_of_the_tables(spark, folder):
+    def rows(name, *columns):
+        return [tuple(float(v) if isinstance(v, decimal.Decimal) else v for v in r)
+                for r in spark.read.parquet(f"{tables(folder)}/{name}.parquet").select(*columns).distinct().collect()]
+
+    given = [r[1:] for r in rows("allocations", "id", "id_centre", "doses_allouees")]
+    want = _shares(rows("communes", "id", "latitude", "longitude"), rows("centres", "id", "gid", "lat_coor1", "long_coor1"), given, 30)
+    got = {r["id"]: (r["centres"], r["doses"]) for r in centre_sites.run_dose_access_by_commune(spark, tables(folder)).collect()}
+    assert got == want
+
+
 def _merged(rows):
     """Union-find over (id, gid, nom, com_cp)."""
     root = {r[0]: r[0] for r in rows}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from dosemart.plans import (allocations, bookings, calendar, centres, coverage,
-                            datamart, exports, planning, stock)
+                            datamart, exports, planning, reconcile, stock)
 from dosemart.streaming import weekly_bookings
 from tests.conftest import tables
 from tests.oracle import assert_matches_sql
@@ -35,7 +35,8 @@ CASES = [
     (coverage, "coverage_rates_typed"), (coverage, "coverage_latest_by_department_age"),
     (coverage, "coverage_weekly_first_doses_by_region"),
     (coverage, "coverage_vs_bookings_by_department_week"),
-    (stock, "vaccine_use_by_department_month"),
+    (stock, "vaccine_use_by_department_month"), (stock, "doses_on_hand_by_department"),
+    (reconcile, "reconcile_facts_with_bookings"),
     (planning, "bookings_vs_vial_capacity"), (planning, "plan_dose_transfers"),
     (exports, "csv_round_trip"),
 ]
