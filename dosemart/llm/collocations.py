@@ -7,7 +7,8 @@ are too rare go before the next length is built, as no frequent phrase contains
 
 The relation is stored in blocks: a row holds the occurrences of a few MB of texts as a
 sorted array, so that joining it with itself shifted by one position moves no rows
-between tasks. Only counts are shuffled.
+between tasks. Only counts are shuffled, and in full only those of phrases that a first,
+rougher count did not find rare.
 """
 
 from __future__ import annotations
@@ -56,7 +57,9 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, most: int =
                        "words")]
     for length in range(2, longest + 1):
         keys = [f"w{k}" for k in range(length)]
-        groups = _extended(relation, keys, _filter(frequent[-1], length - 1)).groupBy(*keys).agg(F.sum("f").alias("f"))
+        slots = _filter(_marks(frequent[-1], length - 1))
+        likely = _likely(relation, length, slots, least)
+        groups = _extended(relation, keys, slots, likely).groupBy(*keys).agg(F.sum("f").alias("f"))
         frequent.append(stored(groups.filter(F.col("f") >= least).select(
             F.array(*keys).alias("words"), "f", F.lit(None).cast("string").alias("lang")), "phrases"))
     scored = _without_parts(_scored(frequent), frequent, contained)
@@ -102,49 +105,94 @@ def _texts(found, which: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(which), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
 
 
-def _filter(frequent: DataFrame, length: int) -> np.ndarray:
-    """One bit for each slot that a frequent phrase falls into: at most FILTER_BITS."""
-    mark = F.col("words")[0]
-    for k in range(1, length):
-        mark = F.shiftleft(mark, 1).bitwiseXOR(F.col("words")[k])
-    bit = mark.bitwiseAND(FILTER_BITS - 1)
-    rows = (frequent.select(F.shiftright(bit, 5).cast("int").alias("slot"),
-                            F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(31).cast("int"))
-                            .alias("bits"))
+def _filter(marks: DataFrame) -> np.ndarray:
+    """One bit for each slot that a phrase of ``marks`` (mark) falls into: at most FILTER_BITS."""
+    bit = F.col("mark").bitwiseAND(FILTER_BITS - 1)
+    rows = (marks.select(F.shiftright(bit, 5).cast("int").alias("slot"),
+                         F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(31).cast("int"))
+                         .alias("bits"))
             .groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow())
     slots = np.zeros(FILTER_BITS >> 5, np.uint32)
     slots[rows.column("slot").to_numpy()] = rows.column("bits").to_numpy().astype(np.uint32)
     return slots
 
 
-def _extended(relation: DataFrame, keys: list[str], slots: np.ndarray) -> DataFrame:
-    """``*keys, f``: phrases of as many words as ``keys``, with their counts in each block. Both
+def _passes(slots: np.ndarray, mark: np.ndarray) -> np.ndarray:
+    bit = mark & U64(FILTER_BITS - 1)
+    return (slots[bit >> U64(5)] >> (bit & U64(31)).astype(np.uint32)) & 1 == 1
+
+
+def _marks(frequent: DataFrame, length: int) -> DataFrame:
+    """``mark`` of each phrase: one number made of the hashes of its words."""
+    mark = F.col("words")[0]
+    for k in range(1, length):
+        mark = F.shiftleft(mark, 1).bitwiseXOR(F.col("words")[k])
+    return frequent.select(mark.alias("mark"))
+
+
+def _joined(batches, length: int, slots: np.ndarray):
+    """``ids, at, begins, mark`` for each block: where phrases of ``length`` words begin, and their marks. Both
     the phrase without its last word and that without its first pass the filter ``slots``."""
-    known = relation.sparkSession.sparkContext.broadcast(slots)
+    for batch in batches:
+        for ids, at in zip(batch.column("ids"), batch.column("at")):
+            ids, at = ids.values.to_numpy().view(U64), at.values.to_numpy()
+            size = max(0, len(at) - length + 2)
+            mark, inside = np.zeros(size, U64), np.ones(size, bool)
+            for k in range(length - 1):
+                word = at[k:k + size]
+                inside &= word >= 0
+                mark = (mark << U64(1)) ^ ids[word]
+            inside &= _passes(slots, mark)
+            begins = np.flatnonzero(inside[:-1] & inside[1:])
+            yield ids, at, begins, (mark[begins] << U64(1)) ^ ids[at[begins + length - 1]]
+
+
+def _likely(relation: DataFrame, length: int, slots: np.ndarray, least: int) -> np.ndarray:
+    """A filter that passes every phrase of ``length`` words that occurs ``least`` times, and few others.
+
+    Most phrases are rare, so their full counts would be most of what is shuffled. Only 32 bits
+    of each mark are, packed by the part of the marks that they belong to and repeated as
+    often as the phrase occurs in the block, ``least`` times at most.
+    """
+    spark = relation.sparkSession
+    known = spark.sparkContext.broadcast(slots)
+    parts = 16 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def pack(batches):
+        for _, _, _, mark in _joined(batches, length, known.value):
+            mark, number = np.unique(mark, return_counts=True)
+            part = ((mark >> U64(32)) % U64(parts)).astype(np.int32)
+            order = np.argsort(part, kind="stable")
+            repeated = np.repeat(order, np.minimum(number[order], least))
+            which, first = np.unique(part[repeated], return_index=True)
+            low = mark[repeated].astype(np.uint32).view(np.int32)
+            offsets = pa.array(np.append(first, len(low)).astype(np.int32))
+            yield pa.record_batch([pa.array(which), pa.ListArray.from_arrays(offsets, pa.array(low))], ["part", "marks"])
+
+    packed = relation.select("ids", "at").mapInArrow(pack, "part int, marks array<int>")
+    # All marks of a part are in one task by now, so that counting them moves nothing.
+    often = (packed.repartition("part").select("part", F.explode("marks").alias("mark"))
+             .groupBy("part", "mark").agg(F.count("*").alias("n")).filter(F.col("n") >= least))
+    return _filter(often.select(F.col("mark").cast("long").alias("mark")))
+
+
+def _extended(relation: DataFrame, keys: list[str], slots: np.ndarray, likely: np.ndarray) -> DataFrame:
+    """``*keys, f``: phrases of as many words as ``keys`` that pass the filter ``likely``, with their
+    counts in each block."""
+    known = relation.sparkSession.sparkContext.broadcast((slots, likely))
     length = len(keys)
 
     def join(batches):
-        for batch in batches:
-            for ids, at in zip(batch.column("ids"), batch.column("at")):
-                ids, at = ids.values.to_numpy().view(U64), at.values.to_numpy()
-                # Where a frequent phrase of length - 1 begins; its marks grow word by word.
-                size = max(0, len(at) - length + 2)
-                mark, inside = np.zeros(size, U64), np.ones(size, bool)
-                for k in range(length - 1):
-                    word = at[k:k + size]
-                    inside &= word >= 0
-                    mark = (mark << U64(1)) ^ ids[word]
-                bit = mark & U64(FILTER_BITS - 1)
-                inside &= (known.value[bit >> U64(5)] >> (bit & U64(31)).astype(np.uint32)) & 1 == 1
-                begins = np.flatnonzero(inside[:-1] & inside[1:])
-                # Equal phrases have equal tuples of places in ``ids``.
-                tuples = at[begins].astype(np.int64)
-                for k in range(1, length):
-                    tuples = np.unique(tuples, return_inverse=True)[1] if k > 1 else tuples
-                    tuples = tuples * len(ids) + at[begins + k]
-                _, one, number = np.unique(tuples, return_index=True, return_counts=True)
-                columns = [pa.array(ids[at[begins[one] + k]].view(np.int64)) for k in range(length)]
-                yield pa.record_batch([*columns, pa.array(number.astype(np.int64))], [*keys, "f"])
+        for ids, at, begins, mark in _joined(batches, length, known.value[0]):
+            begins = begins[_passes(known.value[1], mark)]
+            # Equal phrases have equal tuples of places in ``ids``.
+            tuples = at[begins].astype(np.int64)
+            for k in range(1, length):
+                tuples = np.unique(tuples, return_inverse=True)[1] if k > 1 else tuples
+                tuples = tuples * len(ids) + at[begins + k]
+            _, one, number = np.unique(tuples, return_index=True, return_counts=True)
+            columns = [pa.array(ids[at[begins[one] + k]].view(np.int64)) for k in range(length)]
+            yield pa.record_batch([*columns, pa.array(number.astype(np.int64))], [*keys, "f"])
 
     return relation.select("ids", "at").mapInArrow(join, ", ".join(f"{k} long" for k in [*keys, "f"]))
 
