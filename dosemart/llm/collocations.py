@@ -27,6 +27,9 @@ from dosemart.llm.textblocks import BLANK, U64, blocks, mix, words
 #: Bits of the filter that says which phrases are frequent. It may let rare ones pass,
 #: which are then counted in vain: beyond some ten million frequent phrases it prunes less.
 FILTER_BITS = 1 << 26
+#: Parts that the rough counts are made in, each by one task. A block has a row for each, so
+#: that the rows grow with the texts and still hold many counts.
+PARTS = 4096
 #: Bytes of text in a block.
 _BLOCK = 4 << 20
 
@@ -154,14 +157,12 @@ def _likely(relation: DataFrame, length: int, slots: np.ndarray, least: int) ->
     of each mark are, packed by the part of the marks that they belong to and repeated as
     often as the phrase occurs in the block, ``least`` times at most.
     """
-    spark = relation.sparkSession
-    known = spark.sparkContext.broadcast(slots)
-    parts = 16 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    known = relation.sparkSession.sparkContext.broadcast(slots)
 
     def pack(batches):
         for _, _, _, mark in _joined(batches, length, known.value):
             mark, number = np.unique(mark, return_counts=True)
-            part = ((mark >> U64(32)) % U64(parts)).astype(np.int32)
+            part = ((mark >> U64(32)) % U64(PARTS)).astype(np.int32)
             order = np.argsort(part, kind="stable")
             repeated = np.repeat(order, np.minimum(number[order], least))
             which, first = np.unique(part[repeated], return_index=True)
