@@ -9,7 +9,9 @@ marks, or after words that report speech, a term is being talked about.
 
 from __future__ import annotations
 
+import bisect
 import math
+import re
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -17,11 +19,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from dosemart.llm.labels import SAMPLE, labelled
 from dosemart.llm.tables import stored
-from dosemart.llm.textblocks import U64, blocks, shingles, words
+from dosemart.llm.textblocks import U64, blocks, raw, shingles, words
 
 #: Terms of a lexicon at most, the best supported first.
 TERMS = 10_000
@@ -31,12 +33,18 @@ SHORTEST = 4
 EDIT_FROM = 5
 #: What is left of a find that is quoted, or reported without quotation marks.
 QUOTED, REPORTED = 0.15, 0.6
-#: Bytes and words on either side in which quotation marks and reporting words count.
-QUOTE_BYTES, REPORT_WORDS = 120, 6
-QUOTES = (("“", "”"), ("„", "“"), ("«", "»"), ("»", "«"), ('"', '"'))
+#: Bytes that a quotation has at most, and words before a find in which reporting words count.
+QUOTE_BYTES, REPORT_WORDS = 240, 6
+#: Which marks may end a quotation that a mark begins.
+QUOTES = {"“": "”", "„": "“”", "«": "»", "»": "«", '"': '"'}
 #: Words that report speech, in English, German, French and Spanish.
 REPORTING = frozenset("""said says called calls wrote quote quoted term word slur sagte nannte schrieb zitat wort
     begriff dit disait appelait citation mot terme dijo llamaba cita palabra término""".split())
+#: Bytes before a find that its reporting words are looked for in.
+_REPORT_BYTES = 120
+_QUOTATION = re.compile(b"|".join(
+    left.encode() + b".{0,%d}?(?:%s)" % (QUOTE_BYTES, b"|".join(mark.encode() for mark in right))
+    for left, right in QUOTES.items()))
 END = "\0"
 _ODD = (1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
@@ -130,21 +138,26 @@ class Lexicon:
         return max(self.misspelled.get(term, self.terms[term]) for term in edited), 1
 
 
-def context(before: str, after: str) -> float:
-    """What a find counts between the texts before and after it: less if it is quoted or reported."""
-    for left, right in QUOTES:
-        opened = before.count('"') % 2 == 1 if left == right else before.rfind(left) > before.rfind(right)
-        if opened and right in after:
-            return QUOTED
-    near = [w.strip(".,;:!?()'") for w in before.split()[-REPORT_WORDS:]]
-    return REPORTED if REPORTING.intersection(near) else 1.0
+def quotations(text: bytes) -> tuple[list[int], list[int]]:
+    """Where the quotations in a text begin and end, in bytes.
+
+    Marks are paired from the start of the text, so that words between two quotations
+    are in neither. A mark that nothing ends in its line or within QUOTE_BYTES is none.
+    """
+    spans = [found.span() for found in _QUOTATION.finditer(text)]
+    return [start for start, _ in spans], [end for _, end in spans]
+
+
+def reported(before: str) -> bool:
+    """Whether the last words before a find report speech."""
+    return not REPORTING.isdisjoint(w.strip(".,;:!?()'") for w in before.split()[-REPORT_WORDS:])
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE) -> Lexicon:
     """Learn from at most ``rows`` labelled documents (see ``labelled``; label 1: toxic).
 
     Near copies count once: of texts that share one of three least shingles, one is
-    kept. A term must be so tied to toxic texts that chance would give less than one
+    kept: that with the smallest doc_id. A term must be so tied to toxic texts that chance would give less than one
     such term among all candidates (by Chernoff's bound), and mostly stand in them.
     What misspelled finds count is learned from the words that lie near a term.
     """
@@ -160,13 +173,16 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE) -> Lex
                 _, at = np.unique(w.hash[w.first[i]:w.first[i + 1]], return_index=True)
                 rows.append((*least, [w.text(w.first[i] + k) for k in at]))
             yield pa.record_batch([*(pa.array([r[k] for r in rows], pa.int64()) for k in range(3)),
-                                   pa.array([r[3] for r in rows], pa.list_(pa.string())), batch.column("label")],
-                                  ["m0", "m1", "m2", "words", "label"])
+                                   pa.array([r[3] for r in rows], pa.list_(pa.string())), batch.column("label"),
+                                   batch.column("doc_id")], ["m0", "m1", "m2", "words", "label", "doc_id"])
 
-    sample = labelled(docs, labels, rows).mapInArrow(
-        texts, "m0 long, m1 long, m2 long, words array<string>, label int")
+    picked = labelled(docs, labels, rows)
+    sample = picked.mapInArrow(texts, StructType([
+        *(StructField(f"m{k}", LongType()) for k in range(3)), StructField("words", ArrayType(StringType())),
+        StructField("label", IntegerType()), picked.schema["doc_id"]]))
     for key in ("m0", "m1", "m2"):
-        sample = sample.dropDuplicates([key])
+        first = F.min(F.struct("doc_id", "label", "m0", "m1", "m2", "words"))
+        sample = sample.groupBy(F.col(key).alias("_key")).agg(first.alias("row")).select("row.*")
     sample = stored(sample.select("words", "label"), "labelled_words")
     toxic, total = sample.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
     if not 0 < toxic < total:
@@ -252,7 +268,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
         clean = np.zeros(0, U64)
         finds: dict[int, float] = {}
         for batch in blocks(batches, "text"):
-            w = words(pc.utf8_lower(batch.column("text").fill_null("")), letters=True)
+            column = pc.utf8_lower(batch.column("text").fill_null(""))
+            w, (_, offsets) = words(column, letters=True), raw(column)
             value, at = np.unique(w.hash, return_index=True)
             new = ~np.isin(value, clean, assume_unique=True)
             none = []
@@ -269,12 +286,18 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
             left = np.ones(batch.num_rows)
             found = np.flatnonzero(np.isin(w.hash, np.array(list(finds), U64)))
             texts = np.searchsorted(w.first, found, side="right") - 1
+            of, begins, ends = -1, [], []
             for k, i in zip(found.tolist(), texts.tolist()):
-                low, high = w.start[w.first[i]], w.end[w.first[i + 1] - 1]
-                # Quotation marks at the very edges of the text lie outside its words.
-                before = w.data[max(low - 3, w.start[k] - QUOTE_BYTES, 0):w.start[k]].tobytes().decode("utf-8", "ignore")
-                after = w.data[w.end[k]:min(high + 3, w.end[k] + QUOTE_BYTES)].tobytes().decode("utf-8", "ignore")
-                left[i] *= 1 - finds[int(w.hash[k])] * context(before, after)
+                if i != of:
+                    of, (begins, ends) = i, quotations(memoryview(w.data[offsets[i]:offsets[i + 1]]))
+                at = int(w.start[k] - offsets[i])
+                last = bisect.bisect(begins, at) - 1
+                if last >= 0 and at < ends[last]:
+                    weight = QUOTED
+                else:
+                    before = w.data[max(offsets[i], w.start[k] - _REPORT_BYTES):w.start[k]].tobytes()
+                    weight = REPORTED if reported(before.decode("utf-8", "ignore")) else 1.0
+                left[i] *= 1 - finds[int(w.hash[k])] * weight
             yield batch.append_column("score", pa.array(1 - left))
 
     return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField("score", DoubleType())]))
