@@ -2,8 +2,9 @@
 
 A page becomes one WARC record, or several segments if its payload is large: a
 table of rows with a record identifier and a chunk number, each carrying the
-digest of the payload up to its end. Neither side ever builds a whole large
-record, and a reader notices a lost or damaged chunk at once. Pages with equal
+digest of the payload up to its end. The writer cuts a page's text where Spark
+holds it, and from then on neither side builds a whole large record. A reader
+notices a lost or damaged chunk at once. Pages with equal
 payloads store it once; the others are revisit records.
 
 Files are written and read with Spark's text source, so they can lie wherever
@@ -60,25 +61,41 @@ def write_archives(pages: DataFrame, path: str, chunk: int = CHUNK, revisit_from
     refers = F.when(~F.col("page_id").eqNullSafe(F.col("latest")), F.col("latest"))
     when = (date or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
 
+    pieces = (join_checked(known, repeated, "digest", "left")
+              .select("page_id", "url", "digest", refers.alias("refers_to"), F.octet_length("html").alias("size"),
+                      F.when(refers.isNull(), F.col("html")).otherwise("").alias("html"))
+              .select("page_id", "url", "digest", "refers_to", "size",
+                      F.posexplode_outer(_pieces(F.col("html"), chunk)).alias("number", "piece")))
+
     def build(batches):
         held, size = [], 0
-        for batch in batches:
-            for page, url, html, digest, of in zip(*(batch.column(i) for i in range(5))):
-                for text in _records(page.as_py(), url.as_py(), html.as_py().encode(), digest.as_py(),
-                                     of.as_py(), when, chunk):
-                    held.append(text)
-                    size += len(text)
-                    if size >= 4 * CHUNK:
-                        yield pa.record_batch([pa.array(held, pa.string())], ["value"])
-                        held, size = [], 0
+        for text in _records(_rows(batches), when, chunk):
+            held.append(text)
+            size += len(text)
+            if size >= 4 * CHUNK:
+                yield pa.record_batch([pa.array(held, pa.string())], ["value"])
+                held, size = [], 0
         yield pa.record_batch([pa.array(held, pa.string())], ["value"])
 
-    (join_checked(known, repeated, "digest", "left")
-     .select("page_id", "url", "html", "digest", refers.alias("refers_to"))
-     .mapInArrow(build, "value string")
+    (pieces.mapInArrow(build, "value string")
      .write.option("lineSep", BREAK).option("compression", "gzip").text(path))
 
 
+def _pieces(text: Column, most: int) -> Column:
+    """The UTF-8 bytes of a text in an array of pieces with ``most`` bytes; one piece if it is empty."""
+    count = F.greatest(F.lit(1), F.ceil(F.octet_length(text) / most)).cast("int")
+    # A lambda's argument is made once for all pieces; a column would be copied for each.
+    return F.transform(F.array(text.cast("binary")), lambda whole: F.transform(
+        F.sequence(F.lit(0), count - 1), lambda k: F.substring(whole, k * most + 1, F.lit(most))))[0]
+
+
+def _rows(batches):
+    """The rows of ``batches`` as tuples, one at a time."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield tuple(column[i].as_py() for column in batch.columns)
+
+
 def cuts(payload: bytes, most: int):
     """Where chunks begin and end: at most ``most`` bytes (or one character), never
     within a character, and with no whole version line inside."""
@@ -98,40 +115,52 @@ def cuts(payload: bytes, most: int):
         at = end
 
 
-def _records(page: int | None, url: str, payload: bytes, digest: str, refers_to: int | None, date: str,
-             most: int):
-    """The text of a page's records, without the line breaks that end each."""
-    origin = f"<urn:uuid:{uuid.uuid4()}>"
-    http = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
-            f"Content-Length: {len(payload)}{BREAK}").encode()
-    running = hashlib.sha1()
-    spans = [(0, 0)] if refers_to is not None else cuts(payload, most)
-    for number, (start, end) in enumerate(spans, 1):
-        last = refers_to is not None or end == len(payload)
-        part = memoryview(payload)[start:end]
-        running.update(part)
-        block = (http if number == 1 else b"") + part
-        fields = {
-            "WARC-Type": "continuation" if number > 1 else "response" if refers_to is None else "revisit",
-            "WARC-Record-ID": origin if number == 1 else f"<urn:uuid:{uuid.uuid4()}>",
-            "WARC-Date": date,
-            "Content-Length": len(block),
-        }
-        if number == 1:
-            fields |= {"WARC-Target-URI": re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url),
-                       "Content-Type": "application/http; msgtype=response",
-                       "WARC-Payload-Digest": f"sha1:{digest}", "Page-ID": "" if page is None else page}
-        if refers_to is not None:
-            fields |= {"WARC-Profile": "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest",
-                       "Refers-To-Page-ID": refers_to}
-        elif number > 1 or not last:
-            fields |= {"WARC-Segment-Number": number, "Running-Digest": f"sha1:{_name(running)}"}
-            if number > 1:
-                fields["WARC-Segment-Origin-ID"] = origin
-                if last:
-                    fields["WARC-Segment-Total-Length"] = len(http) + len(payload)
-        head = "\r\n".join([VERSION.decode(), *(f"{k}: {v}" for k, v in fields.items())])
-        yield f"{head}{BREAK}{block.decode()}"
+def _records(rows, date: str, most: int):
+    """The text of all records, without the line breaks that end each.
+
+    ``rows`` are the pieces of each payload, in order: page_id, url, digest, refers_to, the
+    payload's bytes, the piece's number from 0, and the piece. What may go on in the
+    next piece is kept until then: a chunk at most.
+    """
+    number, done, kept, origin, running = 0, 0, b"", "", hashlib.sha1()
+    for page, url, digest, refers_to, size, place, piece in rows:
+        if place == 0:
+            number, done, kept, origin, running = 0, 0, b"", f"<urn:uuid:{uuid.uuid4()}>", hashlib.sha1()
+        http = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
+                f"Content-Length: {size}{BREAK}").encode()
+        kept += piece
+        whole = refers_to is not None or done + len(kept) == size
+        used = 0
+        for start, end in cuts(kept, most):
+            last = whole and end == len(kept)
+            if end == len(kept) and not last:
+                break
+            number, used = number + 1, end
+            part = kept[start:end]
+            running.update(part)
+            block = http + part if number == 1 else part
+            fields = {
+                "WARC-Type": "continuation" if number > 1 else "response" if refers_to is None else "revisit",
+                "WARC-Record-ID": origin if number == 1 else f"<urn:uuid:{uuid.uuid4()}>",
+                "WARC-Date": date,
+                "Content-Length": len(block),
+            }
+            if number == 1:
+                fields |= {"WARC-Target-URI": re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url),
+                           "Content-Type": "application/http; msgtype=response",
+                           "WARC-Payload-Digest": f"sha1:{digest}", "Page-ID": "" if page is None else page}
+            if refers_to is not None:
+                fields |= {"WARC-Profile": "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest",
+                           "Refers-To-Page-ID": refers_to}
+            elif number > 1 or not last:
+                fields |= {"WARC-Segment-Number": number, "Running-Digest": f"sha1:{_name(running)}"}
+                if number > 1:
+                    fields["WARC-Segment-Origin-ID"] = origin
+                    if last:
+                        fields["WARC-Segment-Total-Length"] = len(http) + size
+            head = "\r\n".join([VERSION.decode(), *(f"{k}: {v}" for k, v in fields.items())])
+            yield f"{head}{BREAK}{block.decode()}"
+        done, kept = done + used, kept[used:]
 
 
 def _name(sha1) -> str:

@@ -8,6 +8,7 @@ import hashlib
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from dosemart.llm import warc
 
@@ -70,3 +71,17 @@ def test_damage_is_noticed(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "w"))
     assert warc.read_archives(spark, str(tmp_path / "w")).count() == 0
+
+
+def test_the_writer_gets_payloads_in_pieces(spark, tmp_path):
+    """Characters and version lines that lie across pieces stay whole, or are cut as elsewhere."""
+    text = "".join(("é漢🙂x" * (k % 7) + "WARC/1.0\r\n") for k in range(300))
+    pages = spark.createDataFrame([(k, "u", text[k:]) for k in range(12)], "page_id long, url string, html string")
+    for most in (7, 64, 1001):
+        path = str(tmp_path / str(most))
+        warc.write_archives(pages, path, most)
+        got = {r["page_id"]: (r["payload_bytes"], r["payload_digest"]) for r in warc.read_archives(spark, path).collect()}
+        assert got == {k: (len(text[k:].encode()), base64.b32encode(hashlib.sha1(text[k:].encode()).digest()).decode())
+                       for k in range(12)}
+    longest = pages.select(F.explode(warc._pieces(F.col("html"), 64)).alias("p")).agg(F.max(F.length("p"))).first()
+    assert longest[0] == 64
