@@ -52,33 +52,43 @@ def linked_components(docs: DataFrame, width: int = 5, share: tuple[int, int] =
     A text shorter than an n-gram is one n-gram as a whole. Null and blank texts
     have an empty set and link with nothing. Repeated rows stay, each with the
     same result; a null doc_id takes part but is no component_id unless its whole
-    component has none. Other columns are ignored.
+    component has none. Other columns are ignored. Sets are told apart by 64-bit hashes.
     """
+    return _components(docs, width, share).select("doc_id", "n_shingles", "component_id")
+
+
+def _components(docs: DataFrame, width: int = 5, share: tuple[int, int] = (4, 5)) -> DataFrame:
+    """``linked_components`` with the hash ``key`` of each text and the ``root`` of its component."""
     sets = stored(_sketches(docs, width, share, _frequent(docs, width)), "sketches")
     roots = components(_link(docs, sets, width, share))
     classes = (sets.filter("n > 0").groupBy("sid").agg(F.min("doc_id").alias("least"))
                .join(roots.toDF("sid", "root"), "sid", "left")
                .select("sid", "least", F.coalesce("root", "sid").alias("root")))
     named = (classes.groupBy("root").agg(F.min("least").alias("component_id")))
-    names = classes.join(named, "root").select("sid", "component_id")
+    names = classes.join(named, "root").select("sid", "component_id", "root")
     own = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return (sets.select("doc_id", "n", F.when(F.col("n") > 0, F.col("sid")).alias("sid"))
+    return (sets.select("doc_id", "key", "n", F.when(F.col("n") > 0, F.col("sid")).alias("sid"))
             .join(names, "sid", "left")
-            .select("doc_id", F.col("n").cast("long").alias("n_shingles"), own.alias("component_id")))
+            .select("doc_id", F.col("n").cast("long").alias("n_shingles"), own.alias("component_id"), "key", "root"))
 
 
 def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one document of each component (see ``linked_components``, which has
-    the options): the one with the smallest doc_id. Rows without an id cannot be told
-    apart and stay."""
-    found = stored(linked_components(docs, **options).select("doc_id", "component_id"), "found")
-    copies = found.filter("doc_id <> component_id").select("doc_id").distinct()
-    kept = join_checked(docs, stored(copies, "copies"), "doc_id", "left_anti")
+    the options): the one with the smallest doc_id. Different texts that share an id are
+    judged each by itself, and of rows with equal id and text one stays. Rows without an
+    id cannot be told apart and stay."""
+    found = stored(_components(docs, **options).select("doc_id", "component_id", "key", "root"), "found")
     ids = found.filter("doc_id is not null").select("doc_id")
     if ids.count() == ids.distinct().count():
-        return kept
-    # Rows that share an id: only one of each stays.
-    return (kept.filter("doc_id is not null").dropDuplicates(["doc_id"])
+        copies = found.filter("doc_id <> component_id").select("doc_id")
+        return join_checked(docs, stored(copies, "copies"), "doc_id", "left_anti")
+    own = F.struct("doc_id", "key")
+    first = found.filter("doc_id is not null and root is not null").groupBy("root").agg(F.min(own).alias("first"))
+    copies = (found.filter("doc_id is not null").join(first, "root").filter(own != F.col("first"))
+              .select("doc_id", "key").distinct())
+    kept = docs.join(copies, (docs["doc_id"] == copies["doc_id"]) & (F.xxhash64(docs["text"]) == copies["key"]),
+                     "left_anti")
+    return (kept.filter("doc_id is not null").dropDuplicates(["doc_id", "text"])
             .unionByName(kept.filter("doc_id is null")))
 
 

@@ -8,7 +8,7 @@ from dosemart.llm.neighbours import Graph
 from dosemart.llm.packing import pack
 from dosemart.llm.quality import fit_tables
 from dosemart.llm.topk import BallTree
-from dosemart.llm.toxicity import END, Lexicon, context
+from dosemart.llm.toxicity import END, QUOTED, REPORTED, Lexicon, quotations, reported
 
 
 def test_graph_search_finds_nearly_all_neighbours():
@@ -45,7 +45,9 @@ def test_lexicon_finds_misspellings_and_context_discounts_quotes():
     for word in ("scoundrl", "scoumdrel", "scounddrel", "csoundrel", "scoundrle", "vilalinous"):
         assert lexicon.weigh(word)[1] == 1
     assert lexicon.weigh("sound") == lexicon.weigh("villas") == (0.0, 0)
-    assert context('he wrote "you ', '" to me') < context("he wrote ", " there") < context("you ", "!") == 1
+    assert quotations(b'he wrote "you oaf" to me') == ([9], [18]) and quotations(b'he wrote "you oaf') == ([], [])
+    assert reported("he wrote ") and not reported("you ")
+    assert QUOTED < REPORTED < 1
 
 
 def test_additive_model_learns_an_interaction():

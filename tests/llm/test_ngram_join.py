@@ -10,7 +10,7 @@ import random
 
 import pytest
 
-from dosemart.llm.ngram_join import linked_components
+from dosemart.llm.ngram_join import drop_near_copies, linked_components
 
 
 def _brute(rows, width, num, den):
@@ -65,3 +65,21 @@ def test_matches_brute_force(spark, width, share):
 
 def test_empty_table(spark):
     assert linked_components(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_texts_that_share_an_id_are_judged_each_by_itself(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    rows = [(1, one), (2, one + " more"), (2, two), (3, three), (3, three), (3, two + " more"), (4, None), (4, ""),
+            (None, one), (1, three + " more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS key", "2 AS root")
+    kept = drop_near_copies(docs.repartition(3))
+    assert kept.columns == docs.columns
+    assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == sorted(
+        [(1, one), (2, two), (1, three + " more"), (4, None), (4, ""), (None, one)], key=str)
+
+
+def test_one_document_of_each_group_stays(spark):
+    rows = [(i, t) for i, t in enumerate(t for _, t in _texts(7))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r["doc_id"] for r in drop_near_copies(docs).collect()}
+    assert kept == {component for _, _, component in _brute(rows, 5, 4, 5)}
