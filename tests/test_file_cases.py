@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from dosemart.plans import feeds
 from dosemart.schemas import FEED_FILES_SCHEMA
@@ -196,3 +197,11 @@ def test_require_decodable_names_the_file(spark):
     df = landed(spark, b"a\n1\n", b"\xff\xfea")
     with pytest.raises(ValueError, match="1 feed files cannot be decoded: landing/stock/2.csv"):
         charset.require_decodable(df, "stock")
+
+
+def test_parsed_files_are_kept_few_to_a_parquet_file(spark):
+    landed = dt.datetime(2022, 5, 1, tzinfo=dt.timezone.utc)
+    rows = [(i, "stock", f"{i}.csv", landed, f"a,b\n{i},2\n".encode()) for i in range(200)]
+    parsed = records.parsed_feed_files(spark.createDataFrame(rows, FEED_FILES_SCHEMA).coalesce(1))
+    held = [r["count"] for r in parsed.groupBy(F.input_file_name()).count().collect()]
+    assert sum(held) == 200 and max(held) <= records.FILES_AT_A_TIME
