@@ -116,6 +116,22 @@ def test_a_start_that_breaks_off_is_taken_up_again(spark, tmp_path, monkeypatch)
     assert again.ledger().count() == 3
 
 
+def _jobs(spark):
+    return max(spark.sparkContext.statusTracker().getJobIdsForGroup(None), default=0)
+
+
+def test_many_days_take_no_more_jobs_than_few(spark, tmp_path):
+    took = []
+    for days in (3, 12):
+        refresh = IncrementalRefresh(spark, str(tmp_path / str(days)))
+        files = [_file(day + 1, "centres", day, CENTRE | {"nom": f"name {day}"}) for day in range(days)]
+        before = _jobs(spark)
+        refresh.start(_landed(spark, _file(100, "geo", 0, PLACE), *files))
+        took.append(_jobs(spark) - before)
+        assert refresh.log().count() == 2 * days
+    assert took[1] <= took[0] + 3
+
+
 def test_log_archive_and_tables_of_all_landed_files(spark, tmp_path):
     folder = tables("sf0.01")
     files = spark.read.parquet(f"{folder}/feed_files.parquet")
