@@ -132,6 +132,25 @@ def test_many_days_take_no_more_jobs_than_few(spark, tmp_path):
     assert took[1] <= took[0] + 3
 
 
+def test_each_day_has_its_own_set_and_fails_on_its_own(spark, tmp_path):
+    refresh = IncrementalRefresh(spark, str(tmp_path))
+    many = BOOKED | {"nb": 2 ** 31 - 1}
+    refresh.start(_landed(
+        spark, _file(1, "centres", 0, CENTRE), _file(2, "appointments", 0, BOOKED), _file(3, "allocations", 0, HELD),
+        _file(4, "appointments", 1, many, many), _file(5, "appointments", 2, BOOKED | {"nb": 5}),
+        _file(6, "allocations", 3, HELD | {"doses_allouees": "many"}), _file(7, "allocations", 4, HELD, HELD | {"id_centre": "2"})))
+    assert {(day, mart) for day, mart, _, status in _log(refresh) if status == "failed"} == {
+        (2, "aggreg_count_vax"), (2, "overload_appointment_monitoring"), (4, "overload_appointment_monitoring")}
+    sets = {(r["run_date"].day, r["table_name"]): (r["sources"], r["rows"]) for r in refresh.published().collect()}
+    assert {day for day, _ in sets} == {1, 3, 5}
+    assert sets[1, "allocations"] == ([3], 1) and sets[5, "allocations"] == ([7], 2)
+    assert sets[5, "aggreg_count_vax"] == ([1, 5], 1)
+    for day, booked in ((1, 4), (3, 5)):
+        refresh.restore(dt.date(2022, 5, day))
+        for mart, column in (("aggreg_count_vax", "nb_of_appointments"), ("overload_appointment_monitoring", "nb_rdv_pris")):
+            assert [r[column] for r in refresh.read(mart).collect()] == [booked]
+
+
 def test_log_archive_and_tables_of_all_landed_files(spark, tmp_path):
     folder = tables("sf0.01")
     files = spark.read.parquet(f"{folder}/feed_files.parquet")
