@@ -24,6 +24,23 @@ def has_unique_ids(df: DataFrame) -> bool:
     return bool(df.schema["id"].metadata.get(UNIQUE_IDS)) if "id" in df.columns else False
 
 
+#: Bookings whose ids one task compares at a time, in some hundred megabytes.
+BOOKINGS_PER_TASK = 1_000_000
+
+
+def hashed_on_id(bookings: DataFrame) -> DataFrame:
+    """The rows with all copies of an id in one partition.
+
+    What is then grouped by id takes memory for every row of a partition. Left to
+    itself, Spark sizes partitions by their compressed bytes and never makes more than
+    ``spark.sql.shuffle.partitions``, so a large table is cut by its number of rows. Counting
+    them reads no column of a stored table.
+    """
+    parts = -(-bookings.count() // BOOKINGS_PER_TASK)
+    few = parts <= bookings.sparkSession.sparkContext.defaultParallelism
+    return bookings.repartition("id") if few else bookings.repartition(parts, "id")
+
+
 def distinct_bookings(appointments: DataFrame, *cols: str) -> DataFrame:
     """One row per booking id, projected to ``id`` and ``cols``.
 
@@ -42,7 +59,7 @@ def distinct_bookings(appointments: DataFrame, *cols: str) -> DataFrame:
     """
     if has_unique_ids(appointments):
         return appointments.select("id", *cols)
-    return appointments.select("id", *cols).repartition("id").distinct()
+    return hashed_on_id(appointments.select("id", *cols)).distinct()
 
 
 def join_calendar(df: DataFrame, calendar: DataFrame, date_col: str,

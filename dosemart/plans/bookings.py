@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dosemart.functions import month_label, ratio
-from dosemart.operators import distinct_bookings, mark_unique_ids
+from dosemart.operators import distinct_bookings, hashed_on_id, mark_unique_ids
 from dosemart.session import fresh_work_dir
 from dosemart.sources.tables import read_table
 
@@ -202,7 +202,7 @@ def duplicate_appointment_rows(appointments: DataFrame) -> DataFrame:
     table of every id; the ids are hashed first and counted once after the
     exchange.
     """
-    return (appointments.select("id").repartition("id")
+    return (hashed_on_id(appointments.select("id"))
             .groupBy("id").agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dosemart.operators import hashed_on_id
 from dosemart.plans import datamart
 from dosemart.sources.tables import read_table
 
@@ -19,7 +20,7 @@ def reconcile_facts_with_bookings(appointments: DataFrame, aggreg_count_vax: Dat
     row for each centre before they meet the facts.
     """
     # Copies share their id, which spreads them evenly over the tasks whatever their centre.
-    once = (appointments.select("id", "id_centre", "nb").repartition("id")
+    once = (hashed_on_id(appointments.select("id", "id_centre", "nb"))
             .groupBy("id", "id_centre", "nb").agg(F.count("*").alias("copies")))
     booked = once.groupBy("id_centre").agg(F.sum("nb").alias("booked"), F.sum(F.col("nb") * F.col("copies")).alias("stored"))
     nothing = F.lit(0).cast("bigint")

@@ -6,7 +6,9 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
+from dosemart.operators import relational
 from dosemart.plans import allocations, bookings, calendar, centres, coverage, datamart, stock
 from dosemart.sources.tables import read_table
 from tests.conftest import tables
@@ -74,3 +76,12 @@ def test_plan_shape(spark, module, name):
     if name not in SMALL_GLOBAL:
         assert "SinglePartition" not in plan, plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, plan
+
+
+def test_a_task_compares_a_bounded_number_of_bookings(spark, monkeypatch):
+    monkeypatch.setattr(relational, "BOOKINGS_PER_TASK", 100)
+    rows = spark.range(5000).selectExpr("id", "1 AS nb")
+    once = relational.distinct_bookings(rows.union(rows), "nb")
+    assert once.count() == 5000
+    held = once.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert held <= 100
