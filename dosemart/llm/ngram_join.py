@@ -6,7 +6,9 @@ reaches a threshold. The join never compares all pairs:
 1. Documents with equal sets form one class, and only classes are compared.
 2. Each class lists its n-grams rare-first. Of two sets similar enough, the
    first few (the prefix) must share an n-gram, so only classes that meet in a
-   prefix n-gram are candidates.
+   prefix n-gram are candidates. Few n-grams of a prefix occur in another one: they are
+   sent packed, a few bytes each, and a class stays in the group of an n-gram only if
+   sizes and positions allow it a link there.
 3. Candidates must pass three bounds: on their sizes, on what their positions
    in the prefixes leave to share, and on their remaining n-grams, whose parity
    per hash bucket gives a least number of differences. A coarse parity is tested
@@ -15,15 +17,18 @@ reaches a threshold. The join never compares all pairs:
 
 A prefix n-gram shared by very many classes would make a number of pairs that
 grows with the square. So each class is first compared with two members of each
-such group, those with the least and the greatest hash. Where that leaves a group in
+such group, the first and the last. Where that leaves a group in
 several components, its classes are compared with HUBS more, drawn at random, and
 afterwards only pairs that are still not connected are. No candidate is dropped.
 """
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +45,10 @@ FREQUENT = 500_000
 HUBS = 6
 #: 64-bit words of the coarse parity sketch.
 _PARITY = 8
+#: Parts that prefix n-grams are grouped in, each by one task.
+PARTS = 2048
+#: Members up to which a group is searched for those without a possible partner.
+_SEARCHED = 64
 
 
 def linked_components(docs: DataFrame, width: int = 5, share: tuple[int, int] = (4, 5)) -> DataFrame:
@@ -113,15 +122,15 @@ def _frequent(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sketches(docs: DataFrame, width: int, share: tuple[int, int], frequent) -> DataFrame:
-    """For each row: doc_id, a key of its text, the id and size of its n-gram set
-    and, once per set and task, the parity sketch and the prefix."""
+    """For each row: doc_id, a key of its text, the id and size of its n-gram set, a row
+    number and, once per set and task, the parity sketch and the prefix."""
     num, den = share
     known = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def sketch(batches):
         often, counts = known.value
         seen: set[int] = set()
-        task = TaskContext.get().partitionId()
+        row = TaskContext.get().partitionId() << 32
         for batch in blocks(batches, "text"):
             gram, first = shingles(words(batch.column("text")), width)
             sid, size, parity, fine, prefix = [], [], [], [], []
@@ -144,15 +153,16 @@ def _sketches(docs: DataFrame, width: int, share: tuple[int, int], frequent) ->
                 rank = np.where(often[at] == own, counts[at], 0) if at is not None else np.zeros(n, int)
                 length = n - -(-num * n // den) + 1
                 prefix.append(own[np.lexsort((own, rank))[:length]].view(np.int64))
+            row += len(sid)
             yield pa.record_batch(
                 [batch.column("doc_id"), batch.column("key"), pa.array(sid, pa.int64()),
-                 pa.array(size, pa.int32()), pa.array([task] * len(sid), pa.int32()),
+                 pa.array(size, pa.int32()), pa.array(np.arange(row - len(sid), row)),
                  pa.array(parity, pa.list_(pa.int64())), pa.array(fine, pa.binary()),
                  pa.array(prefix, pa.list_(pa.int64()))],
-                ["doc_id", "key", "sid", "n", "task", "parity", "fine", "prefix"])
+                ["doc_id", "key", "sid", "n", "row", "parity", "fine", "prefix"])
 
     return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("key")).mapInArrow(
-        sketch, "doc_id long, key long, sid long, n int, task int, parity array<long>, fine binary, prefix array<long>")
+        sketch, "doc_id long, key long, sid long, n int, row long, parity array<long>, fine binary, prefix array<long>")
 
 
 def _set_id(own: np.ndarray) -> int:
@@ -192,24 +202,91 @@ def _near(a: str, b: str, share: tuple[int, int]) -> Column:
 def _heads(sets: DataFrame) -> DataFrame:
     """One row with a prefix for each class, of those that several tasks made."""
     heads = sets.filter("prefix is not null")
-    again = stored(heads.groupBy("sid").agg(F.min("task").alias("one"), F.count("*").alias("rows"))
+    again = stored(heads.groupBy("sid").agg(F.min("row").alias("one"), F.count("*").alias("rows"))
                    .filter("rows > 1").select("sid", "one"), "again")
-    return join_checked(heads, again, "sid", "left").filter("one is null or task = one")
+    return join_checked(heads, again, "sid", "left").filter("one is null or row = one")
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then the second ones and so on: those that are mostly zero compress well."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _unplaned(data: np.ndarray, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(data.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _packed(batches):
+    """``part, grams`` for each batch of ``row, n, prefix``: 32 bits of each prefix n-gram, the row it
+    is from, and the row's size and the n-gram's position as one number."""
+    for batch in batches:
+        prefix = batch.column("prefix")
+        gram, length = prefix.flatten().to_numpy().view(U64), pc.list_value_length(prefix).to_numpy()
+        if not len(gram):
+            continue
+        row = np.repeat(batch.column("row").to_numpy(), length)
+        pos = np.arange(len(gram)) - np.repeat(np.cumsum(length) - length, length)
+        place = (np.repeat(batch.column("n").to_numpy().astype(np.int64), length) << 32) + pos
+        part = (gram % U64(PARTS)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        which, first = np.unique(part[order], return_index=True)
+        grams = [_planes((gram[at] >> U64(32)).astype(np.uint32)) + _planes(np.diff(row[at], prepend=0)) + _planes(place[at])
+                 for at in np.split(order, first[1:])]
+        yield pa.record_batch([pa.array(which), pa.array(grams, pa.binary())], ["part", "grams"])
+
+
+def _partnered(mark: np.ndarray, n: np.ndarray, pos: np.ndarray, share: tuple[int, int]) -> np.ndarray:
+    """Which members of groups with equal ``mark``, side by side, may link with another one there, by sizes and
+    positions (see ``_near``). Groups of more than _SEARCHED members stay whole."""
+    num, den = share
+    room = (n - pos) * (den + num) // num  # the most that both sizes may add up to
+    may = np.zeros(len(mark), bool)
+    for k in range(1, _SEARCHED):
+        x = np.flatnonzero(mark[k:] == mark[:-k])
+        if not len(x):
+            return may
+        x = x[n[x] + n[x + k] <= np.minimum(room[x], room[x + k])]
+        may[x] = may[x + k] = True
+    _, group, members = np.unique(mark, return_inverse=True, return_counts=True)
+    return may | (members[group] > _SEARCHED)
+
+
+def _groups(heads: DataFrame, share: tuple[int, int]) -> DataFrame:
+    """The classes that meet in each prefix n-gram: ``gram, row, pos, members, hub, top``. ``hub``: the first or
+    last member, ``top``: the last. Different n-grams may fall together, which only adds candidates."""
+    def group(part: int, rows: list) -> pa.RecordBatch:
+        cut = [np.split(x, [len(x) // 5, len(x) // 5 * 3]) for x in rows]  # 4, 8 and 8 bytes each
+        mark = np.concatenate([_unplaned(x, np.uint32) for x, _, _ in cut])
+        row = np.concatenate([np.cumsum(_unplaned(x, np.int64)) for _, x, _ in cut])
+        place = np.concatenate([_unplaned(x, np.int64) for _, _, x in cut])
+        order = np.lexsort((row, mark))
+        same = mark[order][1:] == mark[order][:-1]
+        order = order[np.append(same, False) | np.append(False, same)]
+        order = order[_partnered(mark[order], place[order] >> 32, place[order] & 0xFFFFFFFF, share)]
+        mark, row, place = mark[order].astype(np.int64), row[order], place[order]
+        _, first, which, members = np.unique(mark, return_index=True, return_inverse=True, return_counts=True)
+        low, high = row[first][which], row[first + members - 1][which]
+        return pa.record_batch([pa.array(mark * PARTS + part), pa.array(row), pa.array(place & 0xFFFFFFFF),
+                                pa.array(members[which]), pa.array((row == low) | (row == high)), pa.array(row == high)],
+                               ["gram", "row", "pos", "members", "hub", "top"])
+
+    def groups(batches):
+        rows = ((part, np.frombuffer(grams.as_buffer(), np.uint8)) for batch in batches
+                for part, grams in zip(batch.column("part").to_pylist(), batch.column("grams")))
+        for part, found in itertools.groupby(rows, lambda r: r[0]):
+            yield group(part, [grams for _, grams in found])
+
+    return (heads.select("row", "n", "prefix").mapInArrow(_packed, "part int, grams binary")
+            .repartition("part").sortWithinPartitions("part")
+            .mapInArrow(groups, "gram long, row long, pos long, members long, hub boolean, top boolean"))
 
 
 def _link(docs: DataFrame, sets: DataFrame, width: int, share: tuple[int, int]) -> DataFrame:
     """Verified pairs of classes that connect all that link."""
-    heads = stored(_heads(sets).select("sid", "n", "key", "parity", "fine", "prefix"), "heads")
-    # Size and position share a column: these are the most rows that are ever shuffled.
-    grams = heads.select("sid", F.posexplode("prefix").alias("pos", "gram"), "n").select(
-        "gram", "sid", (F.shiftleft(F.col("n").cast("long"), 32) + F.col("pos")).alias("place"))
-    shared = (grams.groupBy("gram").agg(F.min("sid").alias("low"), F.max("sid").alias("high"),
-                                        F.count("*").alias("members")).filter("members > 1"))
-    parity = heads.select("sid", *[F.col("parity")[k].alias(f"p{k}") for k in range(_PARITY)])
-    meets = stored(grams.join(shared, "gram").select(
-        "gram", "sid", F.shiftright("place", 32).alias("n"), (F.col("place") % (1 << 32)).alias("pos"),
-        F.col("sid").isin(F.col("low"), F.col("high")).alias("hub"), (F.col("sid") == F.col("high")).alias("top"),
-        "members").join(parity, "sid"), "meets")
+    single = _heads(sets)
+    heads = stored(single.select("sid", "row", "n", "key", "parity", "fine"), "heads")
+    parity = heads.select("sid", "row", "n", *[F.col("parity")[k].alias(f"p{k}") for k in range(_PARITY)])
+    meets = stored(stored(_groups(single, share), "groups").join(parity, "row").drop("row"), "meets")
 
     def pairs(x: DataFrame, y: DataFrame, rule: Column) -> DataFrame:
         return (x.alias("x").join(y.alias("y"), (F.col("x.gram") == F.col("y.gram")) & rule & _near("x", "y", share))

@@ -10,7 +10,7 @@ import random
 
 import pytest
 
-from dosemart.llm.ngram_join import drop_near_copies, linked_components
+from dosemart.llm.ngram_join import _groups, drop_near_copies, linked_components
 
 
 def _brute(rows, width, num, den):
@@ -83,3 +83,15 @@ def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = {r["doc_id"] for r in drop_near_copies(docs).collect()}
     assert kept == {component for _, _, component in _brute(rows, 5, 4, 5)}
+
+
+def test_groups_hold_every_set_with_a_possible_partner_and_no_other(spark):
+    rng = random.Random(3)
+    grams = [rng.getrandbits(64) - (1 << 63) for _ in range(60)]
+    heads = [(row << 30, rng.randint(60, 120), rng.sample(grams, 12)) for row in range(100)]
+    places = [(row, n, pos, gram) for row, n, prefix in heads for pos, gram in enumerate(prefix)]
+    expected = {(row, pos) for row, n, pos, gram in places for other, m, at, same in places
+                if same == gram and other != row and 9 * (n + m) <= 19 * min(n - pos, m - at)}
+    found = _groups(spark.createDataFrame(heads, "row long, n int, prefix array<long>").repartition(3), (9, 10))
+    assert 0 < len(expected) < len(places)
+    assert sorted((r["row"], r["pos"]) for r in found.collect()) == sorted(expected)
