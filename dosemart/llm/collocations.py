@@ -22,14 +22,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dosemart.llm.tables import join_checked, stored
-from dosemart.llm.textblocks import BLANK, U64, blocks, mix, words
+from dosemart.llm.textblocks import BLANK, U64, blocks, mix, parts, planes, unplaned, words
 
 #: Bits of the filter that says which phrases are frequent. It may let rare ones pass,
 #: which are then counted in vain: beyond some ten million frequent phrases it prunes less.
 FILTER_BITS = 1 << 26
-#: Parts that the rough counts are made in, each by one task. A block has a row for each, so
-#: that the rows grow with the texts and still hold many counts.
-PARTS = 4096
+#: Bits of a phrase's mark that rough counts tell apart. The first 12 name the part that a count is made
+#: in, by one task; the others are sent.
+SLOT_BITS = 36
+_LOW_BITS = SLOT_BITS - 12
+#: Marks that a task gathers before it sends them: the more, the smaller their differences.
+_HELD = 1 << 22
 #: Bytes of text in a block.
 _BLOCK = 4 << 20
 
@@ -52,8 +55,8 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, most: int =
     rows count each. Other columns are ignored. Words are told apart by 64-bit hashes.
     """
     relation = stored(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(
-        _occurrences, "lang string, n long, ids array<long>, texts array<string>, counts array<long>, at array<int>"),
-        "occurrences")
+        _occurrences, "lang string, n long, ids array<long>, texts array<string>, counts array<long>, at binary"),
+        "occurrences", compression="zstd")
     counted = (relation.select("lang", F.explode(F.arrays_zip("ids", "counts")).alias("w"))
                .groupBy("lang", "w.ids").agg(F.sum("w.counts").alias("f")))
     frequent = [stored(counted.filter(F.col("f") >= least).select(F.array("ids").alias("words"), "f", "lang"),
@@ -73,7 +76,7 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, most: int =
 
 def _occurrences(batches):
     """For each block and language: its words, and all their occurrences in order. ``at``
-    holds a place in ``ids`` for each occurrence, and -1 between pieces."""
+    holds 1 + a place in ``ids`` for each occurrence, and 0 between pieces, as ``planes``."""
     for block in blocks(batches, "text", _BLOCK):
         langs = block.column("lang")
         for lang in langs.unique().to_pylist():
@@ -93,7 +96,7 @@ def _occurrences(batches):
             yield pa.record_batch([
                 pa.array([lang]), pa.array([len(which)], pa.int64()), _list(ids[often].view(np.int64)),
                 pa.ListArray.from_arrays([0, len(ids)], _texts(found, first[often])),
-                _list(counts[often].astype(np.int64)), _list(at)], ["lang", "n", "ids", "texts", "counts", "at"])
+                _list(counts[often].astype(np.int64)), pa.array([planes(at + np.int32(1))], pa.binary())], ["lang", "n", "ids", "texts", "counts", "at"])
 
 
 def _list(values: np.ndarray) -> pa.Array:
@@ -138,7 +141,7 @@ def _joined(batches, length: int, slots: np.ndarray):
     the phrase without its last word and that without its first pass the filter ``slots``."""
     for batch in batches:
         for ids, at in zip(batch.column("ids"), batch.column("at")):
-            ids, at = ids.values.to_numpy().view(U64), at.values.to_numpy()
+            ids, at = ids.values.to_numpy().view(U64), unplaned(np.frombuffer(at.as_buffer(), np.uint8), np.int32) - 1
             size = max(0, len(at) - length + 2)
             mark, inside = np.zeros(size, U64), np.ones(size, bool)
             for k in range(length - 1):
@@ -153,28 +156,41 @@ def _joined(batches, length: int, slots: np.ndarray):
 def _likely(relation: DataFrame, length: int, slots: np.ndarray, least: int) -> np.ndarray:
     """A filter that passes every phrase of ``length`` words that occurs ``least`` times, and few others.
 
-    Most phrases are rare, so their full counts would be most of what is shuffled. Only 32 bits
-    of each mark are, packed by the part of the marks that they belong to and repeated as
-    often as the phrase occurs in the block, ``least`` times at most.
+    Most phrases are rare, so their full counts would be most of what is shuffled. Only SLOT_BITS
+    of each mark are, sorted, as differences, and repeated as often as the phrase occurs in
+    some blocks of a task, ``least`` times at most.
     """
     known = relation.sparkSession.sparkContext.broadcast(slots)
 
     def pack(batches):
+        held, size = [], 0
         for _, _, _, mark in _joined(batches, length, known.value):
-            mark, number = np.unique(mark, return_counts=True)
-            part = ((mark >> U64(32)) % U64(PARTS)).astype(np.int32)
-            order = np.argsort(part, kind="stable")
-            repeated = np.repeat(order, np.minimum(number[order], least))
-            which, first = np.unique(part[repeated], return_index=True)
-            low = mark[repeated].astype(np.uint32).view(np.int32)
-            offsets = pa.array(np.append(first, len(low)).astype(np.int32))
-            yield pa.record_batch([pa.array(which), pa.ListArray.from_arrays(offsets, pa.array(low))], ["part", "marks"])
-
-    packed = relation.select("ids", "at").mapInArrow(pack, "part int, marks array<int>")
+            held.append(mark & U64((1 << SLOT_BITS) - 1))
+            size += len(mark)
+            if size >= _HELD:
+                yield _packed(held, least)
+                held, size = [], 0
+        if size:
+            yield _packed(held, least)
+
+    def count(batches):
+        for part, rows in parts(batches, "marks"):
+            low, number = np.unique(np.concatenate([np.cumsum(unplaned(x, np.uint32)) for x in rows]), return_counts=True)
+            yield pa.record_batch([pa.array((part << _LOW_BITS) + low[number >= least].astype(np.int64))], ["mark"])
+
+    packed = relation.select("ids", "at").mapInArrow(pack, "part int, marks binary")
     # All marks of a part are in one task by now, so that counting them moves nothing.
-    often = (packed.repartition("part").select("part", F.explode("marks").alias("mark"))
-             .groupBy("part", "mark").agg(F.count("*").alias("n")).filter(F.col("n") >= least))
-    return _filter(often.select(F.col("mark").cast("long").alias("mark")))
+    return _filter(packed.repartition("part").sortWithinPartitions("part").mapInArrow(count, "mark long"))
+
+
+def _packed(held: list[np.ndarray], least: int) -> pa.RecordBatch:
+    """``part, marks``: the marks with equal first bits, each up to ``least`` times, as differences."""
+    mark, number = np.unique(np.concatenate(held), return_counts=True)
+    mark = np.repeat(mark, np.minimum(number, least))
+    part, first = np.unique((mark >> U64(_LOW_BITS)).astype(np.int32), return_index=True)
+    low = (mark & U64((1 << _LOW_BITS) - 1)).astype(np.uint32)
+    marks = [planes(np.diff(x, prepend=np.uint32(0))) for x in np.split(low, first[1:])]
+    return pa.record_batch([pa.array(part), pa.array(marks, pa.binary())], ["part", "marks"])
 
 
 def _extended(relation: DataFrame, keys: list[str], slots: np.ndarray, likely: np.ndarray) -> DataFrame:

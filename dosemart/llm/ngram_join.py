@@ -24,8 +24,6 @@ afterwards only pairs that are still not connected are. No candidate is dropped.
 
 from __future__ import annotations
 
-import itertools
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -34,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dosemart.llm.tables import join_checked, stored
-from dosemart.llm.textblocks import U64, blocks, mix, shingles, words
+from dosemart.llm.textblocks import U64, blocks, mix, parts, planes, shingles, unplaned, words
 from dosemart.operators import components
 
 #: N-grams whose frequency the rare-first order knows; the others count as
@@ -207,15 +205,6 @@ def _heads(sets: DataFrame) -> DataFrame:
     return join_checked(heads, again, "sid", "left").filter("one is null or row = one")
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """The first bytes of all values, then the second ones and so on: those that are mostly zero compress well."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
-
-
-def _unplaned(data: np.ndarray, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(data.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
-
-
 def _packed(batches):
     """``part, grams`` for each batch of ``row, n, prefix``: 32 bits of each prefix n-gram, the row it
     is from, and the row's size and the n-gram's position as one number."""
@@ -230,7 +219,7 @@ def _packed(batches):
         part = (gram % U64(PARTS)).astype(np.int32)
         order = np.argsort(part, kind="stable")
         which, first = np.unique(part[order], return_index=True)
-        grams = [_planes((gram[at] >> U64(32)).astype(np.uint32)) + _planes(np.diff(row[at], prepend=0)) + _planes(place[at])
+        grams = [planes((gram[at] >> U64(32)).astype(np.uint32)) + planes(np.diff(row[at], prepend=0)) + planes(place[at])
                  for at in np.split(order, first[1:])]
         yield pa.record_batch([pa.array(which), pa.array(grams, pa.binary())], ["part", "grams"])
 
@@ -256,9 +245,9 @@ def _groups(heads: DataFrame, share: tuple[int, int]) -> DataFrame:
     last member, ``top``: the last. Different n-grams may fall together, which only adds candidates."""
     def group(part: int, rows: list) -> pa.RecordBatch:
         cut = [np.split(x, [len(x) // 5, len(x) // 5 * 3]) for x in rows]  # 4, 8 and 8 bytes each
-        mark = np.concatenate([_unplaned(x, np.uint32) for x, _, _ in cut])
-        row = np.concatenate([np.cumsum(_unplaned(x, np.int64)) for _, x, _ in cut])
-        place = np.concatenate([_unplaned(x, np.int64) for _, _, x in cut])
+        mark = np.concatenate([unplaned(x, np.uint32) for x, _, _ in cut])
+        row = np.concatenate([np.cumsum(unplaned(x, np.int64)) for _, x, _ in cut])
+        place = np.concatenate([unplaned(x, np.int64) for _, _, x in cut])
         order = np.lexsort((row, mark))
         same = mark[order][1:] == mark[order][:-1]
         order = order[np.append(same, False) | np.append(False, same)]
@@ -271,10 +260,8 @@ def _groups(heads: DataFrame, share: tuple[int, int]) -> DataFrame:
                                ["gram", "row", "pos", "members", "hub", "top"])
 
     def groups(batches):
-        rows = ((part, np.frombuffer(grams.as_buffer(), np.uint8)) for batch in batches
-                for part, grams in zip(batch.column("part").to_pylist(), batch.column("grams")))
-        for part, found in itertools.groupby(rows, lambda r: r[0]):
-            yield group(part, [grams for _, grams in found])
+        for part, rows in parts(batches, "grams"):
+            yield group(part, rows)
 
     return (heads.select("row", "n", "prefix").mapInArrow(_packed, "part int, grams binary")
             .repartition("part").sortWithinPartitions("part")

@@ -7,6 +7,7 @@ over the bytes replace tokenising text by text.
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -165,3 +166,21 @@ def blocks(batches, column: str, most: int = 2 << 20):
             b = max(a + 1, int(np.searchsorted(offsets, offsets[a] + most, side="right")) - 1)
             yield batch.slice(a, b - a)
             a = b
+
+
+def planes(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then the second ones and so on: those that are mostly zero compress well."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def unplaned(data: np.ndarray, kind: type) -> np.ndarray:
+    """The values of type ``kind`` that ``planes`` made these bytes of."""
+    return np.ascontiguousarray(data.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def parts(batches, column: str):
+    """Each ``part`` of rows sorted by it, with the bytes that ``column`` holds in its rows."""
+    rows = ((part, np.frombuffer(value.as_buffer(), np.uint8)) for batch in batches
+            for part, value in zip(batch.column("part").to_pylist(), batch.column(column)))
+    for part, found in itertools.groupby(rows, lambda r: r[0]):
+        yield part, [value for _, value in found]

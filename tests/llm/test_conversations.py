@@ -7,11 +7,14 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from dosemart.llm import chat_format as chat
-from dosemart.llm.collocations import collocations
+from dosemart.llm.collocations import SLOT_BITS, _packed, collocations
 from dosemart.llm.prefix_trie import member_digests, prefix_trie, sequences
+from dosemart.llm.textblocks import parts, unplaned
 
 TURNS = "conv_id long, turn long, role string, text string, path string"
 
@@ -132,3 +135,15 @@ def test_collocations_equal_brute_force(spark, longest):
 
 def test_no_texts_no_collocations(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
+
+
+def test_rough_counts_take_few_bytes_and_lose_no_phrase():
+    marks = np.random.default_rng(5).integers(0, 1 << SLOT_BITS, 1 << 20, dtype=np.uint64)
+    packed = _packed([marks, marks[:1000], np.repeat(marks[:1], 50)], 10)
+    low = {part: np.cumsum(unplaned(found[0], np.uint32)) for part, found in parts([packed], "marks")}
+    first = [int(marks[0]) >> 24, int(marks[0]) & 0xFFFFFF]
+    assert (low[first[0]] == first[1]).sum() == 10
+    got = np.unique(np.concatenate([(np.uint64(part) << np.uint64(24)) + x for part, x in low.items()]))
+    assert (got == np.unique(marks)).all()
+    sent = len(pa.compress(b"".join(packed.column("marks").to_pylist()), "lz4", asbytes=True))
+    assert sent < 3 * len(marks)
