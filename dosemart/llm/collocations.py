@@ -215,22 +215,29 @@ def _extended(relation: DataFrame, keys: list[str], slots: np.ndarray, likely: n
 
 
 def _scored(frequent: list[DataFrame]) -> DataFrame:
-    """``words, lang, a, score, l, r`` for each frequent phrase of several words, by its weakest cut."""
-    known = frequent[0]
-    for phrases in frequent[1:-1]:
-        known = known.union(phrases)
-    cuts = [phrases.select("words", F.col("f").alias("a"), F.lit(k).alias("k"),
-                           F.slice("words", 1, k).alias("left"), F.slice("words", k + 1, length - k).alias("right"))
-            for length, phrases in enumerate(frequent[1:], 2) for k in range(1, length)]
-    for other in cuts[1:]:
-        cuts[0] = cuts[0].union(other)
-    halves = join_checked(cuts[0], known.toDF("left", "l", "lang"), "left", "inner")
-    whole = join_checked(halves, known.select(F.col("words").alias("right"), F.col("f").alias("r")), "right", "inner")
+    """``words, lang, a, score, l, r`` for each frequent phrase of several words, by its weakest cut.
+
+    A phrase stays one row while the counts of its parts are joined, each from the table
+    of its own length, so that few rows move and short tables are broadcast."""
     exact = lambda c: F.col(c).cast("decimal(15,0)")
-    whole = whole.withColumns({"_aa": exact("a") * exact("a") * F.lit(1_000_000), "_lr": exact("l") * exact("r")})
-    weakest = F.min(F.struct(F.expr("_aa div _lr").alias("score"), "k", "l", "r")).alias("cut")
-    return (whole.groupBy("words", "a").agg(weakest, F.max("lang").alias("lang"))
-            .select("words", "lang", "a", "cut.score", "cut.l", "cut.r"))
+    scored = None
+    for length, phrases in enumerate(frequent[1:], 2):
+        found, cuts = phrases.select("words", F.col("f").alias("a")), []
+        for k in range(1, length):
+            for name, first, size in ((f"l{k}", 1, k), (f"r{k}", k + 1, length - k)):
+                known = frequent[size - 1].select(F.col("words").alias("part"), F.col("f").alias(name),
+                                                  *["lang"] * (name == "l1"))
+                found = join_checked(found.withColumn("part", F.slice("words", first, size)), known, "part",
+                                     "inner").drop("part")
+            found = found.withColumns({"_aa": exact("a") * exact("a") * F.lit(1_000_000),
+                                       "_lr": exact(f"l{k}") * exact(f"r{k}")}).withColumn(
+                                           f"score{k}", F.expr("_aa div _lr")).drop("_aa", "_lr")
+            cuts.append(F.struct(F.col(f"score{k}").alias("score"), F.lit(k).alias("k"), F.col(f"l{k}").alias("l"),
+                                 F.col(f"r{k}").alias("r")))
+        found = found.select("words", "lang", "a", F.array_min(F.array(*cuts)).alias("cut")).select(
+            "words", "lang", "a", "cut.score", "cut.l", "cut.r")
+        scored = found if scored is None else scored.union(found)
+    return scored
 
 
 def _without_parts(scored: DataFrame, frequent: list[DataFrame], contained: int) -> DataFrame:

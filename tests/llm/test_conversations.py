@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 
 from dosemart.llm import chat_format as chat
-from dosemart.llm.collocations import SLOT_BITS, _packed, collocations
+from dosemart.llm.collocations import SLOT_BITS, _packed, _scored, collocations
 from dosemart.llm.prefix_trie import member_digests, prefix_trie, sequences
 from dosemart.llm.textblocks import parts, unplaned
 
@@ -137,6 +137,17 @@ def test_no_texts_no_collocations(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
 
 
+def test_phrases_are_scored_where_they_are(spark):
+    """Short tables of parts come to the phrases, which are neither copied for each cut nor grouped again."""
+    table = lambda *rows: spark.createDataFrame(rows, "words array<long>, f long, lang string")
+    words = table(([1], 40, "en"), ([2], 20, "en"), ([3], 10, "en"))
+    pairs, triples = table(([1, 2], 20, None), ([2, 3], 10, None)), table(([1, 2, 3], 10, None))
+    scored = _scored([words, pairs, triples])
+    assert sorted(map(tuple, scored.collect())) == [
+        ([1, 2], "en", 20, 500_000, 40, 20), ([1, 2, 3], "en", 10, 250_000, 40, 10), ([2, 3], "en", 10, 500_000, 20, 10)]
+    assert "Exchange hashpartitioning" not in scored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rough_counts_take_few_bytes_and_lose_no_phrase():
     marks = np.random.default_rng(5).integers(0, 1 << SLOT_BITS, 1 << 20, dtype=np.uint64)
     packed = _packed([marks, marks[:1000], np.repeat(marks[:1], 50)], 10)
