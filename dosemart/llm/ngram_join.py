@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dosemart.llm.tables import join_checked, stored
-from dosemart.llm.textblocks import U64, blocks, mix, parts, planes, shingles, unplaned, words
+from dosemart.llm.textblocks import U64, blocks, mix, parts, planes, shingles, tidy, unplaned, words
 from dosemart.operators import components
 
 #: N-grams whose frequency the rare-first order knows; the others count as
@@ -111,7 +111,7 @@ def _frequent(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
             yield pa.record_batch([pa.array(value[often].view(np.int64)),
                                    pa.array(number[often].astype(np.int64))], ["gram", "count"])
 
-    top = (docs.select("text").mapInArrow(count, "gram long, count long")
+    top = (docs.select("text").mapInArrow(tidy(count), "gram long, count long")
            .groupBy("gram").agg(F.sum("count").alias("count"))
            .orderBy(F.desc("count"), "gram").limit(FREQUENT).toArrow())
     gram, number = (top.column(c).to_numpy() for c in ("gram", "count"))
@@ -160,7 +160,7 @@ def _sketches(docs: DataFrame, width: int, share: tuple[int, int], frequent) ->
                 ["doc_id", "key", "sid", "n", "row", "parity", "fine", "prefix"])
 
     return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("key")).mapInArrow(
-        sketch, "doc_id long, key long, sid long, n int, row long, parity array<long>, fine binary, prefix array<long>")
+        tidy(sketch), "doc_id long, key long, sid long, n int, row long, parity array<long>, fine binary, prefix array<long>")
 
 
 def _set_id(own: np.ndarray) -> int:
@@ -263,9 +263,9 @@ def _groups(heads: DataFrame, share: tuple[int, int]) -> DataFrame:
         for part, rows in parts(batches, "grams"):
             yield group(part, rows)
 
-    return (heads.select("row", "n", "prefix").mapInArrow(_packed, "part int, grams binary")
+    return (heads.select("row", "n", "prefix").mapInArrow(tidy(_packed), "part int, grams binary")
             .repartition("part").sortWithinPartitions("part")
-            .mapInArrow(groups, "gram long, row long, pos long, members long, hub boolean, top boolean"))
+            .mapInArrow(tidy(groups), "gram long, row long, pos long, members long, hub boolean, top boolean"))
 
 
 def _link(docs: DataFrame, sets: DataFrame, width: int, share: tuple[int, int]) -> DataFrame:
@@ -322,7 +322,7 @@ def _verified(docs: DataFrame, heads: DataFrame, pairs: DataFrame, width: int,
     fine = heads.select("sid", "fine", "n")
     pairs = stored(pairs.join(fine.toDF("a", "x", "nx"), "a").join(fine.toDF("b", "y", "ny"), "b")
                    .select("a", "b", "x", "y", (F.col("nx") + F.col("ny")).alias("sizes"))
-                   .mapInArrow(possible, "a long, b long"), "possible")
+                   .mapInArrow(tidy(possible), "a long, b long"), "possible")
     members = pairs.select(F.explode(F.array("a", "b")).alias("sid")).distinct()
     keys = stored(heads.select("sid", "key").join(members, "sid").select("key").distinct(), "keys")
 
@@ -338,7 +338,7 @@ def _verified(docs: DataFrame, heads: DataFrame, pairs: DataFrame, width: int,
                                   ["sid", "grams"])
 
     texts = join_checked(docs.select("text", F.xxhash64("text").alias("key")), keys, "key", "left_semi")
-    grams = stored(texts.select("text").mapInArrow(whole, "sid long, grams binary")
+    grams = stored(texts.select("text").mapInArrow(tidy(whole), "sid long, grams binary")
                    .dropDuplicates(["sid"]), "grams")
 
     def similar(batches):
@@ -353,4 +353,4 @@ def _verified(docs: DataFrame, heads: DataFrame, pairs: DataFrame, width: int,
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return stored(pairs.join(grams.toDF("a", "x"), "a").join(grams.toDF("b", "y"), "b")
-                  .mapInArrow(similar, "a long, b long"), "links")
+                  .mapInArrow(tidy(similar), "a long, b long"), "links")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dosemart.llm.tables import stored
-from dosemart.llm.textblocks import U64, Words, blocks, words
+from dosemart.llm.textblocks import U64, Words, blocks, tidy, words
 
 WINDOW = 2048
 END_OF_TEXT = 1
@@ -258,9 +258,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, end: i
 
     when = F.col(position).cast("double") if position else F.lit(0.0)
     tokens = stored(docs.select(F.col("doc_id").cast("long"), "text", when.alias("position")).mapInArrow(
-        encode, "doc_id long, position double, ids binary"), "tokens")
+        tidy(encode), "doc_id long, position double, ids binary"), "tokens")
     packed = _like_with_like(tokens, kind).mapInArrow(
-        pieces, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
+        tidy(pieces), "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
     task = F.shiftleft(F.spark_partition_id().cast("long"), 40)
     return packed.withColumn("sequence_id", task + F.col("sequence_id"))
 
@@ -307,7 +307,7 @@ def _like_with_like(tokens: DataFrame, kind: str) -> DataFrame:
         yield pa.record_batch([pa.array(held, pa.int64()), pa.array(total[held], pa.int64())], ["token", "n"])
 
     # One row for each token of the vocabulary at most.
-    counts = (tokens.select("ids").mapInArrow(holders, "token long, n long")
+    counts = (tokens.select("ids").mapInArrow(tidy(holders), "token long, n long")
               .groupBy("token").agg(F.sum("n").alias("n")).toArrow())
     token, n = (counts.column(c).to_numpy() for c in ("token", "n"))
     rows = int(n.max(initial=0))  # every document has the token that ends it
@@ -331,7 +331,7 @@ def _like_with_like(tokens: DataFrame, kind: str) -> DataFrame:
     part = F.least(F.floor(F.coalesce("position", F.lit(0.0)) * parts), F.lit(parts - 1)).cast("int")
     order = ["part", *names, "doc_id", "row"]  # the row parts equal documents
     return (tokens.select("doc_id", part.alias("part"), F.monotonically_increasing_id().alias("row"), "ids")
-            .mapInArrow(keyed, "doc_id long, part int, row long, ids binary, " + ", ".join(f"{n} int" for n in names))
+            .mapInArrow(tidy(keyed), "doc_id long, part int, row long, ids binary, " + ", ".join(f"{n} int" for n in names))
             .repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "part", "ids"))
 
 

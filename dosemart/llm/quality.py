@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from dosemart.llm.labels import SAMPLE, labelled
-from dosemart.llm.textblocks import blocks, raw, shingles, words
+from dosemart.llm.textblocks import blocks, raw, shingles, tidy, words
 
 MEASURES = ("log_words", "word_length", "upper", "digits", "sentence_marks", "other_marks", "shouts",
             "non_ascii", "line_breaks", "distinct_words", "repeats_previous", "distinct_triples", "wordless")
@@ -156,7 +156,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE) -> Additive:
             yield pa.record_batch([batch.column("doc_id"), pa.array(list(measure(batch.column("text"))), pa.list_(pa.float64())),
                                    batch.column("label")], ["doc_id", "x", "label"])
 
-    sample = (labelled(docs, labels, rows).mapInArrow(rows_of, "doc_id long, x array<double>, label int")
+    sample = (labelled(docs, labels, rows).mapInArrow(tidy(rows_of), "doc_id long, x array<double>, label int")
               .dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id"))
     x = np.array(sample["x"].to_pylist(), float).reshape(-1, len(MEASURES))
     return fit_tables(x, sample["label"].to_numpy().astype(float))
@@ -175,4 +175,4 @@ def score_quality(docs: DataFrame, model: Additive) -> DataFrame:
         for batch in blocks(batches, "text"):
             yield batch.append_column("score", pa.array(model.score(measure(batch.column("text")))))
 
-    return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField("score", DoubleType())]))
+    return docs.mapInArrow(tidy(score), StructType([*docs.schema.fields, StructField("score", DoubleType())]))

@@ -18,6 +18,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from dosemart.llm.textblocks import tidy
+
 #: The kinds of the patterns, then those of the confirmed structures.
 KINDS = ("assign", "access", "hex", "token", "key")
 
@@ -177,7 +179,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
             yield pa.record_batch([batch.column("doc_id"), pa.array(spans, pa.list_(kind))], ["doc_id", "spans"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        scan, "doc_id long, spans array<struct<kind string, start long, end long>>")
+        tidy(scan), "doc_id long, spans array<struct<kind string, start long, end long>>")
 
 
 def redact(docs: DataFrame) -> DataFrame:
@@ -188,7 +190,7 @@ def redact(docs: DataFrame) -> DataFrame:
             at = batch.schema.get_field_index("text")
             yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
 
-    return docs.mapInArrow(clean, docs.schema)
+    return docs.mapInArrow(tidy(clean), docs.schema)
 
 
 def _redacted(text: str | None) -> str | None:

@@ -7,6 +7,7 @@ over the bytes replace tokenising text by text.
 
 from __future__ import annotations
 
+import ctypes
 import itertools
 from dataclasses import dataclass
 
@@ -168,6 +169,20 @@ def blocks(batches, column: str, most: int = 2 << 20):
             a = b
 
 
+def tidy(function):
+    """``function`` over record batches, whose freed memory goes back to the system at the end.
+
+    Python workers stay for later tasks, and allocators keep what they once had: more
+    than half of a waiting worker's memory, which the executor beside it may need."""
+    def run(batches):
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc has it
+            trim(0)
+
+    return run
+
+
 def planes(values: np.ndarray) -> bytes:
     """The first bytes of all values, then the second ones and so on: those that are mostly zero compress well."""
     return values.view(np.uint8).reshape(len(values), -1).T.tobytes()

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import numpy as np
 
 from dosemart.llm.neighbours import Graph
 from dosemart.llm.packing import pack
 from dosemart.llm.quality import fit_tables
+from dosemart.llm.textblocks import tidy
 from dosemart.llm.topk import BallTree
 from dosemart.llm.toxicity import END, QUOTED, REPORTED, Lexicon, quotations, reported
 
@@ -54,3 +58,18 @@ def test_additive_model_learns_an_interaction():
     x = np.random.default_rng(4).uniform(size=(3000, 3))
     y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.5)).astype(float)
     assert ((fit_tables(x[:2000], y[:2000]).score(x[2000:]) > 0.5) == y[2000:]).mean() > 0.9
+
+
+def test_freed_memory_goes_back_to_the_system():
+    in_use = lambda: int(re.search(r"VmRSS:\s+(\d+)", Path("/proc/self/status").read_text())[1]) >> 10
+    kept = []
+
+    def work(batches):
+        for _ in batches:
+            held = [b"x" * n for n in range(2000, 12_000)]
+            kept.append(b"x" * 2001)  # lies behind the others, so that the heap can't just shrink
+            yield len(held)
+
+    before = in_use()
+    assert list(tidy(work)([0, 1, 2])) == [10_000] * 3
+    assert in_use() - before < 20
